@@ -50,6 +50,15 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn`` that later filters use as it is.
+
+    Spark pushes a filter below a projection by copying the projected expression into every place that
+    names it, and the resulting method can be too large for the JVM to compile. A generator stops that.
+    """
+    return F.explode(F.array(value))
+
+
 def truth_flag(text: Column) -> Column:
     """Read a truth word as 1 or 0. Null counts as 0; any other text gives null and is never guessed."""
 

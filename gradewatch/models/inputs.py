@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradewatch.functions.scalars import present
+from gradewatch.functions.scalars import or_zero, present
 
 CATEGORY_PREFIX = "cat__"
 NUMBER_PREFIX = "num__"
@@ -59,8 +59,5 @@ def input_vector(inputs: Sequence[ModelInput]) -> Column:
 
 def by_category(column: str, amounts: Mapping[str, float], if_missing: float = 0.0) -> Column:
     """The amount that belongs to a row's category; 0.0 for a category that is not listed."""
-    value = F.col(column)
-    amount = F.when(value.isNull(), if_missing)
-    for category, each in amounts.items():
-        amount = amount.when(value == category, each)
-    return amount.otherwise(0.0)
+    lookup = F.map_from_arrays(F.lit(list(amounts)), F.lit(list(amounts.values()))).cast("map<string, double>")
+    return F.when(F.isnull(column), if_missing).otherwise(or_zero(F.try_element_at(lookup, column)))

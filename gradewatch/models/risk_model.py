@@ -1,6 +1,7 @@
 """A fitted risk model as plain data, which is saved as one Parquet row and applied as a column."""
 
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Self
 
 import pyarrow as pa
@@ -38,8 +39,9 @@ class RiskModel:
         """The columns that a row needs in order to be scored."""
         return tuple(dict.fromkeys(each.source_column for each in self.inputs))
 
+    @cached_property
     def probability(self) -> Column:
-        """A row's probability of being at risk; never missing, whatever the row lacks."""
+        """A row's probability of being at risk, never missing. It is built once, so trees are broadcast once."""
         if self.kind == LOGISTIC_REGRESSION:
             evidence = sum(map(self._linear_term, self.source_columns), F.lit(0.0))
         else:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.functions.scalars import none_null, or_zero
+from gradewatch.operators.labels import semester_results
 from gradewatch.operators.ledger import run_sizes
 from gradewatch.schema import COURSE_ROW, LABEL, RUN_SEMESTER, STUDENT_SEMESTER
 
@@ -42,9 +43,10 @@ def repeated_course_rows(records: DataFrame) -> DataFrame:
 def student_id_collisions(records: DataFrame) -> DataFrame:
     """The student ids that several runs use, with the semesters in which those runs meet or disagree."""
     named = records.where(F.isnotnull("student_id"))
-    students = named.groupBy("student_id").agg(
+    enrolments = named.groupBy("student_id", "run_id", "department").count()
+    students = enrolments.groupBy("student_id").agg(
         F.count_distinct("run_id").alias("n_runs"),
-        F.count("*").alias("n_records"),
+        F.sum("count").alias("n_records"),
         F.count_distinct("department").alias("n_departments"),
     )
     shared_semesters = (
@@ -59,3 +61,12 @@ def student_id_collisions(records: DataFrame) -> DataFrame:
         F.count("*").alias("n_shared_semesters"), F.count_if("in_conflict").alias("n_conflicting_semesters")
     )
     return students.where(F.col("n_runs") > 1).join(overlaps, "student_id", "left").fillna(0)
+
+
+def stale_labels(records: DataFrame) -> DataFrame:
+    """The student-semesters whose stored label is absent, or is not what their stored rows give today.
+
+    A label is fixed when its delivery is stored, so late, corrected and repeated rows can outdate it.
+    """
+    relabelled = semester_results(records, F.max(LABEL).alias("stored_label"))
+    return relabelled.where(~F.col("stored_label").eqNullSafe(F.col(LABEL)))

@@ -1,19 +1,23 @@
 """Pearson correlations between columns that have gaps.
 
-MLlib's correlation needs complete rows. Here each pair of columns uses all rows that have both values.
+MLlib's correlation needs complete rows, while here each pair of columns uses all rows that have both
+values. Rows are summed per pattern of gaps, of which there are few; a pair then adds up the patterns in
+which both of its columns are present.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewatch.functions.scalars import clip, present
-from gradewatch.schema import LABEL, NUMERIC_FEATURES
+from gradewatch.functions.scalars import clip, or_zero, present
+from gradewatch.schema import LABEL, NUMERIC_FEATURES, require_columns
 
 # Year and hostel residence describe who a student is rather than how they are doing.
 RISK_SIGNALS = (*(name for name in NUMERIC_FEATURES if name not in ("year", "hostel_resident")), LABEL)
 
+_ORIGIN_PROBE_ROWS = 100
+
 
 def correlation_matrix(records: DataFrame, columns: Sequence[str] = RISK_SIGNALS) -> DataFrame:
     """One row per ordered pair of those ``columns`` that the table has, from a single scan.
@@ -21,24 +25,53 @@ def correlation_matrix(records: DataFrame, columns: Sequence[str] = RISK_SIGNALS
     ``correlation`` is null where either column is constant among the pair's ``n_pairs`` rows.
     """
     names = [name for name in columns if name in records.columns]
+    if not names:
+        require_columns(records, tuple(columns))
     cells = (
-        records.select(F.array(*map(present, names)).cast("array<double>").alias("signals"))
-        .select("signals", F.posexplode("signals").alias("a", "x"))
-        .select("a", "x", F.posexplode("signals").alias("b", "y"))
-        .where(F.col("a") <= F.col("b"))
-        .select("a", "b", F.nvl2("y", "x", F.lit(None)).alias("x"), F.nvl2("x", "y", F.lit(None)).alias("y"))
+        _sums_per_gap_pattern(records, names)
+        .select("*", F.posexplode("columns").alias("a", "x"))
+        .select("*", F.posexplode("columns").alias("b", "y"))
+        .withColumn("product", F.col("products")[F.greatest("a", "b")][F.least("a", "b")])
     )
-    # Merged variances of a constant column can miss zero by a rounding error; its extremes cannot differ.
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    triangle = cells.groupBy("a", "b").agg(
-        F.count("x").alias("n_pairs"), F.when(both_vary, clip(coefficient, -1, 1)).alias("correlation")
+
+    def shared(value: str) -> Column:
+        return F.when(F.isnotnull("product"), F.col(value))
+
+    n_pairs = or_zero(F.sum(shared("n")))
+
+    def comoment(product: str, first: str, second: str) -> Column:
+        return F.sum(shared(product)) - F.try_divide(F.sum(shared(first)) * F.sum(shared(second)), n_pairs)
+
+    def spread(side: str) -> Column:
+        # The computed variance of a constant column can miss zero by a rounding error; its extremes cannot.
+        varies = F.min(shared(f"{side}.lowest")) < F.max(shared(f"{side}.highest"))
+        return F.when(varies, F.sqrt(F.abs(comoment(f"{side}.squares", f"{side}.total", f"{side}.total"))))
+
+    coefficient = F.try_divide(comoment("product", "x.total", "y.total"), spread("x") * spread("y"))
+    return (
+        cells.groupBy(F.col("x.name").alias("feature_a"), F.col("y.name").alias("feature_b"))
+        .agg(n_pairs.alias("n_pairs"), coefficient.alias("correlation"))
+        .withColumn("correlation", clip(F.col("correlation"), -1, 1))
     )
 
-    name_list = F.lit(names).cast("array<string>")
-    first, second = name_list[F.col("a")], name_list[F.col("b")]
-    both_orders = F.array(
-        F.struct(first.alias("feature_a"), second.alias("feature_b")),
-        F.struct(second.alias("feature_a"), first.alias("feature_b")),
+
+def _sums_per_gap_pattern(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per pattern: its size ``n``, each of the ``columns``' sums, and the lower triangle of ``products``."""
+    signals = records.select(*(present(name).alias(f"x{index}") for index, name in enumerate(names)))
+    # Measuring from a typical value keeps the sums precise. Which one it is does not change a correlation.
+    origins = signals.limit(_ORIGIN_PROBE_ROWS).toPandas().median().fillna(0.0)
+    centred = signals.select(*((F.col(x) - float(origins[x])).alias(x) for x in signals.columns))
+
+    columns = (
+        F.expr(
+            f"struct(sum({x}) AS total, sum({x} * {x}) AS squares, min({x}) AS lowest, max({x}) AS highest)"
+        ).withField("name", F.lit(name))
+        for x, name in zip(centred.columns, names, strict=True)
+    )
+    products = (
+        F.array(*(F.expr(f"sum({x} * {y})") for y in centred.columns[: index + 1]))
+        for index, x in enumerate(centred.columns)
+    )
+    return centred.groupBy(*map(F.isnull, centred.columns)).agg(
+        F.count("*").alias("n"), F.array(*columns).alias("columns"), F.array(*products).alias("products")
     )
-    return triangle.select(F.inline(F.array_distinct(both_orders)), "n_pairs", "correlation")

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from gradewatch.functions.scalars import or_zero, ratio_or_zero
 from gradewatch.operators.ordering import SLICE, sum_before, with_running_totals, with_slices
+from gradewatch.operators.sketches import evenly_spaced_quantiles, quantile_sketches
 from gradewatch.schema import LABEL, MODEL_KINDS
 
 EVEN_ODDS = 0.5
 SWEEP_PERCENTAGES = tuple(range(5, 100, 5))
 
-# Each label's scores are summarised by this many quantiles, found to within 1 / accuracy in rank.
+# For an estimate, each label's scores are summarised by this many quantiles.
 _SUMMARY_POINTS = 1_000
-_SUMMARY_ACCURACY = 5_000
 
 
 def _rates() -> dict[str, Column]:
@@ -99,17 +99,15 @@ def evaluate(scores: DataFrame, group: Sequence[str]) -> DataFrame:
 def estimate_roc_auc(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """The ROC-AUC between evenly spaced quantiles of the two labels' scores; only sketches are shuffled.
 
-    Each label's distribution is off by at most half a quantile step plus the sketch's rank error, which
-    bounds the error of ``approx_auc`` by 0.0014 for any scores.
+    Each label's distribution is off by half a quantile step plus the sketch's rank error, which keeps
+    ``approx_auc`` within 0.002 of the exact value however the scores are distributed.
     """
-    shares = ", ".join(str((step + 0.5) / _SUMMARY_POINTS) for step in range(_SUMMARY_POINTS))
-    midpoints = F.expr(f"array({shares})")
-    summaries = scores.groupBy(*group, LABEL).agg(
-        F.count("*").alias("n_rows"), F.percentile_approx("score", midpoints, _SUMMARY_ACCURACY).alias("points")
+    summaries = quantile_sketches(scores, [*group, LABEL], {"score": F.col("score")}).select(
+        *group, LABEL, "n", evenly_spaced_quantiles(_SUMMARY_POINTS).alias("points")
     )
 
     def rows_labelled(label: int) -> Column:
-        return or_zero(F.sum(F.when(F.col(LABEL) == label, F.col("n_rows"))).over(Window.partitionBy(*group)))
+        return or_zero(F.sum(F.when(F.col(LABEL) == label, F.col("n"))).over(Window.partitionBy(*group)))
 
     sized = summaries.withColumns({"positives": rows_labelled(1), "negatives": rows_labelled(0)})
     keys = [*group, "positives", "negatives"]

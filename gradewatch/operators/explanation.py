@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from gradewatch.functions.scalars import or_zero, present
 from gradewatch.models.inputs import by_category
 from gradewatch.models.risk_model import RiskModel
-from gradewatch.operators.scoring import is_flagged, once_per_request
-from gradewatch.schema import FEATURES, PROBABILITY
+from gradewatch.operators.scoring import is_flagged, once_per_request, with_probability
+from gradewatch.schema import FEATURES
 
 TOP_CONTRIBUTIONS = 8
 # Added to the scale, so that a row without any contribution scales to zeros.
@@ -58,7 +58,7 @@ def strongest_contributions(requests: DataFrame, model: RiskModel, top_n: int =
 def department_factors(requests: DataFrame, model: RiskModel) -> DataFrame:
     """Per department and feature: its mean contribution to flagged requests, and how often it is a top one."""
     placed = requests.where(F.isnotnull("department"))
-    flagged = once_per_request(placed.withColumn(PROBABILITY, model.probability()).where(is_flagged()), *FEATURES)
+    flagged = once_per_request(with_probability(placed, model).where(is_flagged()), *FEATURES)
     return (
         _factor_rows(with_ranked_factors(flagged, model), "department", len(FEATURES))
         .groupBy("department", "feature")

@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewatch.functions import grading
@@ -30,19 +30,20 @@ def with_grades(marks: DataFrame) -> DataFrame:
     )
 
 
-def semester_results(graded: DataFrame) -> DataFrame:
+def semester_results(graded: DataFrame, *further_totals: Column) -> DataFrame:
     """One row per run, student and semester with its CGPA, attendance, failures and label.
 
-    The CGPA is weighted by credits and is 0.0 without any. Repeated rows count each time. This is a
-    single aggregation, so it works on streams too.
+    The CGPA is weighted by the credits of the rows that have grade points, and is 0.0 without any. Repeated
+    rows count each time. This is a single aggregation, so it works on streams too.
     """
-    credit_value = or_zero("credit_value").cast("long")
+    credit_value = or_zero(F.when(F.isnotnull("grade_point"), F.col("credit_value"))).cast("long")
     totals = (
         F.count("*").alias("n_courses"),
         F.sum(credit_value).alias("total_credits"),
         ratio_or_zero(F.sum(F.col("grade_point") * credit_value), F.sum(credit_value)).alias("cgpa"),
         F.avg(present("attendance_rate")).alias("mean_attendance"),
         F.count_if(F.col("grade_category").isin(*grading.FAILING_GRADES)).alias("failed_courses"),
+        *further_totals,
     )
     at_risk = reduce(operator.or_, grading.risk_reasons().values())
     return identified(graded).groupBy(*RUN_SEMESTER).agg(*totals).withColumn(LABEL, at_risk.cast("int"))

@@ -40,6 +40,14 @@ def with_running_totals(
     # Structs compare nulls as equal, and joining on one reuses the shuffle of the window below.
     sliced = pin(with_slices(rows, [*group, *order]).withColumn(_GROUP, F.struct(F.lit(0), *group)))
 
+    in_slice = Window.partitionBy(SLICE, _GROUP)
+    so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_slice = sliced.withColumns({name: F.sum(each).over(so_far) for name, each in amounts.items()})
+    if sliced.rdd.getNumPartitions() <= 1:
+        # Adaptive execution measured the rows and found that they fit one task, so there are no offsets.
+        totals = (F.sum(each).over(in_slice).alias(f"{name}_total") for name, each in amounts.items())
+        return within_slice.select(*rows.columns, *amounts, *totals)
+
     whole_group = Window.partitionBy(_GROUP)
     subtotals = sliced.groupBy(SLICE, _GROUP).agg(*(F.sum(each).alias(name) for name, each in amounts.items()))
     offsets = subtotals.select(
@@ -48,9 +56,6 @@ def with_running_totals(
         *(sum_before(name, whole_group.orderBy(SLICE)).alias(f"{name}_offset") for name in amounts),
         *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
     )
-
-    so_far = Window.partitionBy(SLICE, _GROUP).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_slice = sliced.withColumns({name: F.sum(each).over(so_far) for name, each in amounts.items()})
     return within_slice.join(offsets.hint("merge"), [SLICE, _GROUP]).select(
         *rows.columns,
         *((F.col(name) + F.col(f"{name}_offset")).alias(name) for name in amounts),

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from gradewatch.functions.scalars import or_zero, present, truth_flag
 from gradewatch.models.inputs import CATEGORY_PREFIX, MAX_CATEGORIES, NUMBER_PREFIX, ModelInput
 from gradewatch.operators.ordering import with_rank, with_running_totals
+from gradewatch.operators.sketches import evenly_spaced_quantiles, quantile_sketches
 from gradewatch.schema import CATEGORICAL_FEATURES, DOUBLE, LABEL, NUMERIC_FEATURES, TEXT, require_columns
 from gradewatch.session import collect_bounded, run_together
 
 _ID_COLUMNS = ("record_id", "student_id", "semester", "run_id")
-# An estimated median is within 1 / accuracy of the middle, in rank.
-_MEDIAN_ACCURACY = 2_000
 
 
 @dataclass(frozen=True)
@@ -109,16 +108,11 @@ def numeric_fills(rows: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> D
 
 
 def estimate_medians(rows: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
-    """Each feature's median to within 0.05% of the rows, from one pass that shuffles only sketches."""
-    estimates = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(present(name)).alias("n_present"),
-            F.percentile_approx(present(name), 0.5, _MEDIAN_ACCURACY).alias("approx_median"),
-        )
-        for name in names
-    ]
-    return rows.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    """Each feature's median to within 0.1% of the rows, from one pass that shuffles only sketches."""
+    sketches = quantile_sketches(rows, [], {name: present(name) for name in names})
+    position = F.array_position(F.lit(list(names)), F.col("name")) - 1
+    estimates = sketches.select(position.alias("position"), "n", evenly_spaced_quantiles(1)[0].alias("value"))
+    return _per_feature(estimates, names, or_zero(F.sum("n")).alias("n_present"), F.max("value").alias("approx_median"))
 
 
 def _collect_fills(fills: DataFrame) -> dict[str, str | float]:

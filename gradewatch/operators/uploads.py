@@ -5,13 +5,11 @@ unreadable if its quotes are unbalanced, its field count is not the header's, or
 something other than a finite decimal number or a missing value.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.functions.csv_fields import finite_number, has_balanced_quotes, split_fields, unless_missing
+from gradewatch.functions.scalars import computed_once
 from gradewatch.operators.skew import lookup_join
 from gradewatch.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 
@@ -53,32 +51,33 @@ def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     filled_lines = lookup_join(lines.where(F.col("line_text") != ""), layouts, ["file_name"])
     data_lines = filled_lines.where(F.col("line_no") > F.col("header_no"))
 
-    kept = (*LINE_KEY, "line_text", "missing_columns")
     line = F.col("line_text")
-    # Splitting in a generator keeps the optimizer from repeating it for every field that a filter reads.
-    texts = data_lines.withColumn("fields", F.explode(F.array(split_fields(line)))).select(
-        *kept,
-        (has_balanced_quotes(line) & (F.size("fields") == F.col("n_columns"))).alias("well_formed"),
-        *(F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(VALUE_COLUMNS)),
+    numeric_texts = F.slice("texts", len(TEXT_COLUMNS) + 1, len(NUMERIC_FEATURES))
+    readable = (
+        has_balanced_quotes(line)
+        & (F.size("fields") == F.col("n_columns"))
+        & (F.size(F.array_compact("numbers")) == F.size(F.array_compact(numeric_texts)))
     )
-    values = texts.withColumns({name: unless_missing(F.col(name)) for name in VALUE_COLUMNS}).withColumns(
-        {f"{name}_number": _number(name) for name in NUMERIC_FEATURES}
+    parsed = (
+        data_lines.withColumn("fields", split_fields(line))
+        .withColumn("texts", F.transform("positions", lambda position: unless_missing(F.get("fields", position))))
+        .withColumn("numbers", F.transform(numeric_texts, _number))
+        .withColumn("readable", computed_once(readable))
+        .withColumns({values: F.when(F.col("readable"), F.col(values)) for values in ("texts", "numbers")})
     )
-    numbers_read = (F.isnull(name) | F.isnotnull(f"{name}_number") for name in NUMERIC_FEATURES)
-    readable = F.col("readable")
-    return values.withColumn("readable", reduce(operator.and_, numbers_read, F.col("well_formed"))).select(
-        *kept,
-        readable,
-        *(F.when(readable, F.col(name)).alias(name) for name in TEXT_COLUMNS),
-        *(F.when(readable, F.col(f"{name}_number")).alias(name) for name in NUMERIC_FEATURES),
+    return parsed.selectExpr(
+        *LINE_KEY,
+        "line_text",
+        "missing_columns",
+        "readable",
+        *(f"get(texts, {index}) AS {name}" for index, name in enumerate(TEXT_COLUMNS)),
+        *(f"get(numbers, {index}) AS {name}" for index, name in enumerate(NUMERIC_FEATURES)),
     )
 
 
-def _number(name: str) -> Column:
-    field = F.col(name)
-    if name == "hostel_resident":
-        return F.when(field == "True", 1.0).when(field == "False", 0.0).otherwise(finite_number(field))
-    return finite_number(field)
+def _number(field: Column, feature_no: Column) -> Column:
+    is_flag_word = (feature_no == NUMERIC_FEATURES.index("hostel_resident")) & field.isin("True", "False")
+    return F.when(is_flag_word, (field == "True").cast("double")).otherwise(finite_number(field))
 
 
 def supply_trend(records: DataFrame) -> DataFrame:

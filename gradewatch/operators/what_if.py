@@ -8,7 +8,7 @@ from gradewatch.functions.scalars import clip, weighted_sum
 from gradewatch.models.risk_model import RiskModel
 from gradewatch.operators.explanation import TOP_CONTRIBUTIONS, with_ranked_factors
 from gradewatch.operators.marks import MEASURE_RANGES
-from gradewatch.operators.scoring import is_flagged
+from gradewatch.operators.scoring import is_flagged, with_probability
 from gradewatch.schema import PROBABILITY
 
 # Weight of each form value in a profile's projected score.
@@ -42,7 +42,7 @@ def with_projected_features(profiles: DataFrame) -> DataFrame:
 
 def predict(profiles: DataFrame, model: RiskModel, top_n: int = TOP_CONTRIBUTIONS) -> DataFrame:
     """Each profile's verdict, the probability of that verdict, and its strongest factors."""
-    scored = with_projected_features(profiles).withColumn(PROBABILITY, model.probability())
+    scored = with_probability(with_projected_features(profiles), model)
     explained = with_ranked_factors(scored, model).withColumn("factors", F.slice("factors", 1, top_n))
     risk = F.col(PROBABILITY)
     return explained.select(
@@ -62,14 +62,13 @@ def study_hours_needed(profiles: DataFrame, model: RiskModel) -> DataFrame:
 
     More hours need not lower the risk steadily, so every allowed number is tried.
     """
-    probability = model.probability()
-    flagged = with_projected_features(profiles).withColumn(PROBABILITY, probability).where(is_flagged())
+    flagged = with_probability(with_projected_features(profiles), model).where(is_flagged())
 
     fewest, most = MEASURE_RANGES["study_hours_per_week"]
     hours = F.col("study_hours_per_week")
     longer_weeks = F.when(hours < most, F.sequence(F.floor(clip(hours, fewest - 1, most)) + 1, F.lit(most)))
     attempts = flagged.withColumn("study_hours_per_week", F.explode_outer(longer_weeks))
-    outcomes = with_projected_features(attempts).withColumn("probability_then", probability)
+    outcomes = with_probability(with_projected_features(attempts), model, "probability_then")
 
     safe_hours = F.when(~is_flagged("probability_then"), hours.cast("int"))
     return outcomes.groupBy("profile_id", PROBABILITY).agg(

@@ -50,16 +50,22 @@ SELECT run_id, student_id, semester, course_id, composite_score, grade_category,
 """
 
 _LOW_ATTENDANCE = f"({rounded('mean_attendance', 6)} < 65) IS TRUE"
-SEMESTER_RISK_LABELS = f"""
-SELECT *, (cgpa < 6 OR {_LOW_ATTENDANCE} OR failed_courses > 1)::INT AS scholarship_at_risk
-FROM (
-    SELECT run_id, student_id, semester, count(*) AS n_courses,
-           coalesce(sum(credit_value), 0)::BIGINT AS total_credits,
-           {ratio_or_zero("sum(grade_point * credit_value::BIGINT)", "sum(credit_value)")} AS cgpa,
-           avg({present("attendance_rate")}) AS mean_attendance,
-           count(*) FILTER (grade_point <= 2) AS failed_courses
-    FROM ({_GRADED}) WHERE {IDENTIFIED} GROUP BY run_id, student_id, semester)
-"""
+
+
+def semester_results(graded: str) -> str:
+    """The results and the label of each student-semester in the ``graded`` course rows."""
+    return f"""
+    SELECT *, (cgpa < 6 OR {_LOW_ATTENDANCE} OR failed_courses > 1)::INT AS scholarship_at_risk
+    FROM (
+        SELECT run_id, student_id, semester, count(*) AS n_courses,
+               coalesce(sum(credit_value) FILTER (grade_point IS NOT NULL), 0)::BIGINT AS total_credits,
+               {ratio_or_zero("sum(grade_point * credit_value::BIGINT)", "total_credits")} AS cgpa,
+               avg({present("attendance_rate")}) AS mean_attendance,
+               count(*) FILTER (grade_category IN ('E', 'NC')) AS failed_courses
+        FROM {graded} WHERE {IDENTIFIED} GROUP BY run_id, student_id, semester)"""
+
+
+SEMESTER_RISK_LABELS = semester_results(f"({_GRADED})")
 
 _STORED_CGPA = rounded("cgpa", 3, "round_even")
 LABELLED_COURSE_ROWS = f"""

@@ -62,3 +62,8 @@ def repeated_course_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student ids that several runs use, and where the dashboard's pooled view mixes them."""
     return audits.student_id_collisions(TableFolder(spark, data_dir).read("academic_records"))
+
+
+def stale_semester_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student-semesters whose stored label no longer follows from their stored rows, and would mislead training."""
+    return audits.stale_labels(TableFolder(spark, data_dir).read("academic_records"))

@@ -1,7 +1,7 @@
 """The queries over the record store and its ledger, stated in DuckDB SQL."""
 
 from gradewatch.plans.common_sql import IDENTIFIED, for_each, present
-from gradewatch.plans.marks_sql import LABELLED_COURSE_ROWS, SEMESTER_RISK_LABELS
+from gradewatch.plans.marks_sql import LABELLED_COURSE_ROWS, SEMESTER_RISK_LABELS, semester_results
 from gradewatch.schema import ACADEMIC_RECORDS, LABEL, NUMERIC_FEATURES
 
 BASELINE_SUMMARY = f"""
@@ -92,3 +92,10 @@ SELECT student_id, count(DISTINCT run_id) AS n_runs, count(*) AS n_records,
 FROM academic_records LEFT JOIN meetings USING (student_id)
 WHERE student_id IS NOT NULL GROUP BY student_id HAVING n_runs > 1
 """
+
+STALE_LABELS = f"""
+SELECT * FROM ({semester_results("academic_records")})
+JOIN (SELECT run_id, student_id, semester, max(scholarship_at_risk) AS stored_label FROM academic_records GROUP BY ALL)
+    USING (run_id, student_id, semester)
+WHERE stored_label IS DISTINCT FROM scholarship_at_risk
+"""

@@ -28,7 +28,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # These three cut the time spent building and compiling the many short queries of a job.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -9,22 +9,17 @@ from gradewatch.schema import FEATURES
 from gradewatch.sources.tables import SCHEMAS
 
 NEVER_MISSING = {"record_id", "run_id", "recorded_at", "request_id", "requested_at"}
-STRANGE_TEXTS = ["", " ", "cs", "CS ", "it's", 'a "b", c', "back\\slash\\", "line\nbreak", "a\r\nb\r", "é", "～", "📚"]
+STRANGE_TEXTS = ["", " ", "cs", "CS ", "it's", 'a "b", c', "a\\b\\", "a\nb", "a\r\nb\r", "é", "～", "📚"]
 STRANGE_NUMBERS = [float("nan"), -1.0, 0.0, 2.675, 0.125, 6.0005, 65.0, 987.654321]
 
 HEADER = ",".join(FEATURES)
 GOOD_LINE = "CS,Need-Based,low,late,B,2,61.5,70,66,58,9,4,6.2,1,5,True,5.5,5.9,-0.3"
+STRANGE_FIELDS = ["+6.15E1", ".5", "5.", '"61.5"', '"NA"', "null", "1e999", "inf", " 61", "6d", "0x1p3", "True"]
 STRANGE_FILES = {
     "header only.csv": [HEADER],
     "empty header.csv": ["", "one field", "two,fields"],
     "dossier été/№ 1.csv": [f'"student_id",{HEADER},year', f'"S""1",{GOOD_LINE},not a year', "", f",{GOOD_LINE},"],
-    "numbers.csv": [
-        HEADER,
-        *(
-            GOOD_LINE.replace("61.5", number)
-            for number in ["+6.15E1", ".5", "5.", '"61.5"', '"NA"', "null", "1e999", "inf", " 61", "6d", "0x1p3", "True"]
-        ),
-    ],
+    "numbers.csv": [HEADER, *(GOOD_LINE.replace("61.5", field) for field in STRANGE_FIELDS)],
     "quotes.csv": [HEADER, f'"{GOOD_LINE}', f'"C,S"{GOOD_LINE[2:]}', f'""{GOOD_LINE[2:]}', f"{GOOD_LINE},", HEADER],
     "no previous.csv": ["cgpa_this_semester", "7.5", "NA"],
     "no cgpa.csv": ["student_id,previous_sem_gpa", "S1,7.5"],

@@ -25,7 +25,7 @@ def upload(spark, **files):
 
 
 def test_every_value_survives_a_round_trip(spark, tmp_path):
-    alphabet = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "﻿", "📚"]
+    alphabet = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "\ufeff", "📚"]
     texts = ["".join(letters) for size in (1, 2, 3) for letters in itertools.product(alphabet, repeat=size)]
     numbers = itertools.cycle([0.1 + 0.2, 5e-324, -1.7976931348623157e308, 1e21, None])
     moment = datetime(2026, 3, 29, 1, 30, 0, 123456, tzinfo=UTC)

@@ -37,13 +37,14 @@ def training_set(records):
 def test_a_value_on_the_threshold_goes_left_and_a_gap_takes_the_fill(spark):
     model = RiskModel(RANDOM_FOREST, (ModelInput.for_number("cgpa", 7.0),), trees=STUMP)
     rows = frame(spark, "cgpa double", [(6.0,), (6.000001,), (None,), (float("nan"),)])
-    assert [row[0] for row in rows.select(model.probability()).collect()] == [0.9, 0.1, 0.1, 0.1]
+    assert [row[0] for row in rows.select(model.probability).collect()] == [0.9, 0.1, 0.1, 0.1]
 
 
-def test_an_oversized_model_is_not_broadcast(spark, monkeypatch):
+@pytest.mark.usefixtures("spark")
+def test_an_oversized_model_is_not_broadcast(monkeypatch):
     monkeypatch.setattr(trees, "MAX_NODES", 2)
     with pytest.raises(TooLargeError, match="3 tree nodes"):
-        RiskModel(RANDOM_FOREST, (ModelInput.for_number("cgpa", 7.0),), trees=STUMP).probability()
+        trees.sum_of_trees(STUMP, F.array("cgpa"))
 
 
 @pytest.mark.parametrize(
@@ -57,7 +58,7 @@ def test_saved_trees_score_as_mllib_does(spark, records, training_set, kind, est
     encoded = records.withColumn("features", array_to_vector(input_vector(training_set.inputs)))
     fitted = estimator(labelCol=LABEL, **settings).fit(encoded)
     artifact = RiskModel(kind, training_set.inputs, trees=export(spark, fitted)).to_artifact("risk_model_v1")
-    error = F.abs(RiskModel.from_artifact(artifact).probability() - vector_to_array(F.col("probability"))[1])
+    error = F.abs(RiskModel.from_artifact(artifact).probability - vector_to_array(F.col("probability"))[1])
     assert fitted.transform(encoded).select(error.alias("error")).agg(F.max("error")).first()[0] < 1e-12
 
 
@@ -128,7 +129,7 @@ def test_test_rows_do_not_influence_the_fit(records):
 @pytest.mark.slow
 def test_full_size_models_are_at_least_as_good_as_the_cgpa_alone(spark, sample_dir):
     trial = run_trial(features.load_training_records(spark, sample_dir))
-    scored = trial.records.withColumns({kind: model.probability() for kind, model in trial.models.items()}).toPandas()
+    scored = trial.records.withColumns({kind: model.probability for kind, model in trial.models.items()}).toPandas()
     test, train = scored[scored.is_test], scored[~scored.is_test]
     baseline = pairwise_auc(test[LABEL], -test.cgpa_this_semester.fillna(train.cgpa_this_semester.median()))
 
