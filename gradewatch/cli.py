@@ -18,7 +18,14 @@ from gradewatch.models.catalog import NoModelError
 from gradewatch.models.training_set import NotEnoughDataError, TrainingSettings
 from gradewatch.operators.what_if import predict
 from gradewatch.plans.directory import named_queries
-from gradewatch.schema import COURSE_MARKS, SCORING_ROWS, WHAT_IF_PROFILES, MissingColumnsError, require_columns
+from gradewatch.schema import (
+    ACADEMIC_RECORDS,
+    COURSE_MARKS,
+    SCORING_ROWS,
+    WHAT_IF_PROFILES,
+    MissingColumnsError,
+    require_columns,
+)
 from gradewatch.session import build_session
 from gradewatch.sources.csv_files import read_csv_by_header, read_lines
 from gradewatch.sources.journal import Journal
@@ -61,11 +68,13 @@ def _publish(output: Journal, name: str, rows: DataFrame) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Grade and label course marks, and store them."""
-    marks = _read_input(spark, options, COURSE_MARKS)
+    marks = _read_input(spark, options, ACADEMIC_RECORDS if options.labelled else COURSE_MARKS)
     if options.run_id:
         marks = marks.withColumn("run_id", F.lit(options.run_id))
     store, exports = RecordStore(spark, options.store), _optional_journal(spark, options.csv)
-    delivery = ingest(marks, store, exports, options.mode == "reset", options.delivery_id)
+    delivery = ingest(
+        marks, store, exports, reset=options.mode == "reset", labelled=options.labelled, delivery_id=options.delivery_id
+    )
     delivery.summary().orderBy("run_id").show(truncate=False)
 
 
@@ -163,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     ingestion = add("ingest", _ingest, "input", "store")
     ingestion.add_argument("--mode", choices=("append", "reset"), default="append", help="default: append")
     ingestion.add_argument("--csv", help="folder for a CSV copy of each delivered run")
+    ingestion.add_argument("--labelled", action="store_true", help="keep the grades and labels that the rows have")
     ingestion.add_argument("--run-id", help="store all rows as this run, whatever run_id they carry")
     ingestion.add_argument("--delivery-id", help="name by which a repeat is recognised; default: a digest")
     add("import", _import, "tables", "store", optional="models")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradewatch.functions.scalars import weighted_sum
+from gradewatch.functions.scalars import rounded, weighted_sum
 
 # Letter grade, the lowest score that earns it, and its grade points. Anything lower is NC with 0 points.
 GRADE_SCALE = (
@@ -42,12 +42,12 @@ GPA_DECIMALS = 3
 
 def settled(value: Column) -> Column:
     """Round to 6 decimals, so that floating-point noise cannot move a value across a limit."""
-    return F.round(value, 6)
+    return rounded(value, 6)
 
 
 def stored_gpa(value: Column) -> Column:
     """A GPA at the precision of the store, halves going to the even digit."""
-    return F.bround(value, GPA_DECIMALS)
+    return rounded(value, GPA_DECIMALS, half_even=True)
 
 
 def course_score() -> Column:

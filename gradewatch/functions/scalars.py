@@ -29,6 +29,18 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
 
 
+def rounded(value: Column, decimals: int, half_even: bool = False) -> Column:
+    """Round as the number is written in decimal; halves go away from zero, or to the even digit.
+
+    Spark does that by way of text, which is slow, so it is asked only about values close to a half.
+    """
+    scaled = value * 10**decimals
+    nearest = F.rint(scaled)
+    by_text = F.bround(value, decimals) if half_even else F.round(value, decimals)
+    # Adding zero turns a negative zero into a plain one.
+    return F.when(F.abs(scaled - nearest) < 0.49, nearest / 10**decimals + 0.0).otherwise(by_text)
+
+
 def weighted_sum(weights: Mapping[str, float]) -> Column:
     """The sum of each named column times its weight; null if any of them is missing."""
     total = reduce(operator.add, (F.col(name) * weight for name, weight in weights.items()))

@@ -1,7 +1,7 @@
 """The tables behind the dashboard, rebuilt together from one state of the store."""
 
 import logging
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from gradewatch.models.catalog import ModelCatalog
 from gradewatch.operators import registry, reports
 from gradewatch.operators.correlation import correlation_matrix
 from gradewatch.operators.views import semester_view
-from gradewatch.session import run_together
+from gradewatch.session import run_together, union_all
 from gradewatch.sources.journal import Commit, Journal, Table
 
 log = logging.getLogger(__name__)
@@ -91,4 +91,4 @@ def in_long_form(panels: dict[str, DataFrame]) -> DataFrame:
         numbers("importance", panels["importance"], "feature", unused, "importance"),
         numbers("history", panels["history"], "version_label", F.col("entry_no"), "roc_auc"),
     ]
-    return reduce(lambda above, below: above.union(below), parts)
+    return union_all(parts)

@@ -49,7 +49,7 @@ class ModelCatalog:
         # Oversized trees are left behind on the executor, so the size check comes before they can do harm.
         artifact = (
             self.artifacts.where(F.col("model_path") == entry.model_path)
-            .withColumn("n_nodes", F.size(F.flatten("trees")))
+            .withColumn("n_nodes", F.aggregate("trees", F.lit(0), lambda total, tree: total + F.size(tree)))
             .withColumn("trees", F.when(F.col("n_nodes") <= MAX_NODES, F.col("trees")))
             .toArrow()
         )

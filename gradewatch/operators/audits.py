@@ -69,4 +69,5 @@ def stale_labels(records: DataFrame) -> DataFrame:
     A label is fixed when its delivery is stored, so late, corrected and repeated rows can outdate it.
     """
     relabelled = semester_results(records, F.max(LABEL).alias("stored_label"))
-    return relabelled.where(~F.col("stored_label").eqNullSafe(F.col(LABEL)))
+    stale = relabelled.where(~F.col("stored_label").eqNullSafe(F.col(LABEL)))
+    return stale.select(*stale.drop("stored_label").columns, "stored_label")

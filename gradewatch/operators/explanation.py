@@ -12,7 +12,7 @@ from gradewatch.functions.scalars import or_zero, present
 from gradewatch.models.inputs import by_category
 from gradewatch.models.risk_model import RiskModel
 from gradewatch.operators.scoring import is_flagged, once_per_request, with_probability
-from gradewatch.schema import FEATURES
+from gradewatch.schema import FEATURES, NUMERIC_FEATURES
 
 TOP_CONTRIBUTIONS = 8
 # Added to the scale, so that a row without any contribution scales to zeros.
@@ -21,8 +21,8 @@ _SCALE_MARGIN = 0.000001
 
 def _raw_contribution(model: RiskModel, column: str) -> Column:
     importances = {each.category: each.importance for each in model.inputs if each.source_column == column}
-    if None in importances:
-        return or_zero(present(column) * importances[None])
+    if column in NUMERIC_FEATURES:
+        return or_zero(present(column) * importances.get(None))
     return by_category(column, importances)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.functions.grading import CARRIED_GPA_RANGE, GPA_DECIMALS
-from gradewatch.functions.scalars import clip, present, truth_flag
+from gradewatch.functions.scalars import clip, present, rounded, truth_flag
 
 # The values that each categorical column may take.
 VALID_CATEGORIES = {
@@ -43,14 +43,12 @@ def clip_and_round(marks: DataFrame) -> DataFrame:
 
     Missing measures become null, never a range end. Halves go to the even digit.
     """
-    repaired = {
-        name: F.bround(
-            clip(present(name), low, high), GPA_DECIMALS if name == "previous_sem_gpa" else MEASURE_DECIMALS
-        )
-        for name, (low, high) in MEASURE_RANGES.items()
-    }
+    clipped = {name: clip(present(name), low, high) for name, (low, high) in MEASURE_RANGES.items()}
     n_clipped = sum(F.when(_is_invalid(name), 1).otherwise(0) for name in MEASURE_RANGES)
-    return marks.withColumns({**repaired, "n_clipped": n_clipped})
+    decimals = dict.fromkeys(MEASURE_RANGES, MEASURE_DECIMALS) | {"previous_sem_gpa": GPA_DECIMALS}
+    return marks.withColumns({**clipped, "n_clipped": n_clipped}).withColumns(
+        {name: rounded(F.col(name), digits, half_even=True) for name, digits in decimals.items()}
+    )
 
 
 def parse_hostel_flag(marks: DataFrame) -> DataFrame:

@@ -1,17 +1,18 @@
 """Preparing records for learning: cleaning, fills for missing values, and the list of model inputs."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.functions.scalars import or_zero, present, truth_flag
-from gradewatch.models.inputs import CATEGORY_PREFIX, MAX_CATEGORIES, NUMBER_PREFIX, ModelInput
+from gradewatch.models.inputs import CATEGORY_PREFIX, MAX_CATEGORIES, NUMBER_PREFIX, ModelInput, input_vector
 from gradewatch.operators.ordering import with_rank, with_running_totals
 from gradewatch.operators.sketches import evenly_spaced_quantiles, quantile_sketches
+from gradewatch.operators.skew import lookup_join
 from gradewatch.schema import CATEGORICAL_FEATURES, DOUBLE, LABEL, NUMERIC_FEATURES, TEXT, require_columns
-from gradewatch.session import collect_bounded, run_together
+from gradewatch.session import TooLargeError, collect_bounded, pin, run_together
 
 _ID_COLUMNS = ("record_id", "student_id", "semester", "run_id")
 
@@ -171,3 +172,28 @@ def learn_inputs(rows: DataFrame, features: FeatureSet = ALL_FEATURES) -> tuple[
         inputs += [ModelInput.for_category(column, value, is_fill=value == commonest) for value in sizes]
     inputs += [ModelInput.for_number(name, medians[name]) for name in features.numeric if name in medians]
     return tuple(inputs)
+
+
+def with_feature_vectors(rows: DataFrame, examples: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
+    """Add ``features``: each row's array of the model inputs that ``examples`` give rise to."""
+    try:
+        return rows.withColumn("features", input_vector(learn_inputs(examples, features)))
+    except TooLargeError:
+        return _with_joined_vectors(rows, examples, features)
+
+
+def _with_joined_vectors(rows: DataFrame, examples: DataFrame, features: FeatureSet) -> DataFrame:
+    """The same vectors for a vocabulary too large to put into the plan: categories find their slots by joins."""
+    slots = pin(vocabulary(examples, replace(features, numeric=())))
+    modes = _collect_fills(categorical_fills(examples, features.categorical))
+    placed = rows
+    for name in features.categorical:
+        lookup = slots.where(F.col("source_column") == name).select("category", F.col("input_no").alias(f"{name}_slot"))
+        filled = placed.withColumn("category", F.coalesce(name, F.lit(modes.get(name))))
+        placed = lookup_join(filled, lookup, ["category"], "left")
+
+    own_slots = [F.col(f"{name}_slot") for name in features.categorical]
+    zeros = F.array_repeat(F.lit(0.0), slots.count())
+    indicators = F.transform(zeros, lambda zero, slot: F.when(slot.isin(own_slots), 1.0).otherwise(zero))
+    numbers = input_vector(learn_inputs(examples, replace(features, categorical=())))
+    return placed.select(*rows.columns, F.concat(indicators, numbers).alias("features"))

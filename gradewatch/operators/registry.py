@@ -54,11 +54,13 @@ def next_version(artifacts: DataFrame) -> DataFrame:
 
 def production_status(registry: DataFrame, artifacts: DataFrame) -> DataFrame:
     """One row: the entry in production, whether its artifact exists, and the next training's version."""
-    return _with_model_kind(latest_entry(registry), artifacts, "left").agg(
+    # Aggregating the one entry, or none, gives exactly one row.
+    latest = _with_model_kind(latest_entry(registry), artifacts, "left").agg(
         *(F.max(name).alias(name) for name in ("entry_no", "version", "model_path")),
         (F.count("model_kind") > 0).alias("artifact_found"),
         F.max("model_kind").alias("model_kind"),
-    ).withColumn("next_version", next_version(artifacts).scalar())
+    )
+    return latest.withColumn("next_version", next_version(artifacts).scalar())
 
 
 def latest_roc_auc(registry: DataFrame) -> DataFrame:

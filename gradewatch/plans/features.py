@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewatch.models.inputs import input_vector
 from gradewatch.operators import preparation, splits
 from gradewatch.schema import FEATURES, LABEL
 from gradewatch.sources.tables import TableFolder
@@ -40,9 +39,9 @@ def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests encoded as numeric vectors, with the fills and categories learned from the store."""
-    inputs = preparation.learn_inputs(load_training_records(spark, data_dir))
     requests = TableFolder(spark, data_dir).read("scoring_rows")
-    return requests.select("request_id", input_vector(inputs).alias("features"))
+    encoded = preparation.with_feature_vectors(requests, load_training_records(spark, data_dir))
+    return encoded.select("request_id", "features")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

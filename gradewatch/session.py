@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -73,12 +74,17 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames that have the same columns."""
+    return reduce(lambda above, below: above.unionByName(below), frames)
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_most: int = 8) -> list[Result]:
     """Run independent Spark actions at the same time, so that short jobs share the cluster.
 
     The steps inherit the caller's job group and tags, so cancelling the caller cancels them too.
     """
     targets = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_most) as pool:
         futures = [pool.submit(target) for target in targets]
         return [future.result() for future in futures]

@@ -16,13 +16,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradewatch.session import local_frame, run_together
+from gradewatch.session import local_frame, run_together, union_all
 from gradewatch.sources import files
 
 # A keyed table is written whole again once it has this many parts, which keeps reading it cheap.
@@ -77,16 +77,12 @@ class Journal:
         parts = self.parts(table.name)
         if not parts:
             return local_frame(self.spark, [], table.schema)
-        if not table.key or (len(parts) == 1 and keys is None):
+        if not table.key:
             return table.load(self.spark, *parts)
 
-        numbered = (table.load(self.spark, part).withColumn("_part", F.lit(no)) for no, part in enumerate(parts))
-        rows = reduce(lambda earlier, later: earlier.union(later), numbered)
-        if keys is not None:
-            rows = rows.join(keys, list(table.key), "left_semi")
-        values = [name for name in table.schema.names if name not in table.key]
-        newest = rows.groupBy(*table.key).agg(*(F.max_by(name, "_part").alias(name) for name in values))
-        return newest.select(*table.schema.names)
+        oldest, *later = (table.load(self.spark, part) for part in parts)
+        rows = _with_changes(table, oldest, _newest_rows(table, later)) if later else oldest
+        return rows if keys is None else rows.join(keys, list(table.key), "left_semi")
 
     def read_part(self, table: Table, token: str) -> DataFrame | None:
         """What the commit made under ``token`` wrote to a table; None if the table holds no such part now."""
@@ -133,20 +129,30 @@ class Commit:
         """Add ``rows`` to the table, and return them as written."""
         return self._write(table, rows, f"{self.folder}/{table.name}.added")
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace the rows of a keyed table; ``rows`` holds each key once, and no null key."""
-        if len(self.journal.parts(table.name)) < MAX_PARTS:
-            self.append(table, rows)
-        else:
-            untouched = self.journal.read(table).join(rows, list(table.key), "left_anti")
-            self.replace(table, untouched.unionByName(rows.select(*table.schema.names)))
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Insert or replace rows of a keyed table, and return them as written. Keys must be unique and not null."""
+        written = self.append(table, rows)
+        if len(self.journal.parts(table.name)) >= MAX_PARTS:
+            self.replace(table, _with_changes(table, self.journal.read(table), written))
+        return written
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> DataFrame:
-        declared = [name for name in table.schema.names if name in rows.columns]
-        rows.select(*declared).write.format(table.file_format).save(folder)
+        rows.to(table.schema).write.format(table.file_format).save(folder)
         return table.load(self.journal.spark, folder)
 
 
+def _newest_rows(table: Table, parts: list[DataFrame]) -> DataFrame:
+    if len(parts) == 1:
+        return parts[0]
+    numbered = union_all(part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+    values = [name for name in table.schema.names if name not in table.key]
+    return numbered.groupBy(*table.key).agg(*(F.max_by(name, "_part").alias(name) for name in values))
+
+
+def _with_changes(table: Table, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    return rows.join(changes, list(table.key), "left_anti").unionByName(changes).select(*table.schema.names)
+
+
 def _checked(token: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", token):
         raise ValueError(f"use only letters, digits, '_', '.' and '-' in {token!r}")

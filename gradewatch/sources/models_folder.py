@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,9 @@ ARTIFACTS = Table("artifacts", MODEL_ARTIFACTS)
 REGISTRY = Table("registry", MODEL_REGISTRY, file_format="json")
 MARKER = Table("marker", struct_of(marker_text=TEXT), file_format="json")
 
+# Local rows travel inside their task, whose size Spark limits, so a larger model is broadcast to be written.
+_MAX_INLINE_BYTES = 1 << 20
+
 
 class ModelsFolder:
     """Artifacts and registry entries are only ever added. An absent folder reads as empty."""
@@ -52,9 +56,15 @@ class ModelsFolder:
         """Save a model and return its ``model_path``. It is not used until it is registered."""
         model_path = f"models/risk_model_v{version}"
         with self.journal.commit() as commit:
-            commit.append(ARTIFACTS, self.spark.createDataFrame(model.to_artifact(model_path), MODEL_ARTIFACTS))
+            commit.append(ARTIFACTS, self._as_frame(model.to_artifact(model_path)))
         return model_path
 
+    def _as_frame(self, artifact: pa.Table) -> DataFrame:
+        if artifact.nbytes <= _MAX_INLINE_BYTES:
+            return self.spark.createDataFrame(artifact, MODEL_ARTIFACTS)
+        shipped = self.spark.sparkContext.broadcast(artifact)
+        return self.spark.range(1, numPartitions=1).mapInArrow(lambda _: shipped.value.to_batches(), MODEL_ARTIFACTS)
+
     def register(self, winners: DataFrame, token: str | None = None) -> None:
         """Append an entry, stamped with the UTC time, for each evaluated and versioned winner."""
         entries = new_entries(self.journal.read(REGISTRY), winners, datetime.now(UTC).isoformat())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewatch.schema import ACADEMIC_RECORDS, COURSE_MARKS, DATA_RUNS
+from gradewatch.session import local_frame
 from gradewatch.sources.journal import Journal, Table
 from gradewatch.sources.tables import read_stored_columns, read_stream
 
@@ -50,4 +51,5 @@ class RecordStore:
 
     def import_tables(self, records: DataFrame, ledger: DataFrame) -> None:
         """Start the store afresh from records that are already labelled, and their ledger."""
-        self.journal.publish(**{RECORDS.name: records, LEDGER.name: ledger})
+        nothing = local_frame(self.spark, [], SET_ASIDE.schema)
+        self.journal.publish(**{RECORDS.name: records, LEDGER.name: ledger, SET_ASIDE.name: nothing})

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gradewatch.operators.reports import department_counts
 from gradewatch.operators.views import PARTIAL_COLUMNS, VIEW_SOURCES, combined_partials, view_partials
 from gradewatch.schema import BOOLEAN, INT, LONG, STUDENT_SEMESTER, TEXT, TIMESTAMP, struct_of
-from gradewatch.session import pin, run_together
+from gradewatch.session import pin
 from gradewatch.sources.journal import Journal, Table
 from gradewatch.streaming import runner
 
@@ -34,9 +34,8 @@ def announce_new_runs(
     def apply(changed: DataFrame, token: str) -> None:
         listed = changed.join(flagged_ledger.select("run_id", "is_pending"), "run_id", "left")
         untrained = listed.withColumn("in_ledger", F.isnotnull("is_pending")).where("is_pending OR NOT in_ledger")
-        unannounced = untrained.join(output.read(ANNOUNCEMENTS), "run_id", "left_anti")
         with output.commit(token) as commit:
-            commit.upsert(NEW_RUNS, untrained)
+            unannounced = commit.upsert(NEW_RUNS, untrained).join(output.read(ANNOUNCEMENTS), "run_id", "left_anti")
             commit.append(ANNOUNCEMENTS, unannounced.withColumn("announced_at", F.current_timestamp()))
 
     runs = records.groupBy("run_id").agg(
@@ -55,21 +54,20 @@ def keep_department_counts_current(records: DataFrame, output: Journal, interval
     def apply(delivered: DataFrame, token: str) -> None:
         fresh = pin(view_partials(delivered))
         before = pin(output.read(STUDENT_SEMESTERS, keys=fresh))
-        after = fresh.unionByName(before).groupBy(*STUDENT_SEMESTER).agg(*combined_partials())
-
-        taken_out = department_counts(before).withColumns({name: -F.col(name) for name in _COUNTS})
-        counts = (
-            output.read(DEPARTMENT_COUNTS)
-            .unionByName(taken_out)
-            .unionByName(department_counts(after))
-            .groupBy("department")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-            .where(F.col("n_student_semesters") > 0)
-        )
+        combined = fresh.unionByName(before).groupBy(*STUDENT_SEMESTER).agg(*combined_partials())
         with output.commit(token) as commit:
-            run_together(
-                output.spark,
-                [lambda: commit.upsert(STUDENT_SEMESTERS, after), lambda: commit.replace(DEPARTMENT_COUNTS, counts)],
-            )
+            after = commit.upsert(STUDENT_SEMESTERS, combined)
+            commit.replace(DEPARTMENT_COUNTS, _adjusted(output.read(DEPARTMENT_COUNTS), before, after))
 
     return runner.start(records.select(*VIEW_SOURCES), "departments", output, apply, interval)
+
+
+def _adjusted(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    taken_out = department_counts(before).withColumns({name: -F.col(name) for name in _COUNTS})
+    return (
+        counts.unionByName(taken_out)
+        .unionByName(department_counts(after))
+        .groupBy("department")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .where(F.col("n_student_semesters") > 0)
+    )

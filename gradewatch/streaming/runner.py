@@ -1,5 +1,6 @@
 """Running a stream so that each delivery takes effect exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -10,6 +11,8 @@ from gradewatch.sources.journal import Journal
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def start(
@@ -32,16 +35,12 @@ def start(
         if journal.has(token):
             # An aggregating stream saves its state only if its rows are consumed.
             rows.write.format("noop").mode("append").save()
-            return
-        rows.persist()
-        try:
+        else:
             apply(rows, token)
-        finally:
-            rows.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession):
         return writer.start(checkpointLocation=f"{journal.path}/progress/{name}")
 
 

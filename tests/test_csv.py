@@ -72,7 +72,7 @@ def test_scored_files_come_back_with_all_their_columns(spark, tiny, tmp_path, ca
 
     folder = local_path(*output.parts(SCORED_FILES))
     assert sorted(path.name for path in folder.glob("file_name=*")) == ["file_name=annotated", "file_name=plain"]
-    (file,) = folder.glob("file_name=annotated/*/part-*")
+    (file,) = folder.glob("file_name=annotated/part-*")
     (row,) = csv.DictReader(file.read_text().splitlines())
     assert list(row) == ["note", *HEADER.split(","), PROBABILITY, PREDICTION]
     assert (row["note"], float(row[PROBABILITY])) == ('says "hi", twice', probability)
@@ -87,7 +87,7 @@ def test_scored_files_come_back_with_all_their_columns(spark, tiny, tmp_path, ca
 def test_a_long_file_is_written_in_parts_that_each_start_with_the_header(spark, tmp_path):
     lines = upload(spark, **{"../été/" + "x" * 300: ["number", *map(str, range(1_000))]})
     write_lines(lines.where("line_no > 1").repartition(5), file_headers(lines), f"{tmp_path}/out", max_file_rows=300)
-    parts = [file.read_text().splitlines() for file in tmp_path.glob("out/*/*/part-*")]
+    parts = [file.read_text().splitlines() for file in tmp_path.glob("out/*/part-*")]
     assert [part[0] for part in parts] == ["number"] * 4
     assert all(part[1:] == sorted(part[1:], key=int) for part in parts)
     assert sorted(int(text) for part in parts for text in part[1:]) == list(range(1_000))

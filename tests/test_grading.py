@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradewatch.functions.grading import grade_points, letter_grade
-from gradewatch.functions.scalars import truth_flag
+from gradewatch.functions.scalars import rounded, truth_flag
 from gradewatch.operators.labels import label_course_rows, semester_results
 from gradewatch.operators.marks import clip_and_round
 from gradewatch.schema import COURSE_MARKS, LABEL
@@ -63,6 +63,13 @@ def test_clipping_sends_halves_to_the_even_digit_and_keeps_gaps(spark):
     assert tuples(clip_and_round(once), "midterm_score") == tuples(once, "midterm_score")
 
 
+@pytest.mark.parametrize(("decimals", "slow_rounding"), [(2, F.bround), (3, F.bround), (6, F.round)])
+def test_fast_rounding_agrees_with_decimal_rounding(spark, decimals, slow_rounding):
+    value = F.col("id") * 617 / 10 ** (decimals + 1)
+    fast = rounded(value, decimals, half_even=slow_rounding is F.bround)
+    assert spark.range(-1_000_000, 1_000_000).where(fast != slow_rounding(value, decimals)).isEmpty()
+
+
 def test_truth_words_are_read_and_other_words_are_not_guessed(spark):
     expected = {" YES\t": 1, "t\r\n": 1, "1": 1, "False": 0, "n": 0, None: 0, "": None, "2": None, "y e s": None}
     words = frame(spark, "word string", [(word,) for word in expected])

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradewatch.models.inputs import MAX_CATEGORIES, input_vector
-from gradewatch.operators import splits
+from gradewatch.operators import preparation, splits
 from gradewatch.operators.preparation import FeatureSet, learn_inputs, training_records, vocabulary
-from gradewatch.plans import features
+from gradewatch.plans import features, features_sql
 from gradewatch.schema import ACADEMIC_RECORDS, LABEL, MissingColumnsError
 from gradewatch.session import TooLargeError
-from tests.helpers import frame, tuples
+from tests.helpers import assert_matches_sql, frame, tuples
 
 COLOUR_AND_SIZE = FeatureSet(categorical=("colour",), numeric=("size",))
 
@@ -56,7 +56,12 @@ def test_free_text_can_be_listed_but_not_learned(spark):
         learn_inputs(rows, COLOUR_AND_SIZE)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_vectors_are_the_same_when_the_vocabulary_has_to_be_joined(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(preparation, "MAX_CATEGORIES", 3)
+    assert_matches_sql(features.feature_vectors(spark, awkward_dir), features_sql.FEATURE_VECTORS, awkward_dir)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir", "sample_dir", "awkward_dir"])
 def test_estimated_medians_lie_near_the_middle(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     records = features.load_training_records(spark, data_dir).toPandas()

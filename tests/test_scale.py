@@ -79,7 +79,7 @@ def test_a_bounded_collect_fails_rather_than_cuts(spark):
         (marks.marks_validation_report, 1),
         (marks.labelled_course_rows, 2),
         (dashboard.student_semester_view, 1),
-        (dashboard.correlation_matrix, 1),
+        (dashboard.correlation_matrix, 2),
         (features.stratified_split, 0),
         (features.imputed_records, 0),
         (features.balanced_class_weights, 0),

@@ -57,6 +57,13 @@ def test_labels_are_corrected_by_late_marks(work, replay):
     assert_matches_sql(work.output.read(marks.SEMESTER_LABELS), marks_sql.SEMESTER_RISK_LABELS, work.tables.path)
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, work):
+    query = marks.keep_labels_current(work.tables.stream("course_marks"), work.output)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_every_mark_lands_once(work, replay):
     replay("course_marks", lambda arriving: marks.land_marks(arriving, work.output))
     assert_matches_sql(work.output.read(marks.LANDING_LEDGER), streams_sql.LANDING_LEDGER, work.tables.path)

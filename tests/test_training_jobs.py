@@ -16,6 +16,7 @@ from gradewatch.operators.registry import production_status
 from gradewatch.plans import dashboard, features, store, training
 from gradewatch.plans.workspace import Workspace
 from gradewatch.schema import LABEL, LOGISTIC_REGRESSION, MODEL_KINDS, PREDICTION, PROBABILITY, RANDOM_FOREST
+from gradewatch.sources import models_folder
 from gradewatch.sources.models_folder import ModelsFolder
 from gradewatch.sources.tables import TableFolder
 from tests.helpers import FEW_TREES, Stop, assert_same_rows, local_path, pairwise_auc, stop, tuples
@@ -26,7 +27,8 @@ def work(spark, tiny_dir):
     return Workspace(spark, tiny_dir)
 
 
-def test_the_winner_is_loaded_back_unchanged_and_earlier_models_stay(spark, work):
+def test_the_winner_is_loaded_back_unchanged_and_earlier_models_stay(spark, work, monkeypatch):
+    monkeypatch.setattr(models_folder, "_MAX_INLINE_BYTES", 0)
     work.copy_models()
     records, before = work.tables.read("academic_records"), work.tables.catalog()
     version, trial = train_and_register(records, work.models, FEW_TREES, [RANDOM_FOREST])
