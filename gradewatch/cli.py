@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -206,5 +207,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gradewatch").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (FileNotFoundError, MissingColumnsError, NoModelError, NotEnoughDataError) as error:
+    except (AnalysisException, FileNotFoundError, MissingColumnsError, NoModelError, NotEnoughDataError) as error:
         raise SystemExit(f"gradewatch: {error}") from error

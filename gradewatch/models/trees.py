@@ -1,21 +1,39 @@
 """Applying saved decision trees.
 
-Hundreds of trees are far beyond what Spark can compile as one expression, so they are broadcast as flat
-arrays and whole Arrow batches descend each tree together. This is the library's only Python UDF.
+Hundreds of trees are far beyond what Spark can compile as one expression, so they are broadcast as arrays
+and whole Arrow batches pass through each tree together. This is the only place where rows reach Python.
 """
 
+import sys
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gradewatch.schema import TREE_NODE
 from gradewatch.session import TooLargeError
 
+# The functions below travel with the query, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The feature_no of a leaf.
 LEAF = -1
 # A node takes 28 bytes, so the largest broadcast is 280 MB. Fitted forests stay below this by design.
 MAX_NODES = 10_000_000
+# The node numbers of a tree up to this size fit in a byte.
+_SMALL_TREE_NODES = 256
+
+
+class _Tree(NamedTuple):
+    """One array per field of a tree's nodes."""
+
+    feature_no: np.ndarray
+    threshold: np.ndarray
+    left_node: np.ndarray
+    right_node: np.ndarray
+    leaf_value: np.ndarray
 
 
 def check_node_count(n_nodes: int) -> None:
@@ -31,27 +49,42 @@ def sum_of_trees(trees: pa.ListArray, inputs: Column) -> Column:
     if len(trees) == 0:
         return F.lit(0.0)
     tree_starts = np.cumsum(trees.value_lengths().to_numpy())[:-1]
-    fields = [np.split(nodes.field(name).to_numpy(), tree_starts) for name in TREE_NODE.names]
+    fields = [np.split(nodes.field(name).to_numpy(), tree_starts) for name in _Tree._fields]
     shipped = SparkSession.active().sparkContext.broadcast(list(zip(*fields, strict=True)))
 
-    # The function is nested so that it travels by value, and executors need not have this package.
     @F.arrow_udf("double")
     def descend(batch: pa.Array) -> pa.Array:
-        n_rows = len(batch)
-        by_input = batch.flatten().to_numpy().reshape(n_rows, -1).T.ravel()
-        total = np.zeros(n_rows)
-        for feature_no, threshold, left_node, right_node, leaf_value in shipped.value:
-            is_split, input_start = feature_no != LEAF, feature_no.astype(np.intp) * n_rows
-            children = np.column_stack([left_node, right_node]).astype(np.intp).ravel()
-            reached = np.zeros(n_rows, np.intp)
-            rows = np.flatnonzero(is_split[reached])
-            while rows.size:
-                node = reached[rows]
-                child = children[2 * node + (by_input[input_start[node] + rows] > threshold[node])]
-                reached[rows] = child
-                rows = rows[is_split[child]]
-            total += leaf_value[reached]
+        columns = np.ascontiguousarray(batch.flatten().to_numpy().reshape(len(batch), -1).T)
+        total = np.zeros(len(batch))
+        for tree in map(_Tree._make, shipped.value):
+            find_leaves = _leaves_by_split if len(tree.feature_no) <= _SMALL_TREE_NODES else _leaves_by_level
+            total += tree.leaf_value.take(find_leaves(tree, columns))
         return pa.array(total)
 
     # The result is deterministic; saying otherwise stops the optimizer from running it again for a filter.
     return descend.asNondeterministic()(inputs)
+
+
+def _leaves_by_split(tree: _Tree, columns: np.ndarray, node: int = 0) -> np.ndarray:
+    """Test every split on all rows. In a small tree that is much faster than following each row."""
+    if tree.feature_no[node] == LEAF:
+        return np.array([node], np.uint8)
+    left = _leaves_by_split(tree, columns, tree.left_node[node])
+    right = _leaves_by_split(tree, columns, tree.right_node[node])
+    goes_right = (columns[tree.feature_no[node]] > tree.threshold[node]).view(np.uint8)
+    return left + (right - left) * goes_right
+
+
+def _leaves_by_level(tree: _Tree, columns: np.ndarray) -> np.ndarray:
+    """Move the rows that have not reached a leaf down one level at a time."""
+    n_rows, cells = columns.shape[1], columns.ravel()
+    is_split, column_start = tree.feature_no != LEAF, tree.feature_no.astype(np.intp) * n_rows
+    children = np.column_stack([tree.left_node, tree.right_node]).astype(np.intp).ravel()
+    reached = np.zeros(n_rows, np.intp)
+    rows = np.flatnonzero(is_split[reached])
+    while rows.size:
+        node = reached[rows]
+        child = children[2 * node + (cells[column_start[node] + rows] > tree.threshold[node])]
+        reached[rows] = child
+        rows = rows[is_split[child]]
+    return reached

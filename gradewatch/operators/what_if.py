@@ -42,8 +42,8 @@ def with_projected_features(profiles: DataFrame) -> DataFrame:
 
 def predict(profiles: DataFrame, model: RiskModel, top_n: int = TOP_CONTRIBUTIONS) -> DataFrame:
     """Each profile's verdict, the probability of that verdict, and its strongest factors."""
-    scored = with_probability(with_projected_features(profiles), model)
-    explained = with_ranked_factors(scored, model).withColumn("factors", F.slice("factors", 1, top_n))
+    ranked = with_ranked_factors(with_projected_features(profiles), model)
+    explained = with_probability(ranked, model).withColumn("factors", F.slice("factors", 1, top_n))
     risk = F.col(PROBABILITY)
     return explained.select(
         "profile_id",

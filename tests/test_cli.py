@@ -50,6 +50,8 @@ def test_a_wrong_path_ends_with_a_message(tmp_path):
         run("train", store=tmp_path, models=tmp_path)
     with pytest.raises(SystemExit, match="registry is absent or empty"):
         run("score", input=tmp_path, models=tmp_path)
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        run("ingest", input=tmp_path / "nowhere", store=tmp_path)
 
 
 def test_the_help_describes_every_query(capsys):

@@ -22,6 +22,7 @@ from tests.helpers import FEW_TREES, frame, pairwise_auc, tuples
 
 # Risk 0.9 up to a CGPA of 6, and 0.1 above it.
 STUMP = pa.array([[(0, 6.0, 1, 2, 0.0), (-1, 0.0, -1, -1, 0.9), (-1, 0.0, -1, -1, 0.1)]], TREE_TYPE)
+LARGE_TREES = {"numTrees": 5, "maxDepth": 20}
 
 
 @pytest.fixture(scope="module")
@@ -50,13 +51,15 @@ def test_an_oversized_model_is_not_broadcast(monkeypatch):
 @pytest.mark.parametrize(
     ("kind", "estimator", "settings", "export"),
     [
-        (RANDOM_FOREST, RandomForestClassifier, {"numTrees": 5, "maxDepth": 8}, ensembles.forest_trees),
+        (RANDOM_FOREST, RandomForestClassifier, LARGE_TREES, ensembles.forest_trees),
         (GRADIENT_BOOSTING, GBTClassifier, {"maxIter": 4, "maxDepth": 3}, ensembles.boosted_trees),
     ],
 )
 def test_saved_trees_score_as_mllib_does(spark, records, training_set, kind, estimator, settings, export):
     encoded = records.withColumn("features", array_to_vector(input_vector(training_set.inputs)))
-    fitted = estimator(labelCol=LABEL, **settings).fit(encoded)
+    # A label that nothing explains makes deep trees large, and large trees are applied in their own way.
+    fitted = estimator(**settings).fit(encoded.withColumn("label", F.col("record_id") % 2))
+    assert (fitted.totalNumNodes > 256 * len(fitted.trees)) == (settings is LARGE_TREES)
     artifact = RiskModel(kind, training_set.inputs, trees=export(spark, fitted)).to_artifact("risk_model_v1")
     error = F.abs(RiskModel.from_artifact(artifact).probability - vector_to_array(F.col("probability"))[1])
     assert fitted.transform(encoded).select(error.alias("error")).agg(F.max("error")).first()[0] < 1e-12
