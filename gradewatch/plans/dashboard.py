@@ -20,7 +20,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every table behind the dashboard and list all of its numbers."""
     work = Workspace(spark, data_dir)
-    return in_long_form(refresh_dashboard(_records(spark, data_dir), work.tables.catalog(), work.output))
+    records = work.tables.read_or_empty("academic_records")
+    return in_long_form(refresh_dashboard(records, work.tables.catalog(), work.output))
 
 
 def student_semester_view(spark: SparkSession, data_dir: str) -> DataFrame:

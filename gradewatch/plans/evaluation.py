@@ -1,4 +1,4 @@
-"""Queries that judge the candidates of past trials by their hold-out scores."""
+"""Queries that assess the candidates of past trials by their hold-out scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

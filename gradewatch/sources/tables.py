@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from gradewatch import schema
 from gradewatch.models.catalog import ModelCatalog
 from gradewatch.operators.ledger import flag_pending
+from gradewatch.session import local_frame
+from gradewatch.sources import files
 
 SCHEMAS = {
     "academic_records": schema.ACADEMIC_RECORDS,
@@ -57,6 +59,11 @@ class TableFolder:
         """A table with all its declared columns."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """A table that need not exist yet."""
+        exists = files.find(self.spark, f"{self.path}/{name}.parquet")
+        return self.read(name) if exists else local_frame(self.spark, [], SCHEMAS[name])
+
     def read_as_stored(self, name: str) -> DataFrame:
         """A table without the columns that its files lack, for jobs that must notice them."""
         return read_stored_columns(self.spark, [f"{self.path}/{name}.parquet"], SCHEMAS[name])
@@ -67,12 +74,12 @@ class TableFolder:
         return read_stream(self.spark, f"{self.path}/{{{name}.parquet}}", SCHEMAS[name], whole_runs)
 
     def catalog(self) -> ModelCatalog:
-        """The folder's model registry and artifacts."""
-        return ModelCatalog(self.read("model_registry"), self.read("model_artifacts"))
+        """The folder's model registry and artifacts, which are empty before the first training."""
+        return ModelCatalog(self.read_or_empty("model_registry"), self.read_or_empty("model_artifacts"))
 
     def marker(self, models_dir: str = PRODUCTION_MODELS_DIR) -> str | None:
         """The text that names the last run that a models folder was trained on, if there is any."""
-        found = self.read("train_markers").where(F.col("models_dir") == models_dir).first()
+        found = self.read_or_empty("train_markers").where(F.col("models_dir") == models_dir).first()
         return found.marker_text if found else None
 
     def flagged_ledger(self) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from gradewatch.session import build_session
 from gradewatch.sources.tables import SCHEMAS, TableFolder
 from tests.awkward_tables import write_awkward_tables
+from tests.made_up_tables import write_made_up_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,14 @@ def awkward_dir(tiny_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def made_up_dir(tmp_path_factory):
+    """About 1,000 records that follow a known rule, and some odd ones."""
+    folder = tmp_path_factory.mktemp("made_up")
+    write_made_up_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory):
     """Saved models and markers, but no rows of data at all."""

@@ -80,7 +80,7 @@ def test_leaves_grow_so_that_any_forest_can_be_broadcast(training_set):
     assert 400 * 2 * n_rows / grove.getMinInstancesPerNode() <= trees.MAX_NODES
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "made_up_dir"])
 def test_logistic_coefficients_reach_the_minimum(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     stored = features.load_training_records(spark, data_dir)

@@ -99,8 +99,9 @@ def test_repeated_record_ids_cannot_be_split(spark):
         splits.stratified_split(labelled(spark, 10, 0).withColumn("record_id", F.lit(1)))
 
 
-def test_a_grouped_split_holds_out_a_fifth_of_the_students_whole(spark, sample_dir):
-    split = features.student_grouped_split(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("tables", ["sample_dir", "made_up_dir"])
+def test_a_grouped_split_holds_out_a_fifth_of_the_students_whole(spark, request, tables):
+    split = features.student_grouped_split(spark, request.getfixturevalue(tables)).toPandas()
     assert not split[split.student_id.isna()].is_test.any()
     sides = split.groupby("student_id").is_test
     assert (sides.nunique() == 1).all()

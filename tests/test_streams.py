@@ -120,9 +120,10 @@ def test_only_deliveries_with_a_new_run_trigger_training(spark, tiny_dir, tmp_pa
     assert (catalog.before(2).version, catalog.latest().version) == (1, 2)
 
 
-def test_the_last_triggered_model_knows_every_run(spark, tiny, empty_dir):
-    stored = tiny.read("academic_records")
-    result = streams.stream_retrain_trigger(spark, tiny.path, FEW_TREES)
+def test_the_last_triggered_model_knows_every_run(spark, made_up_dir, empty_dir):
+    stored = spark.read.parquet(f"{made_up_dir}/academic_records.parquet")
+    result = streams.stream_retrain_trigger(spark, made_up_dir, FEW_TREES)
+    assert result.first().roc_auc > 0.95
     expected = (stored.select("run_id").distinct().count(), stored.count(), 1)
     assert tuples(result, "n_runs", "n_training_records", "version") == [expected]
     assert streams.stream_retrain_trigger(spark, empty_dir).isEmpty()

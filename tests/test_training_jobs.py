@@ -27,6 +27,11 @@ def work(spark, tiny_dir):
     return Workspace(spark, tiny_dir)
 
 
+@pytest.fixture(params=["sample_dir", "made_up_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def test_the_winner_is_loaded_back_unchanged_and_earlier_models_stay(spark, work, monkeypatch):
     monkeypatch.setattr(models_folder, "_MAX_INLINE_BYTES", 0)
     work.copy_models()
@@ -78,12 +83,12 @@ def test_trial_winners_are_listed_once_under_versions_of_their_own(work):
     assert work.models.journal.last_commit() == 2
 
 
-def test_retraining_trains_once_on_the_whole_store(spark, tiny):
-    due = store.pending_record_counts(spark, tiny.path).where("models_dir = 'models'").first()
-    first, second = training.retrain_on_new_runs(spark, tiny.path, FEW_TREES).collect()
-    n_records = tiny.read("academic_records").count()
-    assert first[:6] == (1, "retrained", due.n_pending_runs, due.new_records, due.next_marker, n_records)
-    assert second == (2, "up_to_date", 0, 0, due.next_marker, None, None, None, None)
+def test_retraining_trains_once_on_the_whole_store(spark, made_up_dir):
+    records = TableFolder(spark, made_up_dir).read("academic_records")
+    first, second = training.retrain_on_new_runs(spark, made_up_dir, FEW_TREES).collect()
+    assert first[:7] == (1, "retrained", 1, records.where("run_id = 'run_d'").count(), "run_d", records.count(), 1)
+    assert first.roc_auc > 0.95
+    assert second == (2, "up_to_date", 0, 0, "run_d", None, None, None, None)
 
 
 def test_retraining_needs_a_store_and_writes_nothing_without_runs(work):
@@ -112,6 +117,7 @@ def test_the_life_cycle_settles_after_each_training(spark, tiny_dir):
     after, appended = runs.stored_rows.sum(), runs.appended_rows.sum()
     assert list(stages.status) == ["retrained", "up_to_date", "retrained", "up_to_date"]
     assert list(stages.latest_version) == [1, 1, 2, 2]
+    assert stages.latest_roc_auc.min() > 0.95
     assert list(stages.stored_rows) == [after - appended, after - appended, after, after]
     assert list(stages.new_records[1:]) == [0, runs[runs.appended_rows > 0].stored_rows.sum(), 0]
 
@@ -119,17 +125,20 @@ def test_the_life_cycle_settles_after_each_training(spark, tiny_dir):
 @pytest.mark.parametrize(
     "query", [training.train_logistic_regression, training.train_random_forest, training.train_gradient_boosting]
 )
-def test_a_candidate_scores_every_record_and_reports_its_quality(spark, tiny_dir, caplog, query):
+def test_a_candidate_scores_every_record_and_reports_its_quality(spark, made_up_dir, caplog, query):
     with caplog.at_level("INFO", logger="gradewatch"):
-        scored = query(spark, tiny_dir, FEW_TREES)
-    split = features.stratified_split(spark, tiny_dir).select("record_id", LABEL, "is_test")
+        scored = query(spark, made_up_dir, FEW_TREES)
+    split = features.stratified_split(spark, made_up_dir).select("record_id", LABEL, "is_test")
     assert_same_rows(scored.where(F.col(PROBABILITY).between(0, 1)).drop(PROBABILITY), split)
-    assert "ROC-AUC" in caplog.text
+    test = scored.where("is_test").toPandas()
+    quality = pairwise_auc(test[LABEL], test[PROBABILITY])
+    assert quality > 0.9
+    assert f"ROC-AUC {quality:.4f}" in caplog.text
 
 
-def test_a_new_model_goes_into_use(spark, sample_dir):
-    scored = training.train_save_and_score(spark, sample_dir).toPandas()
-    requests = TableFolder(spark, sample_dir).read("scoring_rows").toPandas()
+def test_a_new_model_goes_into_use(spark, data_dir):
+    scored = training.train_save_and_score(spark, data_dir).toPandas()
+    requests = TableFolder(spark, data_dir).read("scoring_rows").toPandas()
     assert sorted(scored.request_id) == sorted(requests.request_id)
     assert set(scored.model_version) == {1}
     assert (scored[PREDICTION] == (scored[PROBABILITY] >= 0.5)).all()
@@ -137,20 +146,21 @@ def test_a_new_model_goes_into_use(spark, sample_dir):
     assert pairwise_auc(graded.cgpa_this_semester < 6, graded[PROBABILITY]) >= 0.9
 
 
-def test_importances_cover_the_vocabulary(spark, tiny_dir):
-    vocabulary = sorted(row.feature for row in features.one_hot_vocabulary(spark, tiny_dir).collect())
-    importances = training.fitted_feature_importance(spark, tiny_dir, FEW_TREES).toPandas()
+def test_importances_cover_the_vocabulary(spark, made_up_dir):
+    vocabulary = sorted(row.feature for row in features.one_hot_vocabulary(spark, made_up_dir).collect())
+    importances = training.fitted_feature_importance(spark, made_up_dir, FEW_TREES).toPandas()
     for kind in MODEL_KINDS:
         ranked = importances[importances.model_name == kind].sort_values("importance_rank")
         assert sorted(ranked.feature) == vocabulary
         assert ranked.importance.is_monotonic_decreasing
+        assert "num__cgpa_this_semester" in list(ranked.feature[:3])
         assert ranked.importance.min() >= 0
         assert kind == LOGISTIC_REGRESSION or ranked.importance.sum() == pytest.approx(1)
 
 
-def test_the_forecast_holds_out_whole_students_and_keeps_up_with_the_cgpa(spark, sample_dir):
-    forecast = training.next_semester_risk_model(spark, sample_dir).toPandas()
-    semesters = dashboard.run_semester_view(spark, sample_dir).toPandas()
+def test_the_forecast_holds_out_whole_students_and_keeps_up_with_the_cgpa(spark, data_dir):
+    forecast = training.next_semester_risk_model(spark, data_dir).toPandas()
+    semesters = dashboard.run_semester_view(spark, data_dir).toPandas()
     key = ["run_id", "student_id", "semester"]
     followers = semesters.dropna(subset=LABEL).assign(semester=lambda rows: rows.semester - 1)
     expected = semesters.merge(followers[[*key, LABEL]], on=key, suffixes=("", "_next"))
@@ -164,8 +174,8 @@ def test_the_forecast_holds_out_whole_students_and_keeps_up_with_the_cgpa(spark,
     assert pairwise_auc(test.next_at_risk, test[PROBABILITY]) >= baseline - 0.05
 
 
-def test_the_backtest_scores_pending_runs_and_writes_their_quality(spark, sample_dir):
-    work = Workspace(spark, sample_dir)
+def test_the_backtest_scores_pending_runs_and_writes_their_quality(spark, data_dir):
+    work = Workspace(spark, data_dir)
     records, ledger = work.tables.read("academic_records"), work.tables.flagged_ledger()
     scores = studies.backtest_pending_runs(records, ledger, work.output).toPandas().sort_values("record_id")
     pending = records.join(ledger.where("is_pending"), "run_id").toPandas().sort_values("record_id")
