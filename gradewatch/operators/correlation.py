@@ -7,15 +7,17 @@ which both of its columns are present.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewatch.functions.scalars import clip, or_zero, present
-from gradewatch.schema import LABEL, NUMERIC_FEATURES, require_columns
+from gradewatch.schema import LABEL, NUMERIC_FEATURES
 
 # Year and hostel residence describe who a student is rather than how they are doing.
 RISK_SIGNALS = (*(name for name in NUMERIC_FEATURES if name not in ("year", "hostel_resident")), LABEL)
 
+# A pattern of gaps is kept as the bits of a bigint.
+_MAX_COLUMNS = 63
 _ORIGIN_PROBE_ROWS = 100
 
 
@@ -25,53 +27,63 @@ def correlation_matrix(records: DataFrame, columns: Sequence[str] = RISK_SIGNALS
     ``correlation`` is null where either column is constant among the pair's ``n_pairs`` rows.
     """
     names = [name for name in columns if name in records.columns]
-    if not names:
-        require_columns(records, tuple(columns))
-    cells = (
-        _sums_per_gap_pattern(records, names)
-        .select("*", F.posexplode("columns").alias("a", "x"))
-        .select("*", F.posexplode("columns").alias("b", "y"))
-        .withColumn("product", F.col("products")[F.greatest("a", "b")][F.least("a", "b")])
-    )
+    if not 0 < len(names) <= _MAX_COLUMNS:
+        raise ValueError(f"can correlate 1 to {_MAX_COLUMNS} columns, but the table has {len(names)} of those named")
 
-    def shared(value: str) -> Column:
-        return F.when(F.isnotnull("product"), F.col(value))
+    pair = Window.partitionBy(F.least("a", "b"), F.greatest("a", "b"))
 
-    n_pairs = or_zero(F.sum(shared("n")))
+    def times_mirror(value: str) -> Column:
+        return F.first(value).over(pair) * F.last(value).over(pair)
 
-    def comoment(product: str, first: str, second: str) -> Column:
-        return F.sum(shared(product)) - F.try_divide(F.sum(shared(first)) * F.sum(shared(second)), n_pairs)
+    comoment = F.max("products").over(pair) - F.try_divide(times_mirror("total"), "n_pairs")
+    name_list = F.lit(names)
+    return _sums_per_ordered_pair(_centred(records, names)).select(
+        name_list[F.col("a")].alias("feature_a"),
+        name_list[F.col("b")].alias("feature_b"),
+        "n_pairs",
+        clip(F.try_divide(comoment, times_mirror("spread")), -1, 1).alias("correlation"),
+    )
 
-    def spread(side: str) -> Column:
-        # The computed variance of a constant column can miss zero by a rounding error; its extremes cannot.
-        varies = F.min(shared(f"{side}.lowest")) < F.max(shared(f"{side}.highest"))
-        return F.when(varies, F.sqrt(F.abs(comoment(f"{side}.squares", f"{side}.total", f"{side}.total"))))
 
-    coefficient = F.try_divide(comoment("product", "x.total", "y.total"), spread("x") * spread("y"))
-    return (
-        cells.groupBy(F.col("x.name").alias("feature_a"), F.col("y.name").alias("feature_b"))
-        .agg(n_pairs.alias("n_pairs"), coefficient.alias("correlation"))
-        .withColumn("correlation", clip(F.col("correlation"), -1, 1))
+def _centred(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Measuring from a typical value keeps the sums precise. Which one it is does not change a correlation."""
+    signals = records.select(*(present(name).alias(f"signal_{index}") for index, name in enumerate(names)))
+    origins = signals.limit(_ORIGIN_PROBE_ROWS).toPandas().astype(float).median().fillna(0.0)
+    return signals.withColumns({signal: F.col(signal) - origin for signal, origin in origins.items()})
+
+
+def _sums_per_ordered_pair(signals: DataFrame) -> DataFrame:
+    """For columns number ``a`` and ``b``, over the rows that have both: their products, and a's total and spread."""
+    gap_pattern = sum(F.isnull(signal).cast("long") * (1 << bit) for bit, signal in enumerate(signals.columns))
+    x = F.col("x")
+    per_pattern = (
+        signals.withColumn("gap_pattern", gap_pattern)
+        .select("*", F.posexplode(F.array(*signals.columns)).alias("a", "x"))
+        .groupBy("gap_pattern", "a")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(x).alias("total"),
+            F.sum(x * x).alias("squares"),
+            F.min(x).alias("lowest"),
+            F.max(x).alias("highest"),
+            F.array(*(F.sum(x * F.col(signal)) for signal in signals.columns)).alias("by_partner"),
+        )
     )
 
+    def shared(value: str) -> Column:
+        return F.when(F.isnotnull("products"), F.col(value))
 
-def _sums_per_gap_pattern(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per pattern: its size ``n``, each of the ``columns``' sums, and the lower triangle of ``products``."""
-    signals = records.select(*(present(name).alias(f"x{index}") for index, name in enumerate(names)))
-    # Measuring from a typical value keeps the sums precise. Which one it is does not change a correlation.
-    origins = signals.limit(_ORIGIN_PROBE_ROWS).toPandas().median().fillna(0.0)
-    centred = signals.select(*((F.col(x) - float(origins[x])).alias(x) for x in signals.columns))
-
-    columns = (
-        F.expr(
-            f"struct(sum({x}) AS total, sum({x} * {x}) AS squares, min({x}) AS lowest, max({x}) AS highest)"
-        ).withField("name", F.lit(name))
-        for x, name in zip(centred.columns, names, strict=True)
-    )
-    products = (
-        F.array(*(F.expr(f"sum({x} * {y})") for y in centred.columns[: index + 1]))
-        for index, x in enumerate(centred.columns)
-    )
-    return centred.groupBy(*map(F.isnull, centred.columns)).agg(
-        F.count("*").alias("n"), F.array(*columns).alias("columns"), F.array(*products).alias("products")
+    n_pairs, total = or_zero(F.sum(shared("n"))), F.sum(shared("total"))
+    spread = F.sqrt(F.abs(F.sum(shared("squares")) - F.try_divide(total * total, n_pairs)))
+    # The computed spread of a constant column can miss zero by a rounding error; its extremes cannot differ.
+    varies = F.min(shared("lowest")) < F.max(shared("highest"))
+    return (
+        per_pattern.select("*", F.posexplode("by_partner").alias("b", "products"))
+        .groupBy("a", "b")
+        .agg(
+            n_pairs.alias("n_pairs"),
+            total.alias("total"),
+            F.sum("products").alias("products"),
+            F.when(varies, spread).alias("spread"),
+        )
     )

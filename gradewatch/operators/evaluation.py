@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewatch.functions.scalars import or_zero, ratio_or_zero
-from gradewatch.operators.ordering import SLICE, sum_before, with_running_totals, with_slices
+from gradewatch.operators.ordering import SLICE, one_slice_per_task, sum_before, with_running_totals, with_slices
 from gradewatch.operators.sketches import evenly_spaced_quantiles, quantile_sketches
 from gradewatch.schema import LABEL, MODEL_KINDS
+from gradewatch.session import shuffle_partitions
 
 EVEN_ODDS = 0.5
 SWEEP_PERCENTAGES = tuple(range(5, 100, 5))
@@ -81,7 +82,8 @@ def evaluate(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     stretches = _tied_stretches(scores, group).withColumns(
         {"tp": predicted * F.col("n_positive"), "fp": predicted * F.col("n_negative")}
     )
-    per_slice = _merge_stretches(with_slices(stretches, [*group, "score"]), [*group, SLICE], "score", "tp", "fp")
+    sliced = one_slice_per_task(with_slices(stretches, [*group, "score"]), shuffle_partitions(scores.sparkSession))
+    per_slice = _merge_stretches(sliced, [*group, SLICE], "score", "tp", "fp")
     cells = _merge_stretches(per_slice, group, SLICE, "tp", "fp").select(
         *group,
         (F.col("n_positive") + F.col("n_negative")).alias("n_rows"),

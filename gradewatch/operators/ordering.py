@@ -25,6 +25,11 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_slice_per_task(sliced: DataFrame, n_slices: int) -> DataFrame:
+    """Lay rows out for a window or join by ``SLICE``. Spark's hash would pile several slices on some tasks."""
+    return sliced.repartitionById(n_slices, SLICE)
+
+
 def sum_before(amount: Column | str, window: WindowSpec) -> Column:
     """The sum of ``amount`` over the earlier rows of an ordered window; 0 on its first row."""
     return or_zero(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)))
@@ -42,8 +47,11 @@ def with_running_totals(
 
     in_slice = Window.partitionBy(SLICE, _GROUP)
     so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_slice = sliced.withColumns({name: F.sum(each).over(so_far) for name, each in amounts.items()})
-    if sliced.rdd.getNumPartitions() <= 1:
+    n_slices = max(sliced.rdd.getNumPartitions(), 1)
+    within_slice = one_slice_per_task(sliced, n_slices).withColumns(
+        {name: F.sum(each).over(so_far) for name, each in amounts.items()}
+    )
+    if n_slices == 1:
         # Adaptive execution measured the rows and found that they fit one task, so there are no offsets.
         totals = (F.sum(each).over(in_slice).alias(f"{name}_total") for name, each in amounts.items())
         return within_slice.select(*rows.columns, *amounts, *totals)
@@ -56,7 +64,7 @@ def with_running_totals(
         *(sum_before(name, whole_group.orderBy(SLICE)).alias(f"{name}_offset") for name in amounts),
         *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
     )
-    return within_slice.join(offsets.hint("merge"), [SLICE, _GROUP]).select(
+    return within_slice.join(one_slice_per_task(offsets, n_slices).hint("merge"), [SLICE, _GROUP]).select(
         *rows.columns,
         *((F.col(name) + F.col(f"{name}_offset")).alias(name) for name in amounts),
         *(f"{name}_total" for name in amounts),

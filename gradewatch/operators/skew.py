@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradewatch.session import shuffle_partitions
+
 # A key with fewer rows is no burden to one task.
 HOT_KEY_ROWS = 50_000
 # A key that is not among this many largest holds under a thousandth of the rows and joins unsalted.
 MAX_HOT_KEYS = 1_000
 # How many rows of a barely hot key the probe expects to see.
 _PROBE_ROWS = 50
+# Salts reach tasks by hash, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 4
 _SALT = "_salt"
 
 
@@ -34,8 +38,8 @@ def lookup_join(
     if not hot_hashes:
         return rows.join(lookup, list(keys), how)
 
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.xxhash64(*keys).isin(hot_hashes), n_tasks).otherwise(1)
+    n_salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ways = F.when(F.xxhash64(*keys).isin(hot_hashes), n_salts).otherwise(1)
     # The input partition parts even identical rows and, unlike a random salt, survives a task retry.
     salted_rows = rows.withColumn(_SALT, F.spark_partition_id() % ways)
     salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))

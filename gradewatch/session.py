@@ -55,6 +55,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/gradewatch-{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds, before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that they outlive any executor unchanged."""
     shared_folder(rows.sparkSession)

@@ -79,7 +79,6 @@ def test_a_bounded_collect_fails_rather_than_cuts(spark):
         (marks.marks_validation_report, 1),
         (marks.labelled_course_rows, 2),
         (dashboard.student_semester_view, 1),
-        (dashboard.correlation_matrix, 2),
         (features.stratified_split, 0),
         (features.imputed_records, 0),
         (features.balanced_class_weights, 0),
@@ -96,6 +95,15 @@ def test_plans_shuffle_no_more_than_they_must(spark, tiny_dir, capsys, query, n_
     assert not re.search("Broadcast|Cartesian|EvalPython|Window", plan)
 
 
+@pytest.mark.parametrize("query", [dashboard.correlation_matrix, dashboard.run_summaries, evaluation.roc_auc])
+def test_reports_scan_once_and_aggregate_before_they_shuffle(spark, tiny_dir, capsys, query):
+    plan = plan_of(query(spark, tiny_dir), capsys)
+    first_stage = plan.rpartition("Exchange ")[2]
+    assert plan.count("FileScan") == 1
+    assert "partial_count" in first_stage
+    assert "Join" not in plan
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir, capsys):
     plan = plan_of(dashboard.risk_by_department(spark, tiny_dir), capsys)
     scanned = re.findall(r"(\w+)#\d+", re.search(r"FileScan parquet \[(.*?)\]", plan)[1])
