@@ -38,9 +38,7 @@ def announce_new_runs(
             unannounced = commit.upsert(NEW_RUNS, untrained).join(output.read(ANNOUNCEMENTS), "run_id", "left_anti")
             commit.append(ANNOUNCEMENTS, unannounced.withColumn("announced_at", F.current_timestamp()))
 
-    runs = records.groupBy("run_id").agg(
-        F.count("*").alias("n_records"), F.min("record_id").alias("first_record_id")
-    )
+    runs = records.groupBy("run_id").agg(F.count("*").alias("n_records"), F.min("record_id").alias("first_record_id"))
     return runner.start(runs, "new-runs", output, apply, interval)
 
 

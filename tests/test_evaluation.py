@@ -48,6 +48,12 @@ def test_estimated_roc_auc_is_close_whatever_the_scores_look_like(spark, hard_sc
     assert dict(result) == pytest.approx(by_definition(hard_scores), abs=0.002)
 
 
+def test_estimated_roc_auc_is_close_for_a_million_distinct_scores(spark):
+    scores = spark.range(1_000_000).selectExpr(f"int(id % 9 = 0) AS {LABEL}", "int(id % 9 = 0) + randn(1) AS score")
+    exact = evaluate(scores, []).first().roc_auc
+    assert estimate_roc_auc(scores, []).first().approx_auc == pytest.approx(exact, abs=0.002)
+
+
 def test_estimated_roc_auc_has_exact_counts_and_is_zero_for_one_class(spark, awkward_dir):
     exact = tuples(evaluation.roc_auc(spark, awkward_dir))
     estimated = tuples(evaluation.approx_roc_auc(spark, awkward_dir))

@@ -72,6 +72,14 @@ def test_estimated_medians_lie_near_the_middle(spark, request, tables):
         assert max((values < estimate).sum(), (values > estimate).sum()) <= math.ceil(0.501 * len(values))
 
 
+def test_a_median_estimated_from_millions_of_distinct_values_is_close_in_rank(spark):
+    n_rows = 3_000_000
+    rows = spark.range(n_rows, numPartitions=12).selectExpr("pow(id, 3) AS size")
+    ((_, n_present, estimate),) = preparation.estimate_medians(rows, ["size"]).collect()
+    assert n_present == n_rows
+    assert math.cbrt(estimate) / n_rows == pytest.approx(0.5, abs=0.001)
+
+
 @pytest.mark.parametrize("sizes", [(0, 0), (1, 0), (1, 1), (4, 4), (12, 3), (300_001, 70_003)])
 def test_a_stratified_split_has_exact_sizes(spark, sizes):
     held_out = splits.label_counts(splits.stratified_split(labelled(spark, *sizes)).where("is_test"))

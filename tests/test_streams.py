@@ -103,18 +103,32 @@ def test_each_request_is_answered_once(work, replay):
     assert_matches_sql(work.output.read(scoring.PREDICTIONS), streams_sql.PREDICTIONS, work.tables.path)
 
 
-def test_only_deliveries_with_a_new_run_trigger_training(spark, tiny_dir, tmp_path):
+def test_each_delivery_with_a_new_run_triggers_one_training(spark, tiny_dir, tmp_path, monkeypatch):
     work = Workspace(spark, tiny_dir)
     table = pq.read_table(f"{tiny_dir}/academic_records.parquet")
     is_early = pc.field("run_id") < "run_2025"
     early, late = table.filter(is_early), table.filter(~is_early)
+    register = work.models.register
 
-    for number, delivery in enumerate([early.slice(1), early.slice(0, 1), late, None]):
-        if delivery:
-            pq.write_table(delivery, tmp_path / f"{number}.parquet")
+    def register_then_stop(*arguments):
+        register(*arguments)
+        stop()
+
+    def catch_up():
         arriving = read_stream(spark, str(tmp_path), ACADEMIC_RECORDS, whole_runs=True)
         retraining.retrain_on_new_runs(arriving, work.output, work.models, FEW_TREES).awaitTermination()
 
+    pq.write_table(early.slice(1), tmp_path / "first.parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+        patch.setattr(work.models, "register", register_then_stop)
+        catch_up()
+    assert work.output.last_commit() == 0
+    catch_up()
+    for name, delivery in {"known_run": early.slice(0, 1), "new_runs": late}.items():
+        pq.write_table(delivery, tmp_path / f"{name}.parquet")
+        catch_up()
+    catch_up()
+
     catalog = work.models.catalog()
     assert tuples(catalog.registry, "version", "n_training_records") == [(1, len(early) - 1), (2, len(table))]
     assert (catalog.before(2).version, catalog.latest().version) == (1, 2)

@@ -99,16 +99,17 @@ def test_retraining_needs_a_store_and_writes_nothing_without_runs(work):
     assert work.models.journal.last_commit() == 0
 
 
-def test_a_stop_before_the_marker_moved_trains_on_the_same_runs_again(work, monkeypatch):
+@pytest.mark.parametrize(("step", "versions"), [("register", [(2,)]), ("move_marker", [(1,), (2,)])])
+def test_a_stop_before_the_marker_moved_trains_on_the_same_runs_again(work, monkeypatch, step, versions):
     work.copy_store()
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(work.models, "register", stop)
+        patch.setattr(work.models, step, stop)
         retrain_if_due(work.store, work.models, FEW_TREES)
     assert work.models.marker() is None
 
     again = retrain_if_due(work.store, work.models, FEW_TREES)
     assert (again.status, again.n_pending_runs) == ("retrained", work.store.ledger().count())
-    assert tuples(work.models.catalog().registry, "version") == [(2,)]
+    assert tuples(work.models.catalog().registry, "version") == versions
 
 
 def test_the_life_cycle_settles_after_each_training(spark, tiny_dir):
