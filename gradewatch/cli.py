@@ -28,7 +28,7 @@ from gradewatch.schema import (
     require_columns,
 )
 from gradewatch.session import build_session
-from gradewatch.sources.csv_files import read_csv_by_header, read_lines
+from gradewatch.sources.csv_files import read_csv_by_header, read_lines, read_multi_line_records
 from gradewatch.sources.journal import Journal
 from gradewatch.sources.models_folder import ModelsFolder
 from gradewatch.sources.record_store import RecordStore
@@ -105,7 +105,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score CSV files with the latest model."""
     latest = ModelsFolder(spark, options.models).latest()
     output = _optional_journal(spark, options.output)
-    score_uploads(read_lines(spark, options.input), latest, output)
+    read = read_multi_line_records if options.multi_line else read_lines
+    score_uploads(read(spark, options.input), latest, output)
     if output:
         log.info("Wrote %s", *output.parts(SCORED_FILES))
 
@@ -179,7 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     add("import", _import, "tables", "store", optional="models")
     training = add("train", _train, "store", "models")
     retraining = add("retrain", _retrain, "store", "models")
-    add("score", _score, "input", "models", optional="output")
+    scoring = add("score", _score, "input", "models", optional="output")
+    scoring.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
     what_if = add("what-if", _what_if, "input", "models", "output")
     add("dashboard", _dashboard, "store", "models", "output")
     live = add("live", _live, "marks", "requests", "store", "models", "output")

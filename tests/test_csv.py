@@ -7,12 +7,13 @@ from datetime import UTC, datetime
 import pytest
 
 from gradewatch.jobs.uploads import QUARANTINE, REJECTED_FILES, SCORED_FILES, load_uploads, score_uploads
+from gradewatch.operators.scoring import score
 from gradewatch.operators.uploads import file_headers, read_records
 from gradewatch.schema import DOUBLE, PREDICTION, PROBABILITY, TEXT, TIMESTAMP, UPLOAD_LINES, struct_of
-from gradewatch.sources.csv_files import read_csv, read_lines, write_csv, write_lines
+from gradewatch.sources.csv_files import read_csv, read_lines, read_multi_line_records, write_csv, write_lines
 from gradewatch.sources.journal import Journal
 from tests.awkward_tables import GOOD_LINE, HEADER
-from tests.helpers import configured, frame, local_path, tuples
+from tests.helpers import assert_same_rows, configured, frame, local_path, tuples
 
 
 def upload(spark, **files):
@@ -84,6 +85,17 @@ def test_scored_files_come_back_with_all_their_columns(spark, tiny, tmp_path, ca
     assert "lack of the column year" in caplog.text
 
 
+def test_exported_requests_with_line_breaks_can_be_scored(spark, awkward, tmp_path):
+    requests = awkward.read("scoring_rows").replace("", None)
+    output, latest = Journal(spark, f"{tmp_path}/output"), awkward.catalog().latest()
+    write_csv(requests.repartition(2), f"{tmp_path}/sent")
+    score_uploads(read_multi_line_records(spark, f"{tmp_path}/sent"), latest, output)
+
+    expected = score(requests, latest).drop("model_version").replace(float("nan"), None)
+    (folder,) = output.parts(SCORED_FILES)
+    assert_same_rows(read_csv(spark, f"{folder}/*/part-*", expected.schema), expected)
+
+
 def test_a_long_file_is_written_in_parts_that_each_start_with_the_header(spark, tmp_path):
     lines = upload(spark, **{"../été/" + "x" * 300: ["number", *map(str, range(1_000))]})
     write_lines(lines.where("line_no > 1").repartition(5), file_headers(lines), f"{tmp_path}/out", max_file_rows=300)
