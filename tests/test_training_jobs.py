@@ -175,6 +175,10 @@ def test_the_forecast_holds_out_whole_students_and_keeps_up_with_the_cgpa(spark,
     assert pairwise_auc(test.next_at_risk, test[PROBABILITY]) >= baseline - 0.05
 
 
+def test_first_semesters_alone_give_no_forecast(tiny):
+    assert studies.forecast_next_semester(tiny.read("academic_records").where("semester = 1")).isEmpty()
+
+
 def test_the_backtest_scores_pending_runs_and_writes_their_quality(spark, data_dir):
     work = Workspace(spark, data_dir)
     records, ledger = work.tables.read("academic_records"), work.tables.flagged_ledger()
