@@ -1,6 +1,6 @@
 """Which words carry which tag of the abuse grammar, and finding the clauses that the grammar has to read.
 
-An abusive *term* is a whole word in lower case, or a stem: the first ``STEM_LETTERS`` letters of a word and ``*``.
+An abusive *term* is a whole word in lower case, or a stem: the first four or six letters of a word and ``*``.
 """
 
 import re
@@ -25,7 +25,7 @@ from gradewatch.llm.abuse_grammar import (
 from gradewatch.llm.arrays import run_of
 from gradewatch.llm.words import Words, byte_class, split_words
 
-STEM_LETTERS = 4
+STEM_LENGTHS = (4, 6)
 
 # Common English insults, to start from. Labelled documents add to them and can strike them out.
 SEED_ABUSE = frozenset(
@@ -62,18 +62,18 @@ def plain_words(texts: pa.Array) -> Words:
     return split_words(texts, _LETTERS)
 
 
-def terms_of(distinct_words: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The two terms that each word matches: itself and its stem."""
+def terms_of(distinct_words: pa.Array) -> list[pa.Array]:
+    """The terms that each word matches: itself, then its stem of each length."""
     whole = distinct_words.cast(pa.string())
-    return whole, pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, STEM_LETTERS), "*", "")
+    beginnings = (pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS)
+    return [whole, *(pc.binary_join_element_wise(each, "*", "") for each in beginnings)]
 
 
-def tagged_clauses(texts: pa.Array, abuse: frozenset[str]) -> Iterator[tuple[int, str, list[int]]]:
+def tagged_clauses(words: Words, abuse: frozenset[str]) -> Iterator[tuple[int, str, list[int]]]:
     """The text number, wording and tags of each clause with an abusive or violent word. No other clause can match."""
-    words = plain_words(texts)
     numbers, distinct = words.numbered()
     triggers = pa.array([*abuse, *_CLOSED_CLASSES[VIOLENCE].split()])
-    is_trigger = pc.or_(*(pc.is_in(terms, triggers) for terms in terms_of(distinct))).to_numpy(zero_copy_only=False)
+    is_trigger = np.any([np.asarray(pc.is_in(terms, triggers)) for terms in terms_of(distinct)], axis=0)
 
     borders = np.append(0, np.flatnonzero(np.frombuffer(words.data.translate(_CLAUSE_ENDS), bool)) + 1)
     clauses = np.unique(run_of(words.starts[is_trigger[numbers]], borders))
@@ -86,4 +86,4 @@ def tagged_clauses(texts: pa.Array, abuse: frozenset[str]) -> Iterator[tuple[int
 def _tag(token: re.Match, abuse: frozenset[str]) -> int:
     if token[0] in CLOSED_CLASS_TAGS:
         return CLOSED_CLASS_TAGS[token[0]]
-    return ABUSE if token[1] in abuse or f"{token[1][:STEM_LETTERS]}*" in abuse else WORD
+    return WORD if abuse.isdisjoint([token[1], *(f"{token[1][:length]}*" for length in STEM_LENGTHS)]) else ABUSE

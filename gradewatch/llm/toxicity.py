@@ -2,15 +2,16 @@
 
 The grammar (``abuse_grammar``) knows insults, threats, targets, negation and reported speech. Labelled documents
 supply the two things that differ between corpora: which words are abusive, in whatever language, and how much
-*evidence*, the summed weight of a document's clauses, makes a document toxic.
+*evidence*, the summed weight of a document's clauses, makes a document of a given length toxic.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.llm.abuse_grammar import TRANSDUCERS, clause_weight, compose
@@ -18,9 +19,14 @@ from gradewatch.llm.abuse_lexicon import CLOSED_CLASS_TAGS, SEED_ABUSE, plain_wo
 from gradewatch.llm.arrays import run_numbers, to_lists
 from gradewatch.llm.columns import text_chunks, text_function, with_fields
 from gradewatch.llm.examples import labelled_examples
+from gradewatch.llm.minmax_hashing import Similarity, shingle_sets, signatures
 from gradewatch.llm.staging import Stage, staging
 
 THRESHOLD = 0.5
+# The share of a toxic label that one more unit of evidence leaves unexplained.
+_DOUBT_LEFT = 0.25
+_PRIOR_VARIANCE = 4.0
+_CALIBRATION_STEPS = 900
 
 
 @dataclass(frozen=True)
@@ -29,8 +35,8 @@ class ToxicitySettings:
 
     max_training_rows: int = 20_000
     """The bound on the labelled documents used for fitting; of more, a seeded sample is taken."""
-    min_precision: float = 0.9
-    """The least share of toxic documents among those that have a term."""
+    min_lift: float = 25.0
+    """How many times commoner a term must be in toxic documents than in clean ones."""
     min_support: int = 3
     """The least number of toxic documents that have it."""
     max_candidates: int = 5_000
@@ -40,132 +46,170 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of toxicity are ``intercept + slope * log(1 + evidence)``. The defaults need no training."""
+    """A lexicon, and the log-odds of toxicity as a sum of three terms. The defaults need no training."""
 
     abuse: frozenset[str] = SEED_ABUSE
     intercept: float = -3.0
-    slope: float = 6.0
+    evidence_slope: float = 6.0
+    """Multiplies log(1 + evidence)."""
+    density_slope: float = 0.0
+    """Multiplies log(1 + evidence per hundred words), which tells abuse from the odd ambiguous word of a long text."""
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from the texts of labelled documents; ``labels`` has ``doc_id`` and ``label``, 1 for a toxic document.
 
-    Null labels are ignored, and repeated ids and equal texts count once. Without labels the default model results.
+    Null labels are ignored. Repeated ids, equal texts and most near copies count once. Without labels the default
+    model results.
     """
     with staging(docs.sparkSession, "toxicity") as stage:
         sample = labelled_examples(docs, labels, settings.max_training_rows, settings.seed)
-        examples = stage(sample.select("text", "label").distinct())
+        examples = stage(_without_most_copies(sample))
         abuse = _learn_abuse(examples, settings, stage)
-        level = F.round(F.log1p("evidence"), 2).alias("level")
-        tallies = _with_evidence(examples, abuse).groupBy(level, "label").count().orderBy("level", "label").collect()
-    return ToxicityModel(abuse, *_calibrate(np.array(tallies, float).reshape(-1, 3)))
+        cells = (F.round(measure, 1) for measure in _measures())
+        tallies = sorted(_with_evidence(examples, abuse).groupBy(*cells, "label").count().collect())
+    return ToxicityModel(abuse, *_calibrate(np.array(tallies, float).reshape(-1, 4)))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Add the ``evidence`` of the whole text, ``n_clauses`` that match, the ``worst_clause`` (the first, of equals),
-    the probability ``score`` that the document is toxic, and ``predicted``, 1 from 0.5 upwards.
+    """Add the whole text's ``n_words`` and ``evidence``, ``n_clauses`` that match, the ``worst_clause`` (the first,
+    of equals), the probability ``score`` that the document is toxic, and ``predicted``, 1 from 0.5 upwards.
 
     A clause ends at a full stop, question or exclamation mark, semicolon or line break. Each row is scored on its
     own, without a shuffle. A null or empty text has no evidence, a null clause and the lowest score.
     """
-    score = 1 / (1 + F.exp(-(model.intercept + model.slope * F.log1p("evidence"))))
+    amount, density = _measures()
+    score = 1 / (1 + F.exp(-(model.intercept + model.evidence_slope * amount + model.density_slope * density)))
     scored = _with_evidence(docs, model.abuse).withColumn("score", score)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def _measures() -> tuple[Column, Column]:
+    return F.log1p("evidence"), F.log1p(100 * F.col("evidence") / F.greatest("n_words", F.lit(1)))
+
+
 def _with_evidence(docs: DataFrame, abuse: frozenset[str]) -> DataFrame:
     grammar = compose(TRANSDUCERS)
 
     def weigh(texts: pa.Array) -> list:
-        evidence, heaviest = np.zeros((2, len(texts)))
+        words, (evidence, heaviest) = plain_words(texts), np.zeros((2, len(texts)))
         n_clauses, worst = np.zeros(len(texts), np.int64), [None] * len(texts)
-        for row, clause, tags in tagged_clauses(texts, abuse):
+        for row, clause, tags in tagged_clauses(words, abuse):
             weight = clause_weight(grammar, tags)
             evidence[row] += weight
             n_clauses[row] += weight > 0
             if weight > heaviest[row]:
                 heaviest[row], worst[row] = weight, clause
-        return [evidence, n_clauses, worst]
+        return [words.counts, evidence, n_clauses, worst]
+
+    fields = "n_words long, evidence double, n_clauses long, worst_clause string"
+    return with_fields(docs, text_function(weigh, fields)("text"))
+
 
-    return with_fields(docs, text_function(weigh, "evidence double, n_clauses long, worst_clause string")("text"))
+def _without_most_copies(examples: DataFrame) -> DataFrame:
+    """Copies of a toxic text would make its rare words look abusive. They mostly share their extreme shingles."""
+
+    def extremes(texts: pa.Array) -> list[np.ndarray]:
+        sets, keys = shingle_sets(texts, Similarity.shingle_words), np.zeros(len(texts), np.int64)
+        lowest, highest = signatures(sets, n_permutations=1, seed=0).astype(np.int64)
+        keys[sets.sizes > 0] = lowest << 32 | highest
+        return [keys]
+
+    keyed = with_fields(examples, text_function(extremes, "extremes long")("text"))
+    return keyed.groupBy("extremes", "label").agg(F.min_by("text", "doc_id").alias("text")).drop("extremes")
 
 
 def _learn_abuse(examples: DataFrame, settings: ToxicitySettings, stage: Stage) -> frozenset[str]:
-    """The seed terms that the labels do not contradict, and the terms needed to explain the other toxic documents."""
-    counts = stage(_term_counts(examples).where(F.col("n_toxic") + F.col("n_clean") >= settings.min_support))
+    """The seed terms that the labels do not contradict, and the terms that best explain the toxic documents."""
     term, n_toxic, n_clean = F.col("term"), F.col("n_toxic"), F.col("n_clean")
+    counts = stage(_term_counts(examples).where(n_toxic + n_clean >= settings.min_support))
     seeds = SEED_ABUSE - {row.term for row in counts.where(term.isin(*SEED_ABUSE) & (n_clean > n_toxic)).collect()}
 
-    is_precise = (n_toxic >= settings.min_support) & (n_toxic >= settings.min_precision * (n_toxic + n_clean))
-    unknown = counts.where(is_precise & ~term.isin(*CLOSED_CLASS_TAGS, *SEED_ABUSE))
-    best = unknown.orderBy((n_toxic - n_clean).desc(), term).limit(settings.max_candidates).toArrow()
+    sizes = dict(examples.groupBy("label").count().collect())
+    is_telling = n_toxic * sizes.get(0, 0) > settings.min_lift * n_clean * sizes.get(1, 0)
+    is_unknown = ~term.isin(*CLOSED_CLASS_TAGS, *SEED_ABUSE)
+    eligible = counts.where(is_telling & is_unknown & (F.col("support") >= settings.min_support))
+    best = eligible.orderBy(F.desc("support"), n_clean, term).limit(settings.max_candidates).toArrow()
     candidates = best["term"].combine_chunks()
 
     def find_candidates(texts: pa.Array) -> list[pa.Array]:
-        rows, terms, distinct = _terms_by_text(texts)
+        rows, terms, _, distinct = _terms_by_text(texts)
         found = pc.index_in(distinct, candidates).fill_null(-1).to_numpy()[terms]
         return [to_lists(found[found >= 0], np.searchsorted(rows[found >= 0], np.arange(len(texts) + 1)))]
 
-    unexplained = _with_evidence(examples.where(F.col("label") == 1), seeds).where(F.col("evidence") == 0)
-    held = unexplained.select(text_function(find_candidates, "terms array<int>")("text")["terms"]).toArrow()
-    chosen = _cover(held.column(0).combine_chunks(), best["n_toxic"].to_numpy(), settings.min_support)
-    return seeds | {candidates[number].as_py() for number in chosen}
+    toxic = _with_evidence(examples.where(F.col("label") == 1), seeds)
+    held = with_fields(toxic, text_function(find_candidates, "terms array<int>")("text")).select("terms", "evidence")
+    return seeds.union(_cover(held.toArrow(), best, settings.min_support))
 
 
-def _terms_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of text number and term number, by text, and the terms."""
+def _terms_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The distinct pairs of text number and term number, how many distinct words make each pair, and the terms."""
     words = plain_words(texts)
     numbers, distinct_words = words.numbered()
-    terms = pa.concat_arrays(terms_of(distinct_words)).dictionary_encode()
-    keys = np.sort(run_numbers(words.counts) << 32 | terms.indices.to_numpy().reshape(2, -1)[:, numbers], axis=None)
-    pairs = keys[np.diff(keys, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF, terms.dictionary
+    # The stems of a seed word are not its to vouch for.
+    is_seed = pc.is_in(distinct_words.cast(pa.string()), pa.array(SEED_ABUSE))
+    whole, *stems = terms_of(distinct_words)
+    terms = pa.concat_arrays([whole, *(pc.if_else(is_seed, "", each) for each in stems)]).dictionary_encode()
+    uses = np.unique_counts(run_numbers(words.counts) << 32 | numbers).values
+    terms_used = terms.indices.to_numpy().reshape(1 + len(stems), -1)[:, uses & 0xFFFFFFFF]
+    pairs, n_words = np.unique_counts(uses >> 32 << 32 | terms_used)
+    return pairs >> 32, pairs & 0xFFFFFFFF, n_words, terms.dictionary
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """In how many toxic and clean examples each ``term`` occurs."""
+    """Each ``term``'s uses in toxic and in clean examples, a word counting once in each, and its ``support``."""
+    names = ("n_toxic", "n_clean", "support")
 
     def count(batches):
         for batch in batches:
             for chunk in text_chunks(batch["text"]):
-                rows, terms, distinct = _terms_by_text(batch["text"][chunk])
+                rows, terms, n_words, distinct = _terms_by_text(batch["text"][chunk])
                 is_toxic = batch["label"][chunk].to_numpy()[rows] == 1
-                n_toxic, n_clean = (np.bincount(terms[kind], minlength=len(distinct)) for kind in (is_toxic, ~is_toxic))
-                yield pa.record_batch({"term": distinct, "n_toxic": n_toxic, "n_clean": n_clean})
+                amounts = (n_words * is_toxic, n_words * ~is_toxic, is_toxic)
+                sums = (np.bincount(terms, each, len(distinct)).astype(np.int64) for each in amounts)
+                yield pa.record_batch([distinct, *sums], ["term", *names])
 
-    partial = examples.mapInArrow(count, "term string, n_toxic long, n_clean long")
-    return partial.groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+    partial = examples.mapInArrow(count, "term string, n_toxic long, n_clean long, support long")
+    return partial.where(F.col("term") != "").groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
 
 
-def _cover(terms_by_document: pa.Array, support: np.ndarray, min_support: int) -> list[int]:
-    """Choose, again and again, the term that explains most of the toxic documents still unexplained.
+def _cover(documents: pa.Table, candidates: pa.Table, min_support: int) -> Iterator[str]:
+    """Choose, again and again, the term whose toxic documents are least explained by the evidence found so far.
 
     A harmless word that happens to occur only in toxic documents, as in near copies of one, is passed over, because
-    the truly abusive word beside it explains those documents and more. The less a term adds, the more support it needs.
+    the truly abusive words beside it explain those documents and more. The less a term adds, the more support it needs.
     """
-    documents, terms = run_numbers(terms_by_document.value_lengths().to_numpy()), terms_by_document.flatten().to_numpy()
-    chosen = []
+    lists, evidence = documents["terms"].combine_chunks(), documents["evidence"].to_numpy().copy()
+    rows, terms = run_numbers(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+    support, spellings = candidates["support"].to_numpy(), candidates["term"].to_pylist()
+    letters = [spelling.removesuffix("*") for spelling in spellings]
     while True:
-        gains = np.bincount(terms, minlength=len(support))
+        gains = np.bincount(terms, (_DOUBT_LEFT**evidence)[rows], len(support)).round(9)
         gains[gains * support < min_support**2] = 0
         if not gains.any():
-            return chosen
-        chosen.append(int(gains.argmax()))
-        is_open = ~np.isin(documents, documents[terms == chosen[-1]])
-        documents, terms = documents[is_open], terms[is_open]
-
-
-def _calibrate(tallies: np.ndarray) -> tuple[float, float]:
-    """Fit intercept and slope to rows of level, label and count, with a unit normal prior around the defaults."""
-    levels, labels, counts = tallies.T
-    inputs = np.array([np.ones_like(levels), levels])
-    prior = np.array([ToxicityModel.intercept, ToxicityModel.slope])
+            return
+        best = gains.argmax()
+        yield spellings[best]
+        explained = rows[terms == best]
+        evidence[explained] += 1
+        # In those documents, a longer or shorter form of the term would only count the same word again.
+        overlaps = np.array([each.startswith(letters[best]) or letters[best].startswith(each) for each in letters])
+        is_open = ~(overlaps[terms] & np.isin(rows, explained))
+        rows, terms = rows[is_open], terms[is_open]
+
+
+def _calibrate(tallies: np.ndarray) -> list[float]:
+    """Fit the log-odds to rows of two measures, label and count, with a normal prior around the default model."""
+    *measures, labels, counts = tallies.T
+    inputs = np.array([np.ones_like(labels), *measures])
+    prior = np.array([ToxicityModel.intercept, ToxicityModel.evidence_slope, ToxicityModel.density_slope])
     fitted = prior.copy()
-    for _ in range(100):
+    # Newton's method for one coefficient at a time, in short steps. More evidence must never lower a score.
+    for turn in range(_CALIBRATION_STEPS):
+        own = turn % len(fitted)
         probability = np.exp(-np.logaddexp(0, -fitted @ inputs))
-        gradient = inputs @ (counts * (probability - labels)) + fitted - prior
-        curvature = inputs * (counts * probability * (1 - probability)) @ inputs.T + np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
-        # Newton's method overshoots far from the optimum, so long steps are shortened.
-        fitted -= step / max(1.0, np.abs(step).max())
-    return float(fitted[0]), max(float(fitted[1]), 0.0)
+        gradient = inputs[own] @ (counts * (probability - labels)) + (fitted[own] - prior[own]) / _PRIOR_VARIANCE
+        curvature = inputs[own] ** 2 @ (counts * probability * (1 - probability)) + 1 / _PRIOR_VARIANCE
+        fitted[own] -= np.clip(gradient / curvature, -1, 1)
+        fitted[1:] = np.maximum(fitted[1:], 0)
+    return fitted.tolist()
