@@ -1,8 +1,9 @@
 """Pearson correlations between columns that have gaps.
 
 MLlib's correlation needs complete rows, while here each pair of columns uses all rows that have both
-values. Rows are summed per pattern of gaps, of which there are few; a pair then adds up the patterns in
-which both of its columns are present.
+values. Rows are summarised per pattern of gaps, of which there are few; a pair then pools the patterns in
+which both of its columns are present. All moments are taken about their own means, so columns far from zero
+lose no precision, in whatever order the rows come.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,6 @@ RISK_SIGNALS = (*(name for name in NUMERIC_FEATURES if name not in ("year", "hos
 
 # A pattern of gaps is kept as the bits of a bigint.
 _MAX_COLUMNS = 63
-_ORIGIN_PROBE_ROWS = 100
 
 
 def correlation_matrix(records: DataFrame, columns: Sequence[str] = RISK_SIGNALS) -> DataFrame:
@@ -30,60 +30,73 @@ def correlation_matrix(records: DataFrame, columns: Sequence[str] = RISK_SIGNALS
     if not 0 < len(names) <= _MAX_COLUMNS:
         raise ValueError(f"can correlate 1 to {_MAX_COLUMNS} columns, but the table has {len(names)} of those named")
 
-    pair = Window.partitionBy(F.least("a", "b"), F.greatest("a", "b"))
+    pair, n = Window.partitionBy("a", "b"), F.col("n")
 
-    def times_mirror(value: str) -> Column:
-        return F.first(value).over(pair) * F.last(value).over(pair)
+    def off_centre(side: str) -> Column:
+        mean = F.col(f"{side}.mean")
+        return mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
 
-    comoment = F.max("products").over(pair) - F.try_divide(times_mirror("total"), "n_pairs")
-    name_list = F.lit(names)
-    return _sums_per_ordered_pair(_centred(records, names)).select(
-        name_list[F.col("a")].alias("feature_a"),
-        name_list[F.col("b")].alias("feature_b"),
+    def spread(side: str) -> Column:
+        # The computed spread of a constant column can miss zero by a rounding error; its extremes cannot differ.
+        varies = F.min(f"{side}.lowest") < F.max(f"{side}.highest")
+        return F.when(varies, F.sqrt(F.sum(n * (F.col(f"{side}.variance") + F.col(f"{side}_shift") ** 2))))
+
+    moments = _moments_per_pattern_and_pair(records, names)
+    comoment = F.sum(n * (F.col("covariance") + F.col("x_shift") * F.col("y_shift")))
+    pooled = (
+        moments.withColumns({"x_shift": off_centre("x"), "y_shift": off_centre("y")})
+        .groupBy("a", "b")
+        .agg(or_zero(F.sum(n)).alias("n_pairs"), F.try_divide(comoment, spread("x") * spread("y")).alias("r"))
+    )
+    return pooled.select(
+        F.lit(names)[F.col("a")].alias("feature_a"),
+        F.lit(names)[F.col("b")].alias("feature_b"),
         "n_pairs",
-        clip(F.try_divide(comoment, times_mirror("spread")), -1, 1).alias("correlation"),
+        clip(F.col("r"), -1, 1).alias("correlation"),
     )
 
 
-def _centred(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Measuring from a typical value keeps the sums precise. Which one it is does not change a correlation."""
-    signals = records.select(*(present(name).alias(f"signal_{index}") for index, name in enumerate(names)))
-    origins = signals.limit(_ORIGIN_PROBE_ROWS).toPandas().astype(float).median().fillna(0.0)
-    return signals.withColumns({signal: F.col(signal) - origin for signal, origin in origins.items()})
+def _moments_per_pattern_and_pair(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For columns number ``a`` and ``b``: ``n``, ``covariance`` and their summaries ``x`` and ``y``, or all null.
 
-
-def _sums_per_ordered_pair(signals: DataFrame) -> DataFrame:
-    """For columns number ``a`` and ``b``, over the rows that have both: their products, and a's total and spread."""
-    gap_pattern = sum(F.isnull(signal).cast("long") * (1 << bit) for bit, signal in enumerate(signals.columns))
-    x = F.col("x")
+    Think of the columns as a ring. Each is paired with the half that follows it, which covers every pair.
+    """
+    cleaned = records.select(*(present(name).alias(f"signal_{index}") for index, name in enumerate(names)))
+    size, signals = len(names), list(map(F.col, cleaned.columns))
+    steps = range(1, size // 2 + 1)
+    gap_pattern = sum(F.isnull(signal).cast("long") * (1 << bit) for bit, signal in enumerate(signals))
+
+    def with_followers(a: int) -> Column:
+        followers = (signals[(a + step) % size].alias(f"after_{step}") for step in steps)
+        return F.struct(F.lit(a).alias("a"), signals[a].alias("x"), *followers)
+
+    summary = F.struct(
+        F.col("a"),
+        F.count("*").alias("n"),
+        F.avg("x").alias("mean"),
+        F.var_pop("x").alias("variance"),
+        F.min("x").alias("lowest"),
+        F.max("x").alias("highest"),
+        F.array(F.var_pop("x"), *(F.covar_pop("x", f"after_{step}") for step in steps)).alias("covariances"),
+    )
     per_pattern = (
-        signals.withColumn("gap_pattern", gap_pattern)
-        .select("*", F.posexplode(F.array(*signals.columns)).alias("a", "x"))
+        cleaned.withColumn("gap_pattern", gap_pattern)
+        .select("gap_pattern", F.inline(F.array(*map(with_followers, range(size)))))
         .groupBy("gap_pattern", "a")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(x).alias("total"),
-            F.sum(x * x).alias("squares"),
-            F.min(x).alias("lowest"),
-            F.max(x).alias("highest"),
-            F.array(*(F.sum(x * F.col(signal)) for signal in signals.columns)).alias("by_partner"),
-        )
+        .agg(summary.alias("summary"))
+        .groupBy("gap_pattern")
+        .agg(F.collect_list("summary").alias("summaries"))
     )
-
-    def shared(value: str) -> Column:
-        return F.when(F.isnotnull("products"), F.col(value))
-
-    n_pairs, total = or_zero(F.sum(shared("n"))), F.sum(shared("total"))
-    spread = F.sqrt(F.abs(F.sum(shared("squares")) - F.try_divide(total * total, n_pairs)))
-    # The computed spread of a constant column can miss zero by a rounding error; its extremes cannot differ.
-    varies = F.min(shared("lowest")) < F.max(shared("highest"))
+    step = F.pmod(F.col("y.a") - F.col("x.a"), F.lit(size))
+    covariance = F.coalesce(F.get("x.covariances", step), F.get("y.covariances", size - step))
+    shared = {"n": "x.n", "x": "x", "y": "y"}
     return (
-        per_pattern.select("*", F.posexplode("by_partner").alias("b", "products"))
-        .groupBy("a", "b")
-        .agg(
-            n_pairs.alias("n_pairs"),
-            total.alias("total"),
-            F.sum("products").alias("products"),
-            F.when(varies, spread).alias("spread"),
+        per_pattern.withColumn("x", F.explode("summaries"))
+        .withColumn("y", F.explode("summaries"))
+        .select(
+            F.col("x.a").alias("a"),
+            F.col("y.a").alias("b"),
+            covariance.alias("covariance"),
+            *(F.when(covariance.isNotNull(), F.col(value)).alias(name) for name, value in shared.items()),
         )
     )
