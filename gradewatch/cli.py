@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,22 @@ from pyspark.sql.types import StructType
 
 from gradewatch.jobs.dashboard import refresh_dashboard
 from gradewatch.jobs.ingestion import ingest
+from gradewatch.jobs.repair import repair
 from gradewatch.jobs.retraining import retrain_if_due
+from gradewatch.jobs.standings import publish_standings
+from gradewatch.jobs.targets import train_for_target
 from gradewatch.jobs.training import train_and_register
 from gradewatch.jobs.uploads import SCORED_FILES, score_uploads
 from gradewatch.models.catalog import NoModelError
 from gradewatch.models.training_set import NotEnoughDataError, TrainingSettings
+from gradewatch.operators.preparation import FeatureSet
+from gradewatch.operators.registry import importances_by_version
 from gradewatch.operators.what_if import predict
 from gradewatch.plans.directory import named_queries
 from gradewatch.schema import (
     ACADEMIC_RECORDS,
     COURSE_MARKS,
+    MODEL_KINDS,
     SCORING_ROWS,
     WHAT_IF_PROFILES,
     MissingColumnsError,
@@ -31,6 +38,7 @@ from gradewatch.session import build_session
 from gradewatch.sources.csv_files import read_csv_by_header, read_lines, read_multi_line_records
 from gradewatch.sources.journal import Journal
 from gradewatch.sources.models_folder import ModelsFolder
+from gradewatch.sources.publication import Publication
 from gradewatch.sources.record_store import RecordStore
 from gradewatch.sources.tables import TableFolder, read_stored_columns, read_stream
 from gradewatch.streaming.marks import ingest_continuously
@@ -41,6 +49,7 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_TRAINING_OPTIONS = ("seed", "forest_trees", "forest_max_rows", "boosting_stages")
 _PATH_OPTIONS = {
     "input": "input file, folder or glob",
     "store": "folder of the record store",
@@ -58,13 +67,13 @@ def _read_input(spark: SparkSession, options: argparse.Namespace, declared: Stru
     return read_stored_columns(spark, [options.input], declared)
 
 
-def _optional_journal(spark: SparkSession, path: str | None) -> Journal | None:
-    return Journal(spark, path) if path else None
+def _optional_publication(spark: SparkSession, path: str | None) -> Publication | None:
+    return Publication(spark, path) if path else None
 
 
-def _publish(output: Journal, name: str, rows: DataFrame) -> None:
-    output.publish(**{name: rows})
-    log.info("Wrote %s", *output.parts(name))
+def _publish(spark: SparkSession, path: str, name: str, rows: DataFrame) -> None:
+    Publication(spark, path).publish(**{name: rows})
+    log.info("Wrote %s/%s", path, name)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,7 +81,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     marks = _read_input(spark, options, ACADEMIC_RECORDS if options.labelled else COURSE_MARKS)
     if options.run_id:
         marks = marks.withColumn("run_id", F.lit(options.run_id))
-    store, exports = RecordStore(spark, options.store), _optional_journal(spark, options.csv)
+    store, exports = RecordStore(spark, options.store), _optional_publication(spark, options.csv)
     delivery = ingest(
         marks, store, exports, reset=options.mode == "reset", labelled=options.labelled, delivery_id=options.delivery_id
     )
@@ -89,6 +98,11 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
         models.move_marker(tables.marker())
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Drop superseded course rows from the store, relabel its complete semesters and mend its ledger."""
+    repair(RecordStore(spark, options.store))
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit the three candidates on the whole store, and register the best."""
     store = RecordStore(spark, options.store)
@@ -101,14 +115,27 @@ def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     retrain_if_due(RecordStore(spark, options.store), ModelsFolder(spark, options.models), _settings(options))
 
 
+def _train_target(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit, evaluate and save a model for any 0/1 column of a Parquet table."""
+    features = FeatureSet(tuple(options.categorical), tuple(options.numeric))
+    settings = replace(_settings(options), target=options.target, features=features, test_share=options.test_share)
+    train_for_target(spark.read.parquet(options.input), Publication(spark, options.output), settings, options.kind)
+
+
+def _importances(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the importance of every input to every registered model."""
+    catalog = ModelsFolder(spark, options.models).catalog()
+    _publish(spark, options.output, "importances", importances_by_version(catalog.registry, catalog.artifacts))
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score CSV files with the latest model."""
     latest = ModelsFolder(spark, options.models).latest()
-    output = _optional_journal(spark, options.output)
+    output = _optional_publication(spark, options.output)
     read = read_multi_line_records if options.multi_line else read_lines
     score_uploads(read(spark, options.input), latest, output)
     if output:
-        log.info("Wrote %s", *output.parts(SCORED_FILES))
+        log.info("Wrote %s/%s", output.path, SCORED_FILES)
 
 
 def _what_if(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,13 +143,20 @@ def _what_if(spark: SparkSession, options: argparse.Namespace) -> None:
     profiles = _read_input(spark, options, WHAT_IF_PROFILES)
     require_columns(profiles, tuple(WHAT_IF_PROFILES.names))
     verdicts = predict(profiles, ModelsFolder(spark, options.models).latest().model)
-    _publish(Journal(spark, options.output), "verdicts", verdicts)
+    _publish(spark, options.output, "verdicts", verdicts)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the tables behind the dashboard."""
     records, catalog = RecordStore(spark, options.store).records(), ModelsFolder(spark, options.models).catalog()
-    refresh_dashboard(records, catalog, Journal(spark, options.output))["kpi"].show()
+    refresh_dashboard(records, catalog, Publication(spark, options.output))["kpi"].show()
+
+
+def _standings(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish every student's standing and risk history as CSV."""
+    store = RecordStore(spark, options.store)
+    store.require()
+    publish_standings(store.records(), Publication(spark, options.output))
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -147,20 +181,19 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a folder of tables."""
     rows = named_queries()[options.name](spark, options.tables)
     if options.output:
-        _publish(Journal(spark, options.output), options.name, rows)
+        _publish(spark, options.output, options.name, rows)
     else:
         rows.show()
 
 
 def _settings(options: argparse.Namespace) -> TrainingSettings:
-    return TrainingSettings(
-        seed=options.seed, forest_trees=options.forest_trees, boosting_stages=options.boosting_stages
-    )
+    return TrainingSettings(**{setting: getattr(options, setting) for setting in _TRAINING_OPTIONS})
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gradewatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    defaults = TrainingSettings()
 
     def add(name: str, run: Command, *paths: str, optional: str | None = None) -> argparse.ArgumentParser:
         command = commands.add_parser(
@@ -176,14 +209,23 @@ def _parser() -> argparse.ArgumentParser:
     ingestion.add_argument("--csv", help="folder for a CSV copy of each delivered run")
     ingestion.add_argument("--labelled", action="store_true", help="keep the grades and labels that the rows have")
     ingestion.add_argument("--run-id", help="store all rows as this run, whatever run_id they carry")
-    ingestion.add_argument("--delivery-id", help="name by which a repeat is recognised; default: a digest")
+    ingestion.add_argument("--delivery-id", help="a name under which the delivery is stored at most once")
     add("import", _import, "tables", "store", optional="models")
+    add("repair", _repair, "store")
     training = add("train", _train, "store", "models")
     retraining = add("retrain", _retrain, "store", "models")
+    own_target = add("train-target", _train_target, "input", "output")
+    own_target.add_argument("--target", required=True, help="the column to predict")
+    for kind in ("categorical", "numeric"):
+        own_target.add_argument(f"--{kind}", nargs="*", default=(), metavar="COLUMN", help=f"the {kind} features")
+    own_target.add_argument("--kind", choices=MODEL_KINDS, default=MODEL_KINDS[0], help="default: %(default)s")
+    own_target.add_argument("--test-share", type=float, default=defaults.test_share, help="default: %(default)s")
+    add("importances", _importances, "models", "output")
     scoring = add("score", _score, "input", "models", optional="output")
     scoring.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
     what_if = add("what-if", _what_if, "input", "models", "output")
     add("dashboard", _dashboard, "store", "models", "output")
+    add("standings", _standings, "store", "output")
     live = add("live", _live, "marks", "requests", "store", "models", "output")
     live.add_argument("--interval", default="1 minute", help="how often to look for files; default: 1 minute")
     query = add("query", _query, "tables", optional="output")
@@ -194,9 +236,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (ingestion, what_if):
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="default: parquet")
-    defaults = TrainingSettings()
-    for command in (training, retraining, live):
-        for setting in ("seed", "forest_trees", "boosting_stages"):
+    for command in (training, retraining, own_target, live):
+        for setting in _TRAINING_OPTIONS:
             flag = f"--{setting.replace('_', '-')}"
             command.add_argument(flag, type=int, default=getattr(defaults, setting), help="default: %(default)s")
     return parser
@@ -209,5 +250,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gradewatch").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (AnalysisException, FileNotFoundError, MissingColumnsError, NoModelError, NotEnoughDataError) as error:
+    except (AnalysisException, OSError, MissingColumnsError, NoModelError, NotEnoughDataError) as error:
         raise SystemExit(f"gradewatch: {error}") from error

@@ -22,9 +22,18 @@ def has_balanced_quotes(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's fields without their quoting. Nothing is trimmed."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_THEN_COMMA))
     uses_quoting = line.contains('"') & has_balanced_quotes(line)
-    return F.when(uses_quoting, F.transform(quoted_fields, _unquoted)).otherwise(F.split(line, ","))
+    return F.when(uses_quoting, F.transform(_fields_as_written(line), _unquoted)).otherwise(F.split(line, ","))
+
+
+def without_fields(line: Column, positions: Column) -> Column:
+    """A line without the fields at some positions, counted from 0. The others keep their quoting."""
+    others = F.filter(_fields_as_written(line), lambda _, position: ~F.array_contains(positions, position))
+    return F.when(F.size(positions) == 0, line).otherwise(F.array_join(others, ","))
+
+
+def _fields_as_written(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_THEN_COMMA))
 
 
 def _unquoted(field: Column) -> Column:

@@ -18,6 +18,7 @@ GRADE_SCALE = (
 )
 NO_CREDIT = "NC"
 FAILING_GRADES = ("E", NO_CREDIT)
+PASSING_SCORE = min(floor for letter, floor, _ in GRADE_SCALE if letter not in FAILING_GRADES)
 
 # Weight of each mark in a course's score.
 COURSE_SCORE_WEIGHTS = {

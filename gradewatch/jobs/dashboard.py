@@ -1,7 +1,6 @@
 """The tables behind the dashboard, rebuilt together from one state of the store."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,58 +8,57 @@ from pyspark.sql import functions as F
 from gradewatch.models.catalog import ModelCatalog
 from gradewatch.operators import registry, reports
 from gradewatch.operators.correlation import correlation_matrix
-from gradewatch.operators.views import semester_view
-from gradewatch.session import run_together, union_all
-from gradewatch.sources.journal import Commit, Journal, Table
+from gradewatch.operators.labels import identified
+from gradewatch.operators.views import collapse, finish_partials
+from gradewatch.schema import STUDENT_SEMESTER
+from gradewatch.session import pin, run_together, union_all
+from gradewatch.sources.publication import Publication, write_tables
 
 log = logging.getLogger(__name__)
 
 SEMESTER_VIEW = "student_semesters"
 
 
-def refresh_dashboard(records: DataFrame, catalog: ModelCatalog, output: Journal) -> dict[str, DataFrame]:
-    """Replace the student-semester view and every panel in one commit; return the panels as written.
+def refresh_dashboard(records: DataFrame, catalog: ModelCatalog, output: Publication) -> dict[str, DataFrame]:
+    """Replace the student-semester view and every panel at once; return the panels as written.
 
-    Without records or without a model the refresh still succeeds, and the panels that need them are empty.
+    The store is read once for the correlations and once for everything else. Without records or without a model
+    the refresh still succeeds, and the panels that need them are empty.
     """
     other_panels = {
-        "kpi": reports.headline_figures(records, catalog.registry),
         "correlation": correlation_matrix(records),
         "importance": registry.top_risk_factors(catalog.registry, catalog.artifacts),
         "history": registry.history(catalog.registry),
     }
-    with output.commit() as commit:
-        view_tables, other_tables, _ = run_together(
+    with output.replacement("dashboard") as folder:
+        semester_panels, *_ = run_together(
             output.spark,
             [
-                lambda: _write_view_and_its_panels(commit, records),
-                lambda: _write_panels(commit, other_panels),
-                lambda: _warn_about_gaps(records, catalog),
+                lambda: _write_view_and_its_panels(records, catalog, folder),
+                lambda: write_tables(other_panels, folder),
+                lambda: _warn_without_model(catalog),
             ],
         )
-    return {table.name: output.read(table) for table in view_tables + other_tables}
+    return {name: output.read(name, rows.schema) for name, rows in (semester_panels | other_panels).items()}
 
 
-def _write_view_and_its_panels(commit: Commit, records: DataFrame) -> list[Table]:
-    collapsed = semester_view(records)
-    view = commit.replace(Table(SEMESTER_VIEW, collapsed.schema), collapsed)
+def _write_view_and_its_panels(records: DataFrame, catalog: ModelCatalog, folder: str) -> dict[str, DataFrame]:
+    # Rows that lack a student or semester count in the headline figures, though not in the view.
+    collapsed = pin(finish_partials(collapse(records), STUDENT_SEMESTER))
+    if collapsed.isEmpty():
+        log.warning("The record store is absent or empty, so its panels are empty")
+    view = identified(collapsed)
     panels = {
+        "kpi": reports.headline_figures(collapsed, catalog.registry),
         "department": reports.risk_by_department(view),
         "cgpa": reports.cgpa_by_semester(view),
         "fee": reports.fee_status_risk(view),
     }
-    return _write_panels(commit, panels)
-
+    write_tables({SEMESTER_VIEW: view, **panels}, folder)
+    return panels
 
-def _write_panels(commit: Commit, panels: dict[str, DataFrame]) -> list[Table]:
-    tables = [Table(name, rows.schema) for name, rows in panels.items()]
-    run_together(commit.journal.spark, [partial(commit.replace, table, panels[table.name]) for table in tables])
-    return tables
 
-
-def _warn_about_gaps(records: DataFrame, catalog: ModelCatalog) -> None:
-    if records.isEmpty():
-        log.warning("The record store is absent or empty, so its panels are empty")
+def _warn_without_model(catalog: ModelCatalog) -> None:
     production = registry.production_status(catalog.registry, catalog.artifacts).first()
     if production.entry_no is None:
         log.warning("The model registry is absent or empty, so the model panels are empty")

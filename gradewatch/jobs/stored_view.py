@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewatch.operators.skew import lookup_join
-from gradewatch.operators.views import PARTIAL_COLUMNS, combined_partials, finish_partials, view_partials
+from gradewatch.operators.views import PARTIAL_COLUMNS, VIEW_SOURCES, combined_partials, finish_partials, view_partials
 from gradewatch.schema import INT, LONG, STUDENT_SEMESTER, TEXT, struct_of
 from gradewatch.session import pin, run_together
 from gradewatch.sources.journal import Commit, Journal, Table
@@ -32,7 +32,8 @@ class StoredSemesterView:
         """
         if self.journal.parts(MERGED_RUNS.name):
             seen = lookup_join(records, self.journal.read(MERGED_RUNS), ["run_id"], "left")
-            records = seen.where(F.isnull("last_record_id") | (F.col("record_id") > F.col("last_record_id")))
+            unmerged = seen.where(F.isnull("last_record_id") | (F.col("record_id") > F.col("last_record_id")))
+            records = pin(unmerged.select("run_id", *VIEW_SOURCES))
         progress = records.groupBy("run_id").agg(F.max("record_id").alias("last_record_id"))
         with self.journal.commit() as commit:
             run_together(

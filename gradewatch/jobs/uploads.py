@@ -2,26 +2,27 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewatch.functions.csv_fields import without_fields
 from gradewatch.models.catalog import RegisteredModel
 from gradewatch.operators.scoring import score
-from gradewatch.operators.uploads import LINE_KEY, VALUE_COLUMNS, file_headers, read_records
+from gradewatch.operators.uploads import LINE_KEY, VALUE_COLUMNS, data_lines, file_headers, parse_lines, read_records
 from gradewatch.schema import PREDICTION, PROBABILITY, UPLOAD_LINES
 from gradewatch.session import pin, run_together
-from gradewatch.sources.csv_files import write_lines
-from gradewatch.sources.journal import Journal, Table
+from gradewatch.sources.csv_files import MAX_FILE_ROWS, part_number, write_lines
+from gradewatch.sources.publication import Publication, write_tables
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = Table("quarantine", UPLOAD_LINES)
+QUARANTINE = "quarantine"
 SCORED_FILES = "scored"
 REJECTED_FILES = "rejected_files"
 _PREVIEW_ROWS = 5
 
 
-def load_uploads(lines: DataFrame, output: Journal) -> DataFrame:
+def load_uploads(lines: DataFrame, output: Publication) -> DataFrame:
     """Write the readable lines as the table ``typed`` and quarantine the rest; return one row for each."""
     records = read_records(lines, file_headers(lines)).drop("missing_columns")
     parsed = pin(records.withColumn("line_text", F.when(~F.col("readable"), F.col("line_text"))))
@@ -30,50 +31,63 @@ def load_uploads(lines: DataFrame, output: Journal) -> DataFrame:
         quarantine=parsed.where(~F.col("readable")).select(*UPLOAD_LINES.names),
     )
     typed = written["typed"].select(*LINE_KEY, F.lit(True).alias("readable"), *VALUE_COLUMNS)
-    unreadable = written["quarantine"].select(*LINE_KEY, F.lit(False).alias("readable"))
+    unreadable = written[QUARANTINE].select(*LINE_KEY, F.lit(False).alias("readable"))
     return typed.unionByName(unreadable, allowMissingColumns=True)
 
 
-def score_uploads(lines: DataFrame, registered: RegisteredModel, output: Journal | None = None) -> DataFrame:
+def score_uploads(
+    lines: DataFrame, registered: RegisteredModel, output: Publication | None = None, max_file_rows: int = MAX_FILE_ROWS
+) -> DataFrame:
     """Give every data line a ``status`` (``scored``, ``bad_line`` or ``rejected_file``) and, if scored, a score.
 
-    ``output`` gets each accepted file back as CSV with its own columns and the two new ones, the
-    unreadable lines in ``quarantine``, and the absent columns of each file in ``rejected_files``.
+    ``output`` gets each accepted file back under ``scored``, as CSV with its own columns and then the two new ones;
+    scores that the file already had are dropped. It also gets the unreadable lines in ``quarantine``, and the absent
+    columns of each file in ``rejected_files``. The text of a rejected file is neither parsed nor stored.
     """
-    headers = pin(file_headers(lines))
-    records = read_records(lines, headers)
-    status = F.when(F.size("missing_columns") > 0, "rejected_file").when(F.col("readable"), "scored")
-    is_scored = F.col("status") == "scored"
+    old_scores = F.transform("header", lambda name, position: F.when(name.isin(PROBABILITY, PREDICTION), position))
+    headers = pin(file_headers(lines).withColumn("old_scores", F.array_compact(old_scores)))
+    placed = data_lines(lines, headers, "n_data_lines").withColumn("part", part_number(max_file_rows))
+    records = parse_lines(placed.where("accepted"), "part", "old_scores")
+    is_readable, rejected = F.col("readable"), headers.where(~F.col("accepted"))
     outcomes = pin(
-        score(records.withColumn("status", status.otherwise("bad_line")), registered).select(
-            *UPLOAD_LINES.names,
-            "status",
+        score(records, registered).select(
+            *LINE_KEY,
+            F.when(is_readable, "scored").otherwise("bad_line").alias("status"),
             "model_version",
-            *(F.when(is_scored, F.col(name)).alias(name) for name in (PROBABILITY, PREDICTION)),
+            *(F.when(is_readable, F.col(name)).alias(name) for name in (PROBABILITY, PREDICTION)),
+            "part",
+            F.when(is_readable, _with_new_scores("line_text", F.col(PROBABILITY), F.col(PREDICTION)))
+            .otherwise(F.col("line_text"))
+            .alias("line_text"),
         )
     )
-    rejected = headers.where(~F.col("accepted")).select("file_name", "missing_columns")
-    steps = [lambda: _report(registered, outcomes.where(is_scored), rejected)]
+
+    steps = [lambda: _report(registered, outcomes.where(F.col("status") == "scored"), rejected)]
     if output is not None:
         steps.append(lambda: _write_outcomes(outcomes, headers.where("accepted"), rejected, output))
     run_together(lines.sparkSession, steps)
-    return outcomes.drop("line_text")
+    refused = placed.where(~F.col("accepted")).select(
+        *LINE_KEY, F.lit("rejected_file").alias("status"), F.lit(registered.version).cast("long").alias("model_version")
+    )
+    return outcomes.drop("part", "line_text").unionByName(refused, allowMissingColumns=True)
 
 
-def _write_outcomes(outcomes: DataFrame, accepted: DataFrame, rejected: DataFrame, output: Journal) -> None:
-    # The new fields are appended to the uploaded text, so every input column comes back exactly as sent.
-    scored_lines = outcomes.where(F.col("status") == "scored").select(
-        *LINE_KEY, F.concat_ws(",", "line_text", PROBABILITY, PREDICTION).alias("line_text")
-    )
-    headers = accepted.withColumn("header_text", F.concat("header_text", F.lit(f",{PROBABILITY},{PREDICTION}")))
-    with output.commit() as commit:
+def _with_new_scores(text_column: str, probability: Column, prediction: Column) -> Column:
+    # The new fields are appended to the uploaded text, so every other column comes back exactly as sent.
+    return F.concat_ws(",", without_fields(F.col(text_column), F.col("old_scores")), probability, prediction)
+
+
+def _write_outcomes(outcomes: DataFrame, accepted: DataFrame, rejected: DataFrame, output: Publication) -> None:
+    headers = accepted.withColumn("header_text", _with_new_scores("header_text", F.lit(PROBABILITY), F.lit(PREDICTION)))
+    scored, unreadable = (outcomes.where(F.col("status") == status) for status in ("scored", "bad_line"))
+    reports = {
+        QUARANTINE: unreadable.select(*UPLOAD_LINES.names),
+        REJECTED_FILES: rejected.select("file_name", "missing_columns"),
+    }
+    with output.replacement("scored_uploads") as folder:
         run_together(
             output.spark,
-            [
-                lambda: write_lines(scored_lines, headers, commit.replacement_folder(SCORED_FILES)),
-                lambda: commit.replace(QUARANTINE, outcomes.where(F.col("status") == "bad_line")),
-                lambda: commit.replace(Table(REJECTED_FILES, rejected.schema), rejected),
-            ],
+            [lambda: write_lines(scored, headers, f"{folder}/{SCORED_FILES}"), lambda: write_tables(reports, folder)],
         )
 
 

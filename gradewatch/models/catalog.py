@@ -1,13 +1,18 @@
 """Finding and loading models through the registry."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gradewatch.models.risk_model import RiskModel
 from gradewatch.models.trees import MAX_NODES, check_node_count
-from gradewatch.operators.registry import entry_before, latest_entry, newest_entry_per_kind
+from gradewatch.operators.registry import entry_before, latest_entry, newest_entry_per_kind, saved_versions
+from gradewatch.session import collect_bounded, run_together
+
+# Models that are applied side by side all become part of one plan.
+MAX_VERSIONS_AT_ONCE = 500
 
 
 class NoModelError(LookupError):
@@ -45,11 +50,19 @@ class ModelCatalog:
         """The newest registered model of each kind that can still be loaded."""
         return [self._load(entry) for entry in newest_entry_per_kind(self.registry, self.artifacts).collect()]
 
+    def every_version(self) -> list[RegisteredModel]:
+        """The model of each registered version that can still be loaded. Together they must fit one broadcast."""
+        saved = saved_versions(self.registry, self.artifacts)
+        used = self.artifacts.join(saved, "model_path", "left_semi")
+        check_node_count(used.agg(F.sum(_n_nodes())).first()[0] or 0)
+        entries = collect_bounded(saved, MAX_VERSIONS_AT_ONCE, "versions; compare a part of the registry at a time")
+        return run_together(self.registry.sparkSession, [partial(self._load, entry) for entry in entries])
+
     def _load(self, entry: Row) -> RegisteredModel:
         # Oversized trees are left behind on the executor, so the size check comes before they can do harm.
         artifact = (
             self.artifacts.where(F.col("model_path") == entry.model_path)
-            .withColumn("n_nodes", F.aggregate("trees", F.lit(0), lambda total, tree: total + F.size(tree)))
+            .withColumn("n_nodes", _n_nodes())
             .withColumn("trees", F.when(F.col("n_nodes") <= MAX_NODES, F.col("trees")))
             .toArrow()
         )
@@ -57,3 +70,7 @@ class ModelCatalog:
             raise NoModelError(f"the artifact of model version {entry.version} is gone: {entry.model_path}")
         check_node_count(artifact["n_nodes"][0].as_py())
         return RegisteredModel(entry.version, RiskModel.from_artifact(artifact))
+
+
+def _n_nodes() -> Column:
+    return F.aggregate("trees", F.lit(0), lambda total, tree: total + F.size(tree))

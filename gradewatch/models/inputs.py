@@ -1,10 +1,18 @@
-"""Model inputs: how the columns of a row become the numbers that a model works on."""
+"""Model inputs: how the columns of a row become the numbers that a model works on.
 
+A categorical column is always encoded by looking up its value's slot, so neither the size of a plan nor the time of
+a lookup depends on the number of categories.
+"""
+
+import json
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Self
 
-from pyspark.sql import Column
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.functions.scalars import or_zero, present
@@ -12,8 +20,7 @@ from gradewatch.functions.scalars import or_zero, present
 CATEGORY_PREFIX = "cat__"
 NUMBER_PREFIX = "num__"
 
-# Every category is a slot in every row's vector, so a column of free text must not become a feature.
-MAX_CATEGORIES = 4_096
+_CATEGORIES_PER_BUCKET = 16
 
 
 @dataclass(frozen=True)
@@ -45,19 +52,74 @@ class ModelInput:
         prefix = f"{CATEGORY_PREFIX}{self.source_column}_"
         return self.feature.removeprefix(prefix) if self.feature.startswith(prefix) else None
 
-    def value(self) -> Column:
-        """The input for a row, never missing."""
-        if self.category is None:
-            return F.coalesce(present(self.source_column), F.lit(self.fill_value))
-        return F.coalesce((F.col(self.source_column) == self.category).cast("double"), F.lit(self.fill_value))
+    def number(self) -> Column:
+        """A numeric input's value for a row, never missing."""
+        return F.coalesce(present(self.source_column), F.lit(self.fill_value))
 
 
 def input_vector(inputs: Sequence[ModelInput]) -> Column:
     """All inputs of a row as an array of doubles. An unknown category leaves its column's slots at 0."""
-    return F.array(*(each.value() for each in inputs)).cast("array<double>")
+
+    def values_of(own: list[ModelInput]) -> Column:
+        if own[0].category is None:
+            return F.array(*(each.number() for each in own))
+        # A stretch of this array has its 1 in any slot, or in none.
+        lone_one = _constant([0] * len(own) + [1] + [0] * len(own), "array<double>")
+        indicators = F.slice(lone_one, len(own) + 1 - _slot(own), len(own))
+        return F.coalesce(indicators, _constant([each.fill_value for each in own], "array<double>"))
+
+    return F.concat(F.array().cast("array<double>"), *map(values_of, _by_column(inputs)))
+
+
+def with_sparse_inputs(rows: DataFrame, inputs: Sequence[ModelInput], *kept: Column) -> DataFrame:
+    """``kept`` and ``features``: the values of ``input_vector`` as an MLlib vector that does not store its zeros."""
+    columns, slots = {}, []
+    for own in _by_column(inputs):
+        name = f"input_{len(columns)}"
+        if own[0].category is None:
+            columns[name] = own[0].number().alias(name)
+        else:
+            fill_slot = next((slot for slot, each in enumerate(own) if each.fill_value), len(own))
+            # Knowing the number of slots, the encoder reads no rows. It drops the last, that of unknown categories.
+            known_size = {"ml_attr": {"type": "nominal", "num_vals": len(own) + 1}}
+            columns[f"{name}_indicators"] = F.coalesce(_slot(own), F.lit(fill_slot)).alias(name, metadata=known_size)
+            slots.append(name)
+
+    encoded = rows.select(*kept, *columns.values())
+    if slots:
+        encoder = OneHotEncoder(inputCols=slots, outputCols=[f"{name}_indicators" for name in slots])
+        encoded = encoder.fit(encoded).transform(encoded)
+    assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(encoded)
+    # Without this, trees would split indicators by sets of categories instead of by thresholds.
+    as_numbers = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}})
+    return assembled.select(*encoded.columns[: len(kept)], as_numbers)
 
 
 def by_category(column: str, amounts: Mapping[str, float], if_missing: float = 0.0) -> Column:
     """The amount that belongs to a row's category; 0.0 for a category that is not listed."""
-    lookup = F.map_from_arrays(F.lit(list(amounts)), F.lit(list(amounts.values()))).cast("map<string, double>")
-    return F.when(F.isnull(column), if_missing).otherwise(or_zero(F.try_element_at(lookup, column)))
+    return F.when(F.isnull(column), if_missing).otherwise(or_zero(_look_up(column, amounts, "double")))
+
+
+def _by_column(inputs: Sequence[ModelInput]) -> list[list[ModelInput]]:
+    return [list(own) for _, own in groupby(inputs, lambda each: each.source_column)]
+
+
+def _slot(indicators: list[ModelInput]) -> Column:
+    """The position of a row's category among a column's indicators: one past the last if unknown, null if missing."""
+    column, slots = indicators[0].source_column, {each.category: slot for slot, each in enumerate(indicators)}
+    return F.when(F.isnotnull(column), F.coalesce(_look_up(column, slots, "int"), F.lit(len(indicators))))
+
+
+def _look_up(column: str, table: Mapping[str, float], value_type: str) -> Column:
+    """Spark searches a map from its start, so the table is a hash table of small maps."""
+    buckets: list[dict[str, float]] = [{} for _ in range(len(table) // _CATEGORIES_PER_BUCKET + 1)]
+    for category, value in table.items():
+        buckets[zlib.crc32(category.encode()) % len(buckets)][category] = value
+    text = F.col(column).cast("string")
+    bucket_no = (F.crc32(text.cast("binary")) % len(buckets)).cast("int")
+    return F.try_element_at(_constant(buckets, f"array<map<string, {value_type}>>")[bucket_no], text)
+
+
+def _constant(value: list, data_type: str) -> Column:
+    """A literal of any size that is a single node of the plan; the optimizer parses it once."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

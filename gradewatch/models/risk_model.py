@@ -53,7 +53,7 @@ class RiskModel:
     def _linear_term(self, column: str) -> Column:
         inputs = [each for each in self.inputs if each.source_column == column]
         if inputs[0].category is None:
-            return inputs[0].value() * inputs[0].weight
+            return inputs[0].number() * inputs[0].weight
         if_missing = sum(each.weight * each.fill_value for each in inputs)
         return by_category(column, {each.category: each.weight for each in inputs}, if_missing)
 

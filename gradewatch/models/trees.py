@@ -1,7 +1,7 @@
 """Applying saved decision trees.
 
 Hundreds of trees are far beyond what Spark can compile as one expression, so they are broadcast as arrays
-and whole Arrow batches pass through each tree together. This is the only place where rows reach Python.
+and whole Arrow batches pass through each tree together.
 """
 
 import sys
@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The feature_no of a leaf.
 LEAF = -1
-# A node takes 28 bytes, so the largest broadcast is 280 MB. Fitted forests stay below this by design.
+# A node takes 28 bytes, so the largest broadcast is 280 MB.
 MAX_NODES = 10_000_000
 # The node numbers of a tree up to this size fit in a byte.
 _SMALL_TREE_NODES = 256

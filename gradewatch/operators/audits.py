@@ -1,11 +1,13 @@
 """Audits of the record store, which enforces no key and accepts the same run more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewatch.functions.scalars import none_null, or_zero
+from gradewatch.functions import grading
+from gradewatch.functions.scalars import none_null, or_zero, present
 from gradewatch.operators.labels import semester_results
 from gradewatch.operators.ledger import run_sizes
+from gradewatch.operators.marks import VALID_RANGES
 from gradewatch.schema import COURSE_ROW, LABEL, RUN_SEMESTER, STUDENT_SEMESTER
 
 
@@ -64,10 +66,56 @@ def student_id_collisions(records: DataFrame) -> DataFrame:
 
 
 def stale_labels(records: DataFrame) -> DataFrame:
-    """The student-semesters whose stored label is absent, or is not what their stored rows give today.
+    """The student-semesters whose stored label is not what their stored rows give today, with the ``reason``.
 
     A label is fixed when its delivery is stored, so late, corrected and repeated rows can outdate it.
+
+    * ``stale``: some row's label is wrong, whatever valid values the semester's missing ones had.
+    * ``unverifiable``: the present values speak against a stored label, but the missing ones could bear it out.
+    * ``unlabelled``: no row has a label.
+
+    ``scholarship_at_risk`` is the right label, or null if that depends on missing values. ``cgpa`` is null if no row
+    has both credits and grade points, and ``stored_label`` is the highest on any row.
     """
-    relabelled = semester_results(records, F.max(LABEL).alias("stored_label"))
-    stale = relabelled.where(~F.col("stored_label").eqNullSafe(F.col(LABEL)))
-    return stale.select(*stale.drop("stored_label").columns, "stored_label")
+    results = semester_results(
+        records,
+        F.max(LABEL).alias("stored_label"),
+        F.min(LABEL).alias("lowest_label"),
+        F.count(F.col("grade_point") + F.col("credit_value")).alias("n_weighable"),
+        _is_at_risk_even(at_best=True).alias("surely"),
+        _is_at_risk_even(at_best=False).alias("possibly"),
+    )
+    certain = F.when(F.col("surely") == F.col("possibly"), F.col("surely").cast("int"))
+    expected = F.coalesce(certain, LABEL)
+    differs = (F.col("stored_label") != expected) | (F.col("lowest_label") != expected)
+    reason = F.when(F.isnull("stored_label"), "unlabelled").when(
+        differs, F.when(certain.isNull(), "unverifiable").otherwise("stale")
+    )
+    return results.where(reason.isNotNull()).select(
+        *RUN_SEMESTER,
+        "n_courses",
+        "total_credits",
+        F.when(F.col("n_weighable") > 0, F.col("cgpa")).alias("cgpa"),
+        "mean_attendance",
+        "failed_courses",
+        certain.alias(LABEL),
+        "stored_label",
+        reason.alias("reason"),
+    )
+
+
+def _is_at_risk_even(at_best: bool) -> Column:
+    """Aggregate: whether a semester breaks a rule if each missing value is the most, or least, favourable valid one."""
+    pick, extreme = (max, F.greatest) if at_best else (min, F.least)
+    points = F.coalesce("grade_point", F.lit(pick(grading.CGPA_RANGE)))
+    attendance = F.coalesce(present("attendance_rate"), F.lit(pick(VALID_RANGES["attendance_rate"])))
+    fails = F.coalesce(F.col("grade_category").isin(*grading.FAILING_GRADES), F.lit(not at_best))
+    credit_values = [F.coalesce("credit_value", F.lit(end)) for end in VALID_RANGES["credit_value"]]
+    # A CGPA is below the limit if the credit-weighted distances from the limit add up to less than zero.
+    margin = extreme(*(each * (points - grading.MIN_CGPA) for each in credit_values))
+    return (
+        (F.sum(margin) < 0)
+        | (F.sum(extreme(*credit_values)) <= 0)
+        | (grading.settled(F.avg(attendance)) < grading.MIN_ATTENDANCE)
+        | (F.count_if(fails) > grading.MAX_FAILED_COURSES)
+    )

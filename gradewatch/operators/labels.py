@@ -10,6 +10,9 @@ from gradewatch.functions import grading
 from gradewatch.functions.scalars import none_null, or_zero, percent, present, ratio_or_zero
 from gradewatch.operators.skew import lookup_join
 from gradewatch.schema import LABEL, RUN_SEMESTER, STUDENT_SEMESTER
+from gradewatch.session import pin
+
+JOINED_RESULTS = ("n_courses", "cgpa", "failed_courses", "semester_label")
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -49,17 +52,28 @@ def semester_results(graded: DataFrame, *further_totals: Column) -> DataFrame:
     return identified(graded).groupBy(*RUN_SEMESTER).agg(*totals).withColumn(LABEL, at_risk.cast("int"))
 
 
+def stored_results() -> dict[str, Column]:
+    """What a course row stores of its semester, for rows that are joined to their ``semester_results``."""
+    cgpa = grading.stored_gpa(F.col("cgpa"))
+    return {
+        "cgpa_this_semester": cgpa,
+        "cgpa_trend": grading.stored_gpa(cgpa - present("previous_sem_gpa")),
+        "failed_courses_this_semester": F.col("failed_courses").cast("int"),
+        LABEL: F.col("semester_label"),
+    }
+
+
+def join_semester_results(rows: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the ``JOINED_RESULTS`` of each row's semester."""
+    lookup = pin(results.withColumnRenamed(LABEL, "semester_label").select(*RUN_SEMESTER, *JOINED_RESULTS))
+    # The results know the size of every key only if they cover all rows.
+    return lookup_join(rows, lookup, RUN_SEMESTER, how, size_column="n_courses" if how == "inner" else None)
+
+
 def label_course_rows(marks: DataFrame) -> DataFrame:
     """Grade the identified rows and copy their semester's CGPA, trend, failures and label onto each."""
     graded = with_grades(identified(marks))
-    per_semester = semester_results(graded).select(
-        *RUN_SEMESTER,
-        grading.stored_gpa(F.col("cgpa")).alias("cgpa_this_semester"),
-        F.col("failed_courses").cast("int").alias("failed_courses_this_semester"),
-        LABEL,
-    )
-    trend = grading.stored_gpa(F.col("cgpa_this_semester") - present("previous_sem_gpa"))
-    return lookup_join(graded, per_semester, RUN_SEMESTER).withColumn("cgpa_trend", trend)
+    return join_semester_results(graded, semester_results(graded)).withColumns(stored_results()).drop(*JOINED_RESULTS)
 
 
 def reason_counts(results: DataFrame) -> DataFrame:

@@ -7,14 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.functions.scalars import or_zero, present, truth_flag
-from gradewatch.models.inputs import CATEGORY_PREFIX, MAX_CATEGORIES, NUMBER_PREFIX, ModelInput, input_vector
+from gradewatch.models.inputs import CATEGORY_PREFIX, NUMBER_PREFIX, ModelInput, input_vector
 from gradewatch.operators.ordering import with_rank, with_running_totals
 from gradewatch.operators.sketches import evenly_spaced_quantiles, quantile_sketches
-from gradewatch.operators.skew import lookup_join
 from gradewatch.schema import CATEGORICAL_FEATURES, DOUBLE, LABEL, NUMERIC_FEATURES, TEXT, require_columns
-from gradewatch.session import TooLargeError, collect_bounded, pin, run_together
+from gradewatch.session import collect_bounded, pin, run_together
 
-_ID_COLUMNS = ("record_id", "student_id", "semester", "run_id")
+# A model lists its inputs and is sent to every executor, so their number is checked before they are collected.
+MAX_MODEL_INPUTS = 1_000_000
+
+_ID_COLUMNS = ("student_id", "semester", "run_id")
 
 
 @dataclass(frozen=True)
@@ -33,24 +35,38 @@ class FeatureSet:
 ALL_FEATURES = FeatureSet()
 
 
-def training_records(records: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
+def training_records(
+    records: DataFrame, features: FeatureSet = ALL_FEATURES, target: str = LABEL, keep: Sequence[str] = _ID_COLUMNS
+) -> DataFrame:
     """Ids, features and label of every record; NaN becomes null, and a null label or hostel flag 0.
 
-    A table from before ``cgpa_trend`` was stored gets it derived. Any other absent column is an error.
+    The label is the 0/1 column ``target``, and the ids are ``record_id`` and those of ``keep`` that the table has.
+    Rows without a ``record_id`` column are numbered, and a table from before ``cgpa_trend`` was stored gets it
+    derived. Any other absent column is an error.
     """
+    if {target, LABEL} & {*features.names}:
+        raise ValueError("a label cannot be one of the features")
     if "cgpa_trend" not in records.columns and "cgpa_this_semester" in records.columns:
         previous = F.col("previous_sem_gpa") if "previous_sem_gpa" in records.columns else F.lit(0)
         records = records.withColumn("cgpa_trend", F.col("cgpa_this_semester") - previous)
-    require_columns(records, (*features.names, LABEL))
+    require_columns(records, (*features.names, target))
     types = {field.name: field.dataType for field in records.schema}
 
     def cleaned(name: str) -> Column:
-        if name in ("hostel_resident", LABEL):
-            return or_zero(truth_flag(F.col(name)) if types[name] == TEXT else F.col(name).cast("int"))
+        if name in ("hostel_resident", target):
+            return or_zero(truth_flag(F.col(name)) if types[name] == TEXT else present(name).cast("int"))
         return present(name) if types[name] == DOUBLE else F.col(name)
 
-    ids = [name for name in _ID_COLUMNS if name in types and name not in features.names]
-    return records.select(*ids, *(cleaned(name).alias(name) for name in (*features.names, LABEL)))
+    ids = [name for name in dict.fromkeys(("record_id", *keep)) if name in types.keys() - {*features.names, LABEL}]
+    rows = records.select(*ids, *(cleaned(name).alias(name) for name in features.names), cleaned(target).alias(LABEL))
+    return rows if "record_id" in types else _numbered(rows)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a ``record_id`` that follows from the rows' contents, not from their order. Copies get different ids."""
+    # The input partition decides only among equal rows, and keeps a great many of them from sharing a task.
+    order = {"_content": F.xxhash64(F.to_json(F.struct("*"))), "_origin": F.spark_partition_id()}
+    return pin(with_rank(rows.withColumns(order), [], list(order), "record_id").drop(*order))
 
 
 def _value_counts(rows: DataFrame, values: Column) -> DataFrame:
@@ -59,10 +75,6 @@ def _value_counts(rows: DataFrame, values: Column) -> DataFrame:
     return cells.groupBy("position", "value").agg(F.count("*").alias("n"))
 
 
-def _category_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return _value_counts(rows, F.array(*names).cast("array<string>"))
-
-
 def _per_feature(counts: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate value counts into one row per feature name, also when there is nothing to count."""
     positions = counts.sparkSession.range(len(names), numPartitions=1).toDF("position")
@@ -79,7 +91,7 @@ def categorical_fills(rows: DataFrame, names: Sequence[str] = CATEGORICAL_FEATUR
     has_value = F.isnotnull("value")
     commonest = F.min(F.when(has_value, F.struct((-F.col("n")).alias("minus_n"), "value")))
     return _per_feature(
-        _category_counts(rows, names),
+        _value_counts(rows, F.array(*names).cast("array<string>")),
         names,
         commonest["value"].alias("fill_value"),
         or_zero(-commonest["minus_n"]).alias("n_fill_value"),
@@ -94,8 +106,11 @@ def numeric_fills(rows: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> D
     Spark's own ``median`` gathers all distinct values in one task. Here they stay spread out, and running
     totals of their counts show where the middle is.
     """
+    return _medians(_value_counts(rows, F.array(*map(present, names)).cast("array<double>")), names)
+
+
+def _medians(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     has_value = F.isnotnull("value")
-    counts = _value_counts(rows, F.array(*map(present, names)).cast("array<double>"))
     ranked = with_running_totals(counts, ["position"], ["value"], {"rank": F.when(has_value, F.col("n"))})
     lower = F.min(F.when(F.col("rank") * 2 >= F.col("rank_total"), F.col("value")))
     upper = F.min(F.when(F.col("rank") * 2 > F.col("rank_total"), F.col("value")))
@@ -157,43 +172,51 @@ def vocabulary(rows: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFram
 
 def learn_inputs(rows: DataFrame, features: FeatureSet = ALL_FEATURES) -> tuple[ModelInput, ...]:
     """The inputs of ``vocabulary`` with their fills, in the form that a model carries with it."""
-    categories = _category_counts(rows, features.categorical).where(F.isnotnull("value"))
-    counts, medians = run_together(
+    return _as_inputs(features, *_profile(rows, features))
+
+
+def learn_inputs_and_labels(rows: DataFrame, features: FeatureSet) -> tuple[tuple[ModelInput, ...], dict[int, int]]:
+    """The result of ``learn_inputs`` and, from the same pass, the number of rows of each label."""
+    sizes, medians = _profile(rows, replace(features, categorical=(*features.categorical, LABEL)))
+    if not sizes[LABEL].keys() <= {"0", "1"}:
+        raise ValueError("the label must be 0 or 1")
+    return _as_inputs(features, sizes, medians), {int(label): n for label, n in sizes[LABEL].items()}
+
+
+def _profile(rows: DataFrame, features: FeatureSet) -> tuple[dict[str, dict[str, int]], dict[str, float]]:
+    """The size of every category and the median of every number, from a single scan."""
+    cell, nothing = "struct<text: string, number: double>", F.lit(None)
+    cells = [F.struct(nothing, present(name)).cast(cell) for name in features.numeric]
+    cells += [F.struct(name, nothing).cast(cell) for name in features.categorical]
+    flat = rows.select(F.posexplode(F.array(*cells)).alias("position", "cell")).select("position", "cell.*")
+    counts = pin(flat.groupBy(*flat.columns).agg(F.count("*").alias("n")))
+
+    categories = counts.select("position", "text", "n").dropna()
+    numbers = counts.select("position", F.col("number").alias("value"), "n").dropna()
+    listed, medians = run_together(
         rows.sparkSession,
         [
-            lambda: collect_bounded(categories, MAX_CATEGORIES, "categories for a model to learn"),
-            lambda: _collect_fills(numeric_fills(rows, features.numeric)),
+            lambda: collect_bounded(categories, MAX_MODEL_INPUTS, "categories, too many for a model to carry"),
+            lambda: _collect_fills(_medians(numbers, features.numeric)),
         ],
     )
+    sizes: dict[str, dict[str, int]] = {name: {} for name in features.categorical}
+    for position, category, size in sorted(listed):
+        sizes[features.categorical[position - len(features.numeric)]][category] = size
+    return sizes, medians
+
+
+def _as_inputs(
+    features: FeatureSet, sizes: dict[str, dict[str, int]], medians: dict[str, float]
+) -> tuple[ModelInput, ...]:
     inputs = []
-    for position, column in enumerate(features.categorical):
-        sizes = dict(sorted((row.value, row.n) for row in counts if row.position == position))
-        commonest = max(sizes, key=sizes.get, default=None)
-        inputs += [ModelInput.for_category(column, value, is_fill=value == commonest) for value in sizes]
+    for column in features.categorical:
+        commonest = max(sizes[column], key=sizes[column].get, default=None)
+        inputs += [ModelInput.for_category(column, value, is_fill=value == commonest) for value in sizes[column]]
     inputs += [ModelInput.for_number(name, medians[name]) for name in features.numeric if name in medians]
     return tuple(inputs)
 
 
 def with_feature_vectors(rows: DataFrame, examples: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
     """Add ``features``: each row's array of the model inputs that ``examples`` give rise to."""
-    try:
-        return rows.withColumn("features", input_vector(learn_inputs(examples, features)))
-    except TooLargeError:
-        return _with_joined_vectors(rows, examples, features)
-
-
-def _with_joined_vectors(rows: DataFrame, examples: DataFrame, features: FeatureSet) -> DataFrame:
-    """The same vectors for a vocabulary too large to put into the plan: categories find their slots by joins."""
-    slots = pin(vocabulary(examples, replace(features, numeric=())))
-    modes = _collect_fills(categorical_fills(examples, features.categorical))
-    placed = rows
-    for name in features.categorical:
-        lookup = slots.where(F.col("source_column") == name).select("category", F.col("input_no").alias(f"{name}_slot"))
-        filled = placed.withColumn("category", F.coalesce(name, F.lit(modes.get(name))))
-        placed = lookup_join(filled, lookup, ["category"], "left")
-
-    own_slots = [F.col(f"{name}_slot") for name in features.categorical]
-    zeros = F.array_repeat(F.lit(0.0), slots.count())
-    indicators = F.transform(zeros, lambda zero, slot: F.when(slot.isin(own_slots), 1.0).otherwise(zero))
-    numbers = input_vector(learn_inputs(examples, replace(features, categorical=())))
-    return placed.select(*rows.columns, F.concat(indicators, numbers).alias("features"))
+    return rows.withColumn("features", input_vector(learn_inputs(examples, features)))

@@ -29,6 +29,25 @@ def carry_gpa(records: DataFrame) -> DataFrame:
     )
 
 
+def standings(records: DataFrame) -> DataFrame:
+    """Each student's latest semester and CGPA within a run, and their history of being at risk.
+
+    ``risk_streak`` counts the consecutive at-risk semesters that end with the latest; a gap breaks it.
+    """
+    risky_semester = F.when(F.col(LABEL) == 1, F.col("semester"))
+    students = semester_view(records, RUN_SEMESTER).groupBy("run_id", "student_id")
+    summaries = students.agg(
+        F.count("*").alias("n_semesters"),
+        F.count(risky_semester).alias("n_at_risk"),
+        F.max("semester").alias("last_semester"),
+        F.max_by("cgpa_this_semester", "semester").alias("last_cgpa"),
+        F.min(risky_semester).alias("first_risk_semester"),
+        F.sort_array(F.collect_list(risky_semester), asc=False).alias("risky"),
+    )
+    unbroken = F.filter("risky", lambda semester, steps_back: semester == F.col("last_semester") - steps_back)
+    return summaries.withColumn("risk_streak", F.size(unbroken).cast("long")).drop("risky")
+
+
 def with_next_label(semesters: DataFrame) -> DataFrame:
     """Keep the semesters that a labelled one follows directly, adding its label as ``next_at_risk``."""
     timeline = _student_timeline()

@@ -46,6 +46,18 @@ def newest_entry_per_kind(registry: DataFrame, artifacts: DataFrame) -> DataFram
     return saved.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
+def saved_versions(registry: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """The first entry of each version, with its ``model_kind``, if its artifact still exists."""
+    place = F.row_number().over(Window.partitionBy("version").orderBy("entry_no"))
+    firsts = entries(registry).withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return _with_model_kind(firsts, artifacts, "inner")
+
+
+def is_latest(registry: DataFrame, version: Column) -> Column:
+    """Whether a version is that of the entry in production."""
+    return version.eqNullSafe(latest_entry(registry).select("version").scalar())
+
+
 def next_version(artifacts: DataFrame) -> DataFrame:
     """One row: the version after the highest that was ever saved, whether or not it was registered."""
     saved_version = F.regexp_extract("model_path", r"_v([0-9]+)\z", 1).try_cast("long")
@@ -101,6 +113,26 @@ def top_risk_factors(registry: DataFrame, artifacts: DataFrame, top_n: int = TOP
     return ranked.where(F.col("importance_rank") <= top_n).select("feature", "importance", "importance_rank")
 
 
+def importances_by_version(registry: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """Every input of every ``saved_versions`` model, with its rank there and in the saved version before."""
+    versions = saved_versions(registry, artifacts).withColumn(
+        "previous_version", F.lag("version").over(Window.orderBy("version"))
+    )
+    inputs = versions.join(artifacts.select("model_path", F.inline("features")), "model_path")
+    same_input = Window.partitionBy("feature").orderBy("version")
+    was_in_previous = F.lag("version").over(same_input) == F.col("previous_version")
+    return with_importance_rank(inputs, "version").select(
+        F.col("version").alias("model_version"),
+        "feature",
+        "source_column",
+        "model_kind",
+        is_latest(registry, F.col("version")).alias("is_latest"),
+        "importance",
+        "importance_rank",
+        F.when(was_in_previous, F.lag("importance_rank").over(same_input)).alias("previous_rank"),
+    )
+
+
 def new_entries(registry: DataFrame, winners: DataFrame, trained_at: str) -> DataFrame:
     """Registry entries, numbered on from the last, for evaluated ``winners`` that have their ``version``."""
     last_entry_no = registry.agg(or_zero(F.max("entry_no"))).scalar()

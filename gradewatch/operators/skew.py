@@ -24,17 +24,24 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
+    size_column: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key that may be too large to broadcast.
 
     The rows of a hot key are spread over all join tasks, each of which gets a copy of the key's lookup
     row. Adaptive execution cannot do this when the lookup side is an aggregate on the join key, as it
     mostly is here. Hot keys are found by a probe that runs at once; it affects balance, never the result.
+    A pinned lookup that knows how many rows each key has names that ``size_column``, which saves the probe.
     ``how`` is any join type that keeps no unmatched lookup rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of type {how}")
-    hot_hashes = _hot_key_hashes(rows, keys, hot_key_rows)
+    if size_column:
+        sizes = lookup.select(F.xxhash64(*keys).alias("key_hash"), F.col(size_column).alias("size"))
+    else:
+        sizes = _estimated_sizes(rows, keys, min(1.0, _PROBE_ROWS / hot_key_rows))
+    hottest = sizes.where(F.col("size") >= hot_key_rows).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
+    hot_hashes = [row.key_hash for row in hottest.collect()]
     if not hot_hashes:
         return rows.join(lookup, list(keys), how)
 
@@ -46,8 +53,6 @@ def lookup_join(
     return salted_rows.join(salted_lookup, [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> list[int]:
-    share = min(1.0, _PROBE_ROWS / hot_key_rows)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hottest = sizes.where(F.col("count") >= hot_key_rows * share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.key_hash for row in hottest.collect()]
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
+    sampled = rows.select(*keys).sample(share, seed=0)
+    return sampled.groupBy(F.xxhash64(*keys).alias("key_hash")).agg((F.count("*") / share).alias("size"))

@@ -40,17 +40,23 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per data line with ``readable`` and the typed ``VALUE_COLUMNS``, all null if it is not.
+    """The ``parse_lines`` of every file in ``headers``, with the file's ``missing_columns``."""
+    return parse_lines(data_lines(lines, headers), "missing_columns")
 
-    ``line_text`` and the file's ``missing_columns`` come along. ``headers`` are the ``file_headers``.
+
+def data_lines(lines: DataFrame, headers: DataFrame, size_column: str | None = None) -> DataFrame:
+    """The data lines of some ``file_headers``, with those columns and the ``positions`` of the ``VALUE_COLUMNS``.
+
+    Pinned headers can tell the join which files are large through ``size_column``.
     """
     positions = F.transform(F.lit(list(VALUE_COLUMNS)), lambda name: F.array_position("header", name) - 1)
-    layouts = headers.select(
-        "file_name", "header_no", "n_columns", "missing_columns", positions.cast("array<int>").alias("positions")
-    )
-    filled_lines = lookup_join(lines.where(F.col("line_text") != ""), layouts, ["file_name"])
-    data_lines = filled_lines.where(F.col("line_no") > F.col("header_no"))
+    layouts = headers.withColumn("positions", positions.cast("array<int>"))
+    filled_lines = lookup_join(lines.where(F.col("line_text") != ""), layouts, ["file_name"], size_column=size_column)
+    return filled_lines.where(F.col("line_no") > F.col("header_no"))
+
 
+def parse_lines(some_data_lines: DataFrame, *kept: str) -> DataFrame:
+    """Each line with ``readable``, the typed ``VALUE_COLUMNS`` (all null if it is not) and the ``kept`` columns."""
     line = F.col("line_text")
     numeric_texts = F.slice("texts", len(TEXT_COLUMNS) + 1, len(NUMERIC_FEATURES))
     readable = (
@@ -59,7 +65,7 @@ def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
         & (F.size(F.array_compact("numbers")) == F.size(F.array_compact(numeric_texts)))
     )
     parsed = (
-        data_lines.withColumn("fields", split_fields(line))
+        some_data_lines.withColumn("fields", split_fields(line))
         .withColumn("texts", F.transform("positions", lambda position: unless_missing(F.get("fields", position))))
         .withColumn("numbers", F.transform(numeric_texts, _number))
         .withColumn("readable", computed_once(readable))
@@ -68,7 +74,7 @@ def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return parsed.selectExpr(
         *LINE_KEY,
         "line_text",
-        "missing_columns",
+        *kept,
         "readable",
         *(f"get(texts, {index}) AS {name}" for index, name in enumerate(TEXT_COLUMNS)),
         *(f"get(numbers, {index}) AS {name}" for index, name in enumerate(NUMERIC_FEATURES)),

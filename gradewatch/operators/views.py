@@ -43,8 +43,13 @@ def semester_view(records: DataFrame, keys: Sequence[str] = STUDENT_SEMESTER) ->
 
 
 def view_partials(records: DataFrame, keys: Sequence[str] = STUDENT_SEMESTER) -> DataFrame:
-    """Collapse course rows into ``PARTIAL_COLUMNS``."""
-    rows = identified(records).withColumn("cgpa_this_semester", present("cgpa_this_semester"))
+    """Collapse the course rows that name their student and semester into ``PARTIAL_COLUMNS``."""
+    return collapse(identified(records), keys)
+
+
+def collapse(records: DataFrame, keys: Sequence[str] = STUDENT_SEMESTER) -> DataFrame:
+    """Collapse all course rows into ``PARTIAL_COLUMNS``; null is a key like any other."""
+    rows = records.withColumn("cgpa_this_semester", present("cgpa_this_semester"))
     return rows.groupBy(*keys).agg(
         F.count("*").alias("n_records"),
         F.max(LABEL).alias(LABEL),

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewatch.jobs.dashboard import in_long_form, refresh_dashboard
+from gradewatch.jobs.standings import publish_standings
 from gradewatch.jobs.stored_view import StoredSemesterView
 from gradewatch.operators import correlation, progression, reports
 from gradewatch.operators.ledger import flag_pending_records
-from gradewatch.operators.views import semester_view
+from gradewatch.operators.views import VIEW_SOURCES, semester_view
 from gradewatch.plans.workspace import Workspace
 from gradewatch.schema import RUN_SEMESTER
 from gradewatch.sources.tables import TableFolder
@@ -21,7 +22,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every table behind the dashboard and list all of its numbers."""
     work = Workspace(spark, data_dir)
     records = work.tables.read_or_empty("academic_records")
-    return in_long_form(refresh_dashboard(records, work.tables.catalog(), work.output))
+    return in_long_form(refresh_dashboard(records, work.tables.catalog(), work.export))
 
 
 def student_semester_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,18 +38,18 @@ def run_semester_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def semester_view_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the view of the earlier runs, merge the pending ones in, and show what that did to each row."""
     work = Workspace(spark, data_dir)
-    records = flag_pending_records(_records(spark, data_dir), work.tables.flagged_ledger())
-    is_new = F.col("is_pending").eqNullSafe(True)
+    earlier, pending = work.split_records("run_id", *VIEW_SOURCES)
     view = StoredSemesterView(spark, work.output.path)
-    earlier_runs = view.merge(records.where(~is_new))
-    view.merge(records.where(is_new))
+    earlier_runs = view.merge(earlier)
+    view.merge(pending)
     return view.read(since_merge=earlier_runs)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: records, students, at-risk rate and the latest model's ROC-AUC."""
     tables = TableFolder(spark, data_dir)
-    return reports.headline_figures(tables.read("academic_records"), tables.read("model_registry"))
+    semesters = reports.semester_sizes(tables.read("academic_records"))
+    return reports.headline_figures(semesters, tables.read("model_registry"))
 
 
 def approx_student_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +95,12 @@ def previous_gpa_carry(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often students fall into risk, stay there or recover from one semester to the next."""
     return progression.transitions(_records(spark, data_dir))
+
+
+def publish_student_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every student's standing before and after the pending runs arrive, and read what the path holds."""
+    work = Workspace(spark, data_dir)
+    records = work.tables.read("academic_records")
+    flagged = flag_pending_records(records, work.tables.flagged_ledger())
+    publish_standings(flagged.where(~F.col("is_pending").eqNullSafe(True)), work.export)
+    return publish_standings(records, work.export)

@@ -110,3 +110,15 @@ FROM (
     FROM labelled AS earlier JOIN labelled AS later USING (run_id, student_id)
     WHERE later.semester = earlier.semester::BIGINT + 1 GROUP BY ALL)
 """
+
+STUDENT_STANDINGS = f"""
+WITH counted AS (
+    SELECT *, count(*) FILTER (scholarship_at_risk = 1) OVER from_the_end AS risky_since,
+           max(semester) OVER from_the_end - semester + 1 AS semesters_since
+    FROM ({RUN_SEMESTER_VIEW}) WINDOW from_the_end AS (PARTITION BY run_id, student_id ORDER BY semester DESC))
+SELECT run_id, student_id, count(*) AS n_semesters, max(risky_since) AS n_at_risk, max(semester) AS last_semester,
+       first(cgpa_this_semester ORDER BY semester DESC) AS last_cgpa,
+       min(semester) FILTER (scholarship_at_risk = 1) AS first_risk_semester,
+       count(*) FILTER (risky_since = semesters_since) AS risk_streak
+FROM counted GROUP BY run_id, student_id
+"""

@@ -10,6 +10,7 @@ from gradewatch.plans import (
     evaluation,
     features,
     marks,
+    monitoring,
     registry,
     scoring,
     store,
@@ -19,7 +20,20 @@ from gradewatch.plans import (
     what_if,
 )
 
-_MODULES = (marks, store, dashboard, features, training, evaluation, registry, uploads, scoring, what_if, streams)
+_MODULES = (
+    marks,
+    store,
+    dashboard,
+    features,
+    training,
+    evaluation,
+    registry,
+    monitoring,
+    uploads,
+    scoring,
+    what_if,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

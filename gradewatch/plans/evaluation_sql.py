@@ -6,7 +6,7 @@ _RATES = f"""{ratio_or_zero("tp", "tp + fp")} AS "precision", {ratio_or_zero("tp
              {ratio_or_zero("2 * tp", "2 * tp + fp + fn")} AS f1"""
 
 
-def _quality(scores: str, group: str) -> str:
+def quality(scores: str, group: str) -> str:
     """Counts, rates and the ROC-AUC, the last from the sum of the positives' average ranks."""
     return f"""
     SELECT *, {_RATES},
@@ -25,7 +25,7 @@ def _quality(scores: str, group: str) -> str:
         GROUP BY {group})"""
 
 
-_CANDIDATES = _quality("holdout_scores", "trial_id, model_name")
+_CANDIDATES = quality("holdout_scores", "trial_id, model_name")
 
 CLASSIFICATION_METRICS = f"""
 SELECT trial_id, model_name, tn, fp, fn, tp, [[tn, fp], [fn, tp]] AS confusion_matrix, "precision", recall, f1
@@ -71,7 +71,7 @@ FROM (
 
 METRICS_BY_RUN = f"""
 SELECT trial_id, model_name, run_id, n_rows, n_positive AS n_at_risk, "precision", recall, roc_auc
-FROM ({_quality("holdout_scores", "trial_id, model_name, run_id")})
+FROM ({quality("holdout_scores", "trial_id, model_name, run_id")})
 """
 
 METRICS_BY_INCOME_BRACKET = f"""
@@ -82,5 +82,5 @@ placed AS (
     SELECT *, coalesce(bracket, 'unknown') AS family_income_bracket
     FROM holdout_scores LEFT JOIN brackets USING (run_id, student_id, semester))
 SELECT trial_id, model_name, family_income_bracket, n_rows, n_positive AS n_at_risk, "precision", recall, roc_auc
-FROM ({_quality("placed", "trial_id, model_name, family_income_bracket")})
+FROM ({quality("placed", "trial_id, model_name, family_income_bracket")})
 """

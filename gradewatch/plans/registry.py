@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewatch.jobs import training
+from gradewatch.jobs import trials
 from gradewatch.operators import registry
 from gradewatch.plans.workspace import Workspace
 from gradewatch.sources.tables import TableFolder
@@ -25,9 +25,14 @@ def top_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.top_risk_factors(catalog.registry, catalog.artifacts)
 
 
+def registered_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full importance table of every registered model, and how each input's rank moved between versions."""
+    catalog = TableFolder(spark, data_dir).catalog()
+    return registry.importances_by_version(catalog.registry, catalog.artifacts)
+
+
 def register_trial_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each finished trial's winner to a copy of the registry, and read the registry back."""
+    """Add each finished trial's winner to a copy of the registry that production never uses, and read it back."""
     work = Workspace(spark, data_dir)
-    work.copy_models()
-    training.register_trial_winners(work.tables.read("holdout_scores"), work.models)
-    return work.models.catalog().registry.select("entry_no", "version", "trial_id", "selected_model", "metrics.*")
+    listed = trials.register_trial_winners(work.tables.read("holdout_scores"), work.tables.catalog(), work.output)
+    return listed.select("entry_no", "version", "trial_id", "selected_model", "metrics.*")

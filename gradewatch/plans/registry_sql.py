@@ -8,6 +8,10 @@ FROM model_registry
 """
 LATEST_ENTRY = f"SELECT * FROM ({ENTRIES}) ORDER BY version DESC, entry_no LIMIT 1"
 LATEST_MODEL = f"SELECT * FROM ({LATEST_ENTRY}) JOIN model_artifacts USING (model_path)"
+SAVED_VERSIONS = f"""
+SELECT * FROM (SELECT DISTINCT ON (version) * FROM ({ENTRIES}) ORDER BY version, entry_no)
+JOIN model_artifacts USING (model_path)
+"""
 _LAST_SAVED_VERSION = "(SELECT coalesce(max(regexp_extract(model_path, '[0-9]+$')::BIGINT), 0) FROM model_artifacts)"
 
 MODEL_HISTORY = """
@@ -34,6 +38,20 @@ FROM (SELECT unnest(features, recursive := true) FROM ({LATEST_MODEL}))
 QUALIFY importance_rank <= 12
 """
 
+IMPORTANCES_BY_VERSION = f"""
+WITH ranked AS (
+    SELECT version AS model_version, feature, source_column, model_kind,
+           version = (SELECT version FROM ({LATEST_ENTRY})) AS is_latest, importance,
+           row_number() OVER (PARTITION BY version ORDER BY importance DESC, feature)::INT AS importance_rank
+    FROM (SELECT version, model_kind, unnest(features, recursive := true) FROM ({SAVED_VERSIONS})))
+SELECT *, (
+    SELECT earlier.importance_rank FROM ranked AS earlier
+    WHERE earlier.feature = own.feature
+      AND earlier.model_version = (SELECT max(version) FROM ({SAVED_VERSIONS}) WHERE version < own.model_version)
+) AS previous_rank
+FROM ranked AS own
+"""
+
 REGISTRY_WITH_TRIAL_WINNERS = f"""
 SELECT entry_no, version, NULL::VARCHAR AS trial_id, selected_model, unnest(metrics) FROM model_registry
 UNION ALL

@@ -12,7 +12,7 @@ def score_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every request with the model in production, and write the table with all its columns."""
     work = Workspace(spark, data_dir)
     scored = scoring.score(work.tables.read("scoring_rows"), work.tables.catalog().latest())
-    written = work.output.publish(scored=scored)["scored"]
+    written = work.export.publish(scored=scored)["scored"]
     return written.select("request_id", *STUDENT_SEMESTER, "course_id", "model_version", PROBABILITY, PREDICTION)
 
 

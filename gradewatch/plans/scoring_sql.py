@@ -9,26 +9,32 @@ def probabilities(rows: str, key: str, models: str = LATEST_MODEL) -> str:
     """The probability that each of ``models`` gives each of ``rows``, which ``key`` tells apart."""
     return f"""
     WITH RECURSIVE models AS ({models}),
+    artifacts AS (SELECT * FROM model_artifacts SEMI JOIN models USING (model_path)),
     slots AS (
         SELECT model_path, generate_subscripts(features, 1) - 1 AS feature_no, unnest(features, recursive := true)
-        FROM models),
-    nodes AS (
-        SELECT model_path, tree_no, generate_subscripts(tree, 1) - 1 AS node_no, unnest(tree, recursive := true)
-        FROM (SELECT model_path, generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree FROM models)),
-    inputs AS MATERIALIZED (
+        FROM artifacts),
+    forest AS (SELECT model_path, unnest(trees) AS tree FROM artifacts),
+    levels AS (
+        SELECT tree, tree[1] AS node, 0 AS depth FROM forest
+        UNION ALL
+        SELECT tree, unnest([tree[node.left_node + 1], tree[node.right_node + 1]]), depth + 1
+        FROM levels WHERE node.feature_no >= 0),
+    inputs AS (
         SELECT {key}, model_path, feature_no, weight,
                coalesce(amount, (feature = 'cat__' || source_column || '_' || category)::DOUBLE, fill_value) AS x
         FROM ({feature_cells(rows, key)}) JOIN slots USING (source_column)),
-    linear AS MATERIALIZED (SELECT {key}, model_path, sum(weight * x) AS weighted FROM inputs GROUP BY ALL),
-    walk AS (
-        SELECT {key}, model_path, tree_no, node_no FROM linear JOIN nodes USING (model_path) WHERE node_no = 0
-        UNION ALL
-        SELECT {key}, model_path, tree_no, CASE WHEN x <= threshold THEN left_node ELSE right_node END
-        FROM walk JOIN nodes USING (model_path, tree_no, node_no)
-        JOIN inputs USING ({key}, model_path, feature_no)),
+    linear AS MATERIALIZED (
+        SELECT {key}, model_path, sum(weight * x) AS weighted, list(x ORDER BY feature_no) AS xs
+        FROM inputs GROUP BY ALL),
+    walks AS (
+        SELECT {key}, model_path, tree[list_reduce(
+            range(1, (SELECT max(depth) + 2 FROM levels)),
+            lambda n, step: CASE WHEN tree[n].feature_no = -1 THEN n
+                                 WHEN xs[tree[n].feature_no + 1] <= tree[n].threshold THEN tree[n].left_node + 1
+                                 ELSE tree[n].right_node + 1 END)].leaf_value AS leaf_value
+        FROM linear JOIN forest USING (model_path)),
     leaves AS (
-        SELECT {key}, model_path, sum(leaf_value) AS leaf_sum, avg(leaf_value) AS leaf_mean
-        FROM walk JOIN nodes USING (model_path, tree_no, node_no) WHERE feature_no = -1 GROUP BY ALL)
+        SELECT {key}, model_path, sum(leaf_value) AS leaf_sum, avg(leaf_value) AS leaf_mean FROM walks GROUP BY ALL)
     SELECT {key}, model_kind, version AS model_version,
            CASE model_kind WHEN 'logistic_regression' THEN 1 / (1 + exp(-(intercept + weighted)))
                            WHEN 'gradient_boosting' THEN 1 / (1 + exp(-(intercept + leaf_sum)))

@@ -3,29 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewatch.jobs.ingestion import ingest, store_status
+from gradewatch.jobs.repair import flag_recomputed, repair
 from gradewatch.operators import audits, ledger
 from gradewatch.plans.workspace import Workspace
+from gradewatch.schema import COURSE_ROW, LABEL
 from gradewatch.sources.tables import TableFolder
 
 
 def ingest_baseline_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a fresh store from the delivered marks, export each batch as CSV, and summarise each run."""
     work = Workspace(spark, data_dir)
-    return ingest(work.tables.read("course_marks"), work.store, work.output, reset=True).summary()
+    return ingest(work.tables.read("course_marks"), work.store, work.export, reset=True).summary()
 
 
 def ingest_append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivered marks to a copy of the store, and show every run's size afterwards."""
     work = Workspace(spark, data_dir)
     work.copy_store()
-    return store_status(work.store, ingest(work.tables.read("course_marks"), work.store, work.output))
+    return store_status(work.store, ingest(work.tables.read("course_marks"), work.store, work.export))
 
 
 def run_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger with the delivered batches merged in, each replacing its run's earlier entry."""
     work = Workspace(spark, data_dir)
     writes = ledger.delivered_runs(work.tables.read("course_marks"))
-    return work.output.publish(ledger=ledger.upsert_runs(work.tables.read("data_runs"), writes))["ledger"]
+    return work.export.publish(ledger=ledger.upsert_runs(work.tables.read("data_runs"), writes))["ledger"]
 
 
 def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +67,14 @@ def student_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_semester_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Student-semesters whose stored label no longer follows from their stored rows, and would mislead training."""
+    """Student-semesters whose stored label is absent or no longer follows from their stored rows, and why."""
     return audits.stale_labels(TableFolder(spark, data_dir).read("academic_records"))
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop superseded course rows from a copy of the store, relabel its complete semesters and mend its ledger."""
+    work = Workspace(spark, data_dir)
+    work.copy_store()
+    repair(work.store)
+    results = ("cgpa_this_semester", "cgpa_trend", "failed_courses_this_semester", LABEL)
+    return flag_recomputed(work.store.records()).select("record_id", *COURSE_ROW, "recomputed", *results)

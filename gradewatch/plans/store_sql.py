@@ -1,6 +1,6 @@
 """The queries over the record store and its ledger, stated in DuckDB SQL."""
 
-from gradewatch.plans.common_sql import IDENTIFIED, for_each, present
+from gradewatch.plans.common_sql import IDENTIFIED, for_each, present, rounded
 from gradewatch.plans.marks_sql import LABELLED_COURSE_ROWS, SEMESTER_RISK_LABELS, semester_results
 from gradewatch.schema import ACADEMIC_RECORDS, LABEL, NUMERIC_FEATURES
 
@@ -93,9 +93,54 @@ FROM academic_records LEFT JOIN meetings USING (student_id)
 WHERE student_id IS NOT NULL GROUP BY student_id HAVING n_runs > 1
 """
 
+
+def _labels_with_gaps_as(points: int, attendance: int, grade: str, credits_if_low: int) -> str:
+    """Each semester's label with every missing value filled; missing credits are 2 or 4, by the row's points."""
+    filled = f"""(
+    SELECT * REPLACE (
+        coalesce(grade_point, {points}) AS grade_point, coalesce(grade_category, '{grade}') AS grade_category,
+        coalesce({present("attendance_rate")}, {attendance}) AS attendance_rate,
+        coalesce(credit_value, if(coalesce(grade_point, {points}) < 6, {credits_if_low}, 6 - {credits_if_low}))
+            AS credit_value)
+    FROM academic_records)"""
+    return f"(SELECT run_id, student_id, semester, scholarship_at_risk AS at_risk FROM ({semester_results(filled)}))"
+
+
 STALE_LABELS = f"""
-SELECT * FROM ({semester_results("academic_records")})
-JOIN (SELECT run_id, student_id, semester, max(scholarship_at_risk) AS stored_label FROM academic_records GROUP BY ALL)
-    USING (run_id, student_id, semester)
-WHERE stored_label IS DISTINCT FROM scholarship_at_risk
+WITH stored AS (
+    SELECT run_id, student_id, semester, list(scholarship_at_risk) AS labels,
+           bool_or(grade_point IS NOT NULL AND credit_value IS NOT NULL) AS has_cgpa
+    FROM academic_records GROUP BY ALL)
+SELECT run_id, student_id, semester, n_courses, total_credits, if(has_cgpa, cgpa, NULL) AS cgpa, mean_attendance,
+       failed_courses, if(best.at_risk = worst.at_risk, best.at_risk, NULL) AS scholarship_at_risk,
+       list_max(labels) AS stored_label,
+       CASE WHEN stored_label IS NULL THEN 'unlabelled' WHEN best.at_risk = worst.at_risk THEN 'stale'
+            ELSE 'unverifiable' END AS reason
+FROM ({semester_results("academic_records")}) AS given
+JOIN stored USING (run_id, student_id, semester)
+JOIN {_labels_with_gaps_as(10, 100, "A+", 2)} AS best USING (run_id, student_id, semester)
+JOIN {_labels_with_gaps_as(0, 35, "NC", 4)} AS worst USING (run_id, student_id, semester)
+WHERE stored_label IS NULL
+   OR list_contains(labels, 1 - if(best.at_risk = worst.at_risk, best.at_risk, given.scholarship_at_risk))
+"""
+
+_STORED_CGPA = rounded("cgpa", 3, "round_even")
+REPAIRED_RECORDS = f"""
+WITH kept AS (
+    SELECT * FROM academic_records AS own
+    WHERE NOT EXISTS (
+        SELECT 1 FROM academic_records AS later
+        WHERE later.run_id = own.run_id AND later.student_id = own.student_id AND later.semester = own.semester
+          AND later.course_id = own.course_id AND later.record_id > own.record_id)),
+gaps AS (
+    SELECT * FROM kept
+    WHERE course_id || grade_category IS NULL OR credit_value + grade_point + {present("attendance_rate")} IS NULL),
+anew AS (SELECT * FROM ({semester_results("kept")}) ANTI JOIN gaps USING (run_id, student_id, semester))
+SELECT record_id, run_id, student_id, semester, course_id, n_courses IS NOT NULL AS recomputed,
+       if(recomputed, {_STORED_CGPA}, cgpa_this_semester) AS cgpa_this_semester,
+       if(recomputed, {rounded(present(_STORED_CGPA + " - previous_sem_gpa"), 3, "round_even")}, cgpa_trend)
+           AS cgpa_trend,
+       if(recomputed, failed_courses::INT, failed_courses_this_semester) AS failed_courses_this_semester,
+       if(recomputed, anew.scholarship_at_risk, kept.scholarship_at_risk) AS scholarship_at_risk
+FROM kept LEFT JOIN anew USING (run_id, student_id, semester)
 """

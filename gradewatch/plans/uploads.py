@@ -19,7 +19,7 @@ def upload_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded files with differing headers as one typed table, with unreadable lines quarantined."""
     work = Workspace(spark, data_dir)
-    return load_uploads(work.tables.read("upload_lines"), work.output)
+    return load_uploads(work.tables.read("upload_lines"), work.export)
 
 
 def upload_trend_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +31,12 @@ def upload_trend_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score uploaded files with the latest model and write them back as CSV with the result."""
     work = Workspace(spark, data_dir)
-    return score_uploads(work.tables.read("upload_lines"), work.tables.catalog().latest(), work.output)
+    return score_uploads(work.tables.read("upload_lines"), work.tables.catalog().latest(), work.export)
 
 
 def scoring_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the score requests as CSV and read them back, with no text or number damaged."""
     work = Workspace(spark, data_dir)
-    with work.output.commit() as commit:
-        write_csv(work.tables.read("scoring_rows"), commit.replacement_folder("requests"))
-    (exported,) = work.output.parts("requests")
-    return read_csv(spark, exported, SCORING_ROWS)
+    with work.export.replacement("requests") as folder:
+        write_csv(work.tables.read("scoring_rows"), folder)
+    return read_csv(spark, work.export.path, SCORING_ROWS)

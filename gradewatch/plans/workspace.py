@@ -1,18 +1,21 @@
 """A place for a query to run a job without touching its input tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradewatch.operators.ledger import flag_pending_records
 from gradewatch.session import scratch_folder
 from gradewatch.sources.journal import Journal
 from gradewatch.sources.models_folder import ModelsFolder
+from gradewatch.sources.publication import Publication
 from gradewatch.sources.record_store import RecordStore
 from gradewatch.sources.tables import TableFolder
 
 
 class Workspace:
-    """Input tables, plus an empty store, models folder and output folder in the cluster's shared folder.
+    """Input tables, plus an empty store, models folder, ``output`` for streams and ``export`` for other results.
 
-    The folders outlive the query, because its result is read from them.
+    The folders lie in the cluster's shared folder and outlive the query, because its result is read from them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
@@ -21,6 +24,15 @@ class Workspace:
         self.store = RecordStore(spark, f"{self.path}/store")
         self.models = ModelsFolder(spark, f"{self.path}/models")
         self.output = Journal(spark, f"{self.path}/output")
+        self.export = Publication(spark, f"{self.path}/export")
+
+    def split_records(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """Write the records of the earlier and of the pending runs as separate files in one pass, and return both."""
+        flagged = flag_pending_records(self.tables.read("academic_records"), self.tables.flagged_ledger())
+        sides = flagged.select(*columns, F.col("is_pending").eqNullSafe(True).alias("is_pending"))
+        sides.write.partitionBy("is_pending").parquet(f"{self.path}/arrivals")
+        written = self.tables.spark.read.schema(sides.schema).parquet(f"{self.path}/arrivals")
+        return written.where(~F.col("is_pending")).select(*columns), written.where("is_pending").select(*columns)
 
     def copy_store(self) -> None:
         """Fill the store with the input records and their ledger."""

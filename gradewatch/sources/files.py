@@ -21,8 +21,29 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
+def find_last(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the paths that ``find`` would give, without fetching the others."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    matches = file_system.globStatus(hadoop_path)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str] | None:
+    """The names of what a folder holds, or None if there is nothing at that path."""
+    file_system, hadoop_path = _locate(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return None
+    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file unless the path exists."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not taken yet."""
+    """Give a file or folder a name that is not taken yet."""
     file_system, source_path = _locate(spark, source)
     _, target_path = _locate(spark, target)
     if file_system.exists(target_path) or not file_system.rename(source_path, target_path):

@@ -7,7 +7,7 @@ numbered commit::
     store/00000002-week_12/records.added/part-*.parquet      adds to it
 
 So a stop leaves either the old state or the new one, a commit's token tells a restarted job that its work
-is done, and readers keep the state they started with. Earlier commits are never changed or deleted. A
+is done, and readers keep the state they started with. Committed rows are never changed or deleted. A
 folder has one writer at a time and must lie on a file system that renames folders atomically.
 """
 
@@ -30,6 +30,7 @@ MAX_PARTS = 16
 
 _NUMBER_DIGITS = 8
 _ANY_NUMBER = "[0-9]" * _NUMBER_DIGITS
+_OPEN, _CLOSED = ".open", ".closed"
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,8 @@ class Journal:
 
     def last_commit(self) -> int:
         """The number of the newest commit; 0 if there is none."""
-        commits = files.find(self.spark, f"{self.path}/{_ANY_NUMBER}-*")
-        return int(commits[-1].rpartition("/")[2][:_NUMBER_DIGITS]) if commits else 0
+        newest = files.find_last(self.spark, f"{self.path}/{_ANY_NUMBER}-*")
+        return int(newest.rpartition("/")[2][:_NUMBER_DIGITS]) if newest else 0
 
     def has(self, token: str) -> bool:
         """Whether a commit was made under ``token``."""
@@ -67,10 +68,18 @@ class Journal:
         return f"{self.path}/{_ANY_NUMBER}-*/{name}.*"
 
     def parts(self, name: str) -> list[str]:
-        """The folders that make up a table now, oldest first."""
-        written = files.find(self.spark, self.pattern(name))
-        start = max((index for index, part in enumerate(written) if part.endswith(".whole")), default=0)
-        return written[start:]
+        """The folders that make up a table now, oldest first.
+
+        Commits are opened a hundred at a time, from the newest back to the one that last replaced the table.
+        """
+        newest_first = []
+        for hundreds in range(self.last_commit() // 100, -1, -1):
+            commits = f"{self.path}/{hundreds:0{_NUMBER_DIGITS - 2}d}[0-9][0-9]-*"
+            for part in reversed(files.find(self.spark, f"{commits}/{name}.*")):
+                newest_first.append(part)
+                if part.endswith(".whole"):
+                    return newest_first[::-1]
+        return newest_first[::-1]
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now, empty if it was never written; only the rows of ``keys`` if given."""
@@ -90,6 +99,21 @@ class Journal:
         parts = [part for part in self.parts(table.name) if part.split("/")[-2][_NUMBER_DIGITS:] == made_under_token]
         return table.load(self.spark, *parts) if parts else None
 
+    def read_commit(self, table: Table, token: str) -> DataFrame:
+        """What the last commit under ``token`` wrote to a table, even if that has been replaced since."""
+        pattern = f"{self.path}/{_ANY_NUMBER}-{_checked(token)}/{table.name}.*"
+        return table.load(self.spark, files.find_last(self.spark, pattern))
+
+    def open_notes(self) -> dict[str, str]:
+        """The notes that commits have left and nobody has closed, each with its commit's token."""
+        paths = (path.split("/") for path in files.find(self.spark, f"{self.path}/{_ANY_NUMBER}-*/_*{_OPEN}"))
+        return {name[1:].removesuffix(_OPEN): commit[_NUMBER_DIGITS + 1 :] for *_, commit, name in paths}
+
+    def close_notes(self, token: str) -> None:
+        """Record that whatever had to follow the commit under ``token`` is done."""
+        for path in files.find(self.spark, f"{self.path}/{_ANY_NUMBER}-{_checked(token)}/_*{_OPEN}"):
+            files.rename(self.spark, path, path.removesuffix(_OPEN) + _CLOSED)
+
     def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace the named Parquet tables in one commit, and return them as written."""
         declared = {name: Table(name, rows.schema) for name, rows in tables.items()}
@@ -117,13 +141,13 @@ class Commit:
     number: int
     folder: str
 
-    def replacement_folder(self, name: str) -> str:
-        """Where to write files of any layout that replace the earlier output called ``name``."""
-        return f"{self.folder}/{name}.whole"
+    def leave_note(self, note: str) -> None:
+        """Say that the job has more to do after this commit, in a word by which a restart knows it."""
+        files.touch(self.journal.spark, f"{self.folder}/_{_checked(note)}{_OPEN}")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._write(table, rows, self.replacement_folder(table.name))
+        return self._write(table, rows, f"{self.folder}/{table.name}.whole")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""

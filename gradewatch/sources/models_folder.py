@@ -2,9 +2,7 @@
 
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradewatch.models.catalog import ModelCatalog, RegisteredModel
 from gradewatch.models.risk_model import RiskModel
@@ -21,6 +19,15 @@ MARKER = Table("marker", struct_of(marker_text=TEXT), file_format="json")
 _MAX_INLINE_BYTES = 1 << 20
 
 
+def artifact_frame(spark: SparkSession, model: RiskModel, model_path: str) -> DataFrame:
+    """A model as the single row of an artifacts table, ready to be written."""
+    artifact = model.to_artifact(model_path)
+    if artifact.nbytes <= _MAX_INLINE_BYTES:
+        return spark.createDataFrame(artifact, MODEL_ARTIFACTS)
+    shipped = spark.sparkContext.broadcast(artifact)
+    return spark.range(1, numPartitions=1).mapInArrow(lambda _: shipped.value.to_batches(), MODEL_ARTIFACTS)
+
+
 class ModelsFolder:
     """Artifacts and registry entries are only ever added. An absent folder reads as empty."""
 
@@ -47,24 +54,16 @@ class ModelsFolder:
             commit.replace(REGISTRY, catalog.registry)
 
     def next_version(self) -> int:
-        """The version after every saved artifact and every trial winner, which is listed without one."""
-        catalog = self.catalog()
-        after_trials = catalog.registry.where(F.isnotnull("trial_id")).select(F.col("version") + 1)
-        return next_version(catalog.artifacts).union(after_trials).agg(F.max("next_version")).first()[0]
+        """The version after every saved artifact, registered or not."""
+        return next_version(self.journal.read(ARTIFACTS)).first()[0]
 
     def save(self, model: RiskModel, version: int) -> str:
         """Save a model and return its ``model_path``. It is not used until it is registered."""
         model_path = f"models/risk_model_v{version}"
         with self.journal.commit() as commit:
-            commit.append(ARTIFACTS, self._as_frame(model.to_artifact(model_path)))
+            commit.append(ARTIFACTS, artifact_frame(self.spark, model, model_path))
         return model_path
 
-    def _as_frame(self, artifact: pa.Table) -> DataFrame:
-        if artifact.nbytes <= _MAX_INLINE_BYTES:
-            return self.spark.createDataFrame(artifact, MODEL_ARTIFACTS)
-        shipped = self.spark.sparkContext.broadcast(artifact)
-        return self.spark.range(1, numPartitions=1).mapInArrow(lambda _: shipped.value.to_batches(), MODEL_ARTIFACTS)
-
     def register(self, winners: DataFrame, token: str | None = None) -> None:
         """Append an entry, stamped with the UTC time, for each evaluated and versioned winner."""
         entries = new_entries(self.journal.read(REGISTRY), winners, datetime.now(UTC).isoformat())

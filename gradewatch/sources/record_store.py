@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewatch.schema import ACADEMIC_RECORDS, COURSE_MARKS, DATA_RUNS
+from gradewatch.schema import ACADEMIC_RECORDS, COURSE_MARKS, DATA_RUNS, LONG, struct_of
 from gradewatch.session import local_frame
 from gradewatch.sources.journal import Journal, Table
 from gradewatch.sources.tables import read_stored_columns, read_stream
@@ -10,10 +10,13 @@ from gradewatch.sources.tables import read_stored_columns, read_stream
 RECORDS = Table("records", ACADEMIC_RECORDS)
 LEDGER = Table("ledger", DATA_RUNS, key=("run_id",))
 SET_ASIDE = Table("set_aside", COURSE_MARKS)
+SUPERSEDED = Table(
+    "superseded", struct_of(**{field.name: field.dataType for field in ACADEMIC_RECORDS}, superseded_by=LONG)
+)
 
 
 class RecordStore:
-    """A folder whose three tables always change together. An absent store reads as empty."""
+    """A folder whose tables always change together. An absent store reads as empty."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -45,6 +48,10 @@ class RecordStore:
         """The delivered rows that name no student or no semester."""
         return self.journal.read(SET_ASIDE)
 
+    def superseded(self) -> DataFrame:
+        """The copies of course rows that repairs took out, each with the ``record_id`` that stayed."""
+        return self.journal.read(SUPERSEDED)
+
     def stream(self, table: Table) -> DataFrame:
         """Everything that commits have written or will write to one of the store's tables."""
         return read_stream(self.spark, self.journal.pattern(table.name), table.schema)

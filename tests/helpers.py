@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ from gradewatch.models.training_set import TrainingSettings
 from gradewatch.session import local_frame
 from gradewatch.sources.tables import SCHEMAS
 
+NAN = float("nan")
 # For tests of what surrounds a fit. Model quality is tested with the real settings.
 FEW_TREES = TrainingSettings(forest_trees=2, forest_depth=4, boosting_stages=2, linear_iterations=5)
 
@@ -36,6 +38,13 @@ def frame(spark, schema, rows):
     return local_frame(spark, rows, schema)
 
 
+def stored(spark, columns, rows, **in_common):
+    """Records numbered from 0 that have the named columns, and by default the same run, student and semester."""
+    defaults = {"run_id": "r", "student_id": "s", "semester": 1} | in_common
+    records = (dict(zip(columns.split(), row, strict=True), record_id=number) for number, row in enumerate(rows))
+    return frame(spark, SCHEMAS["academic_records"], [defaults | record for record in records])
+
+
 def tuples(rows, *columns):
     """The rows as sorted tuples."""
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=_sort_key)
@@ -118,3 +127,22 @@ def as_if_large(spark):
         spark,
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
     )
+
+
+@contextmanager
+def rows_read(spark):
+    """Count the rows that tasks read from files during a block; the list holds the count afterwards."""
+    context = spark.sparkContext._jsc.sc()
+    any_status, counts = spark._jvm.java.util.ArrayList(), []
+
+    def by_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(any_status, False, False, no_quantiles, any_status).iterator()
+        while stages.hasNext():
+            stage = stages.next()
+            yield stage.stageId(), stage.inputRecords()
+
+    last_before, _ = next(by_stage(), (-1, 0))
+    yield counts
+    counts.append(sum(n_rows for _, n_rows in takewhile(lambda stage: stage[0] > last_before, by_stage())))

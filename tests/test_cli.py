@@ -1,47 +1,92 @@
 """The command line, from delivered marks to a scored file."""
 
+import shutil
+
+import pandas as pd
 import pytest
+from pyspark.sql.streaming import StreamingQueryManager
 
 from gradewatch.cli import main
 from gradewatch.plans.directory import named_queries
 from gradewatch.sources.csv_files import write_csv
 from gradewatch.sources.journal import Journal
 from gradewatch.sources.models_folder import ModelsFolder
+from gradewatch.sources.record_store import RecordStore
+from gradewatch.streaming.scoring import PREDICTIONS
 from tests.awkward_tables import GOOD_LINE, HEADER
+from tests.helpers import tuples
 
 
 def run(command, *arguments, **options):
     main([command, *arguments, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
-def written(spark, folder, name):
-    return spark.read.parquet(*Journal(spark, str(folder)).parts(name))
-
-
 def test_from_a_csv_of_marks_to_scores(spark, tiny, tmp_path):
-    store, models, output = tmp_path / "store", tmp_path / "models", tmp_path / "output"
+    store, models, exports, output = (tmp_path / name for name in ("store", "models", "exports", "output"))
     write_csv(tiny.read("course_marks").drop("run_id", "recorded_at"), f"{tmp_path}/marks")
     (tmp_path / "roster.csv").write_text(f"{HEADER}\n{GOOD_LINE}\n")
 
-    run("ingest", input=tmp_path / "marks", format="csv", run_id="spring", store=store, csv=output, mode="reset")
+    run("ingest", input=tmp_path / "marks", format="csv", run_id="spring", store=store, csv=exports, mode="reset")
+    run("repair", store=store)
     run("retrain", store=store, models=models, forest_trees=1, boosting_stages=1)
     run("score", input=tmp_path / "roster.csv", models=models, output=output)
 
     assert ModelsFolder(spark, str(models)).marker() == "spring"
-    assert list(output.glob("*/batches.whole/run_id=spring/*.csv"))
-    (scored,) = output.glob("*/scored.whole/*roster.csv*/part-*")
+    assert list(exports.glob("run_id=spring/*.csv"))
+    (scored,) = output.glob("scored/*roster.csv*/part-*")
     assert scored.read_text().startswith(f"{HEADER},risk_probability,scholarship_at_risk_pred\n{GOOD_LINE},")
 
 
-def test_reports_from_imported_tables(spark, tiny, tmp_path):
-    store, models, output = tmp_path / "store", tmp_path / "models", tmp_path / "output"
+def test_reports_from_imported_tables(tiny, tmp_path):
+    store, models = tmp_path / "store", tmp_path / "models"
     run("import", tables=tiny.path, store=store, models=models)
-    run("dashboard", store=store, models=models, output=output)
-    run("what-if", input=f"{tiny.path}/what_if_profiles.parquet", models=models, output=output)
-    run("query", "kpi_summary", tables=tiny.path, output=output)
-
-    assert written(spark, output, "kpi").collect() == written(spark, output, "kpi_summary").collect()
-    assert written(spark, output, "verdicts").count() == tiny.read("what_if_profiles").count()
+    run("dashboard", store=store, models=models, output=tmp_path / "panels")
+    run("what-if", input=f"{tiny.path}/what_if_profiles.parquet", models=models, output=tmp_path / "what-if")
+    run("query", "kpi_summary", tables=tiny.path, output=tmp_path / "report")
+    run("standings", store=store, output=tmp_path / "standings")
+    run("importances", models=models, output=tmp_path / "model")
+
+    kpi = pd.read_parquet(tmp_path / "panels/kpi")
+    assert kpi.equals(pd.read_parquet(tmp_path / "report/kpi_summary"))
+    assert len(pd.read_parquet(tmp_path / "what-if/verdicts")) == tiny.read("what_if_profiles").count()
+    assert pd.concat(map(pd.read_csv, tmp_path.glob("standings/*.csv"))).student_id.nunique() == kpi.n_students[0]
+    assert pd.read_parquet(tmp_path / "model/importances").is_latest.sum() == len(tiny.catalog().latest().model.inputs)
+
+
+def test_a_model_of_another_target(tiny, tmp_path):
+    features = ["--categorical", "department", "--numeric", "midterm_score", "year"]
+    table = f"{tiny.path}/academic_records.parquet"
+    run("train-target", *features, input=table, target="hostel_resident", seed=7, output=tmp_path / "model")
+    (description,) = (pd.read_json(file, lines=True) for file in tmp_path.glob("model/description/*.json"))
+    assert description[["target", "seed", "test_share"]].to_numpy().tolist() == [["hostel_resident", 7, 0.2]]
+
+
+def test_live_ingests_retrains_and_scores_until_it_is_stopped(spark, tiny, tmp_path, monkeypatch):
+    folders = {name: tmp_path / name for name in ("marks", "requests", "store", "models", "output")}
+    store, models = RecordStore(spark, str(folders["store"])), ModelsFolder(spark, str(folders["models"]))
+    models.import_catalog(tiny.catalog())
+    for name in ("marks", "requests"):
+        folders[name].mkdir()
+
+    def deliver_then_interrupt(streams):
+        for table, folder in (("course_marks", "marks"), ("scoring_rows", "requests")):
+            shutil.copy(f"{tiny.path}/{table}.parquet", tmp_path / "arriving")
+            (tmp_path / "arriving").rename(folders[folder] / "delivery.parquet")
+            # One stream feeds another, and they are listed in no order.
+            for stream in streams.active * 2:
+                stream.processAllAvailable()
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(StreamingQueryManager, "awaitAnyTermination", deliver_then_interrupt)
+    with pytest.raises(KeyboardInterrupt):
+        run("live", **folders, interval="1 second", forest_trees=1, boosting_stages=1)
+
+    assert not spark.streams.active
+    assert store.records().count() + store.set_aside().count() == tiny.read("course_marks").count()
+    assert models.latest().version > tiny.catalog().latest().version
+    predictions = Journal(spark, str(folders["output"])).read(PREDICTIONS)
+    n_requests = tiny.read("scoring_rows").select("request_id").distinct().count()
+    assert tuples(predictions, "model_version") == [(models.latest().version,)] * n_requests
 
 
 @pytest.mark.usefixtures("spark")

@@ -8,12 +8,12 @@ import pytest
 
 from gradewatch.jobs.uploads import QUARANTINE, REJECTED_FILES, SCORED_FILES, load_uploads, score_uploads
 from gradewatch.operators.scoring import score
-from gradewatch.operators.uploads import file_headers, read_records
+from gradewatch.operators.uploads import file_headers, read_records, supply_trend
 from gradewatch.schema import DOUBLE, PREDICTION, PROBABILITY, TEXT, TIMESTAMP, UPLOAD_LINES, struct_of
-from gradewatch.sources.csv_files import read_csv, read_lines, read_multi_line_records, write_csv, write_lines
-from gradewatch.sources.journal import Journal
+from gradewatch.sources.csv_files import read_csv, read_lines, read_multi_line_records, write_csv
+from gradewatch.sources.publication import Publication
 from tests.awkward_tables import GOOD_LINE, HEADER
-from tests.helpers import assert_same_rows, configured, frame, local_path, tuples
+from tests.helpers import assert_same_rows, configured, frame, tuples
 
 
 def upload(spark, **files):
@@ -52,11 +52,28 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert tuples(read_records(lines, file_headers(lines)), "department", "year") == [('a ", ' * 200_000, 2.0)]
 
 
+def test_a_trend_is_derived_only_for_files_without_that_column(spark):
+    lines = upload(
+        spark,
+        given=["cgpa_trend,cgpa_this_semester", "0.25,7", "NA,7"],
+        derived=["cgpa_this_semester,previous_sem_gpa", "7.5,7", "7.5,", "damaged"],
+        first_term=["cgpa_this_semester", "6.5"],
+        neither=["year", "2"],
+    )
+    assert tuples(supply_trend(read_records(lines, file_headers(lines)))) == [
+        ("derived", 2, True, 0.5),
+        ("derived", 3, True, None),
+        ("first_term", 2, True, 6.5),
+        ("given", 2, False, 0.25),
+        ("given", 3, False, None),
+    ]
+
+
 def test_unreadable_lines_are_quarantined_with_their_text(spark, tmp_path):
-    output = Journal(spark, str(tmp_path))
+    output = Publication(spark, f"{tmp_path}/output")
     load_uploads(upload(spark, years=["year", "2", "two"]), output)
     assert tuples(output.read(QUARANTINE)) == [("years", 3, "two")]
-    assert tuples(spark.read.parquet(*output.parts("typed")), "line_no", "year") == [(2, 2.0)]
+    assert tuples(output.read("typed"), "line_no", "year") == [(2, 2.0)]
 
 
 def test_scored_files_come_back_with_all_their_columns(spark, tiny, tmp_path, caplog):
@@ -66,12 +83,12 @@ def test_scored_files_come_back_with_all_their_columns(spark, tiny, tmp_path, ca
         annotated=[f"note,{HEADER}", f'"says ""hi"", twice",{GOOD_LINE}'],
         lacking=[HEADER.replace("year", "Year"), GOOD_LINE],
     )
-    output, latest = Journal(spark, str(tmp_path)), tiny.catalog().latest()
+    output, latest = Publication(spark, f"{tmp_path}/output"), tiny.catalog().latest()
     with caplog.at_level("INFO", logger="gradewatch"):
         outcomes = score_uploads(lines, latest, output)
     ((probability,),) = outcomes.where("status = 'scored'").select(PROBABILITY).distinct().collect()
 
-    folder = local_path(*output.parts(SCORED_FILES))
+    folder = tmp_path / "output" / SCORED_FILES
     assert sorted(path.name for path in folder.glob("file_name=*")) == ["file_name=annotated", "file_name=plain"]
     (file,) = folder.glob("file_name=annotated/part-*")
     (row,) = csv.DictReader(file.read_text().splitlines())
@@ -79,7 +96,7 @@ def test_scored_files_come_back_with_all_their_columns(spark, tiny, tmp_path, ca
     assert (row["note"], float(row[PROBABILITY])) == ('says "hi", twice', probability)
 
     assert tuples(output.read(QUARANTINE)) == [("plain", 3, "cut,off")]
-    assert tuples(spark.read.parquet(*output.parts(REJECTED_FILES))) == [("lacking", ["year"])]
+    assert tuples(output.read(REJECTED_FILES)) == [("lacking", ["year"])]
     assert f"model version {latest.version}" in caplog.text
     assert f"plain line 2: probability {probability:.4f}" in caplog.text
     assert "lack of the column year" in caplog.text
@@ -87,22 +104,38 @@ def test_scored_files_come_back_with_all_their_columns(spark, tiny, tmp_path, ca
 
 def test_exported_requests_with_line_breaks_can_be_scored(spark, awkward, tmp_path):
     requests = awkward.read("scoring_rows").replace("", None)
-    output, latest = Journal(spark, f"{tmp_path}/output"), awkward.catalog().latest()
+    output, latest = Publication(spark, f"{tmp_path}/output"), awkward.catalog().latest()
     write_csv(requests.repartition(2), f"{tmp_path}/sent")
     score_uploads(read_multi_line_records(spark, f"{tmp_path}/sent"), latest, output)
 
     expected = score(requests, latest).drop("model_version").replace(float("nan"), None)
-    (folder,) = output.parts(SCORED_FILES)
-    assert_same_rows(read_csv(spark, f"{folder}/*/part-*", expected.schema), expected)
+    assert_same_rows(read_csv(spark, f"{output.path}/{SCORED_FILES}/*/part-*", expected.schema), expected)
+
+
+def test_the_parts_of_a_long_file_each_start_with_the_header_and_join_up_in_order(spark, tiny, tmp_path):
+    texts = [f"number,{HEADER}", *(f"{number},{GOOD_LINE}" for number in range(1_000))]
+    lines = upload(spark, **{"../été/" + "x" * 300: texts}).repartition(5)
+    score_uploads(lines, tiny.catalog().latest(), Publication(spark, f"{tmp_path}/out"), max_file_rows=90)
+    parts = [file.read_text().splitlines() for file in sorted(tmp_path.glob(f"out/{SCORED_FILES}/*/part-*"))]
+    assert [part[0] for part in parts] == [f"{texts[0]},{PROBABILITY},{PREDICTION}"] * 12
+    assert [text.rsplit(",", 2)[0] for part in parts for text in part[1:]] == texts[1:]
+
+
+def test_scoring_a_file_again_replaces_its_scores_and_the_earlier_output(spark, tiny, tmp_path):
+    def scored(name, *texts):
+        score_uploads(upload(spark, **{name: texts}), tiny.catalog().latest(), Publication(spark, f"{tmp_path}/out"))
+        (file,) = tmp_path.glob(f"out/{SCORED_FILES}/**/part-*")
+        return file.read_text().splitlines()
+
+    first = scored("first", f"note,{HEADER}", f'"a,""b""",{GOOD_LINE}')
+    assert scored("again", *first) == first
+    assert scored("moved", f'"{PREDICTION}",note,{PROBABILITY},{HEADER}', f'7,"a,""b""","0,1",{GOOD_LINE}') == first
 
 
-def test_a_long_file_is_written_in_parts_that_each_start_with_the_header(spark, tmp_path):
-    lines = upload(spark, **{"../été/" + "x" * 300: ["number", *map(str, range(1_000))]})
-    write_lines(lines.where("line_no > 1").repartition(5), file_headers(lines), f"{tmp_path}/out", max_file_rows=300)
-    parts = [file.read_text().splitlines() for file in tmp_path.glob("out/*/part-*")]
-    assert [part[0] for part in parts] == ["number"] * 4
-    assert all(part[1:] == sorted(part[1:], key=int) for part in parts)
-    assert sorted(int(text) for part in parts for text in part[1:]) == list(range(1_000))
+def test_empty_text_can_be_kept_apart_from_null(spark, tmp_path):
+    sent = frame(spark, "first string, last string", [("", None), (None, ""), ('""', " ")])
+    write_csv(sent, f"{tmp_path}/out", keep_empty_text=True)
+    assert_same_rows(read_csv(spark, f"{tmp_path}/out", sent.schema), sent)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -72,6 +72,13 @@ def test_upserts_keep_the_newest_row_and_are_compacted(journal, rows, monkeypatc
     assert len(journal.parts("totals")) == 2
 
 
+def test_parts_are_found_across_hundreds_of_commits(journal, tmp_path):
+    names = {1: "events.added", 99: "events.whole", 100: "events.added", 250: "events.added", 301: "totals.whole"}
+    for number, name in names.items():
+        (tmp_path / "journal" / f"{number:08d}-token" / name).mkdir(parents=True)
+    assert [int(part.split("/")[-2][:8]) for part in journal.parts("events")] == [99, 100, 250]
+
+
 def test_other_files_in_the_folder_are_left_alone(journal, rows, tmp_path):
     note = tmp_path / "journal" / "note.txt"
     note.parent.mkdir()

@@ -1,5 +1,6 @@
 """Fitting, exporting and applying models."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -13,12 +14,12 @@ from gradewatch.jobs.training import run_trial
 from gradewatch.models import ensembles, trees
 from gradewatch.models.inputs import ModelInput, input_vector
 from gradewatch.models.risk_model import TREE_TYPE, RiskModel
-from gradewatch.models.training_set import DEFAULT_SETTINGS, NotEnoughDataError, prepare_training_set
-from gradewatch.operators.preparation import learn_inputs, training_records
+from gradewatch.models.training_set import DEFAULT_SETTINGS, NotEnoughDataError, TrainingSet, prepare_training_set
+from gradewatch.operators.preparation import FeatureSet, learn_inputs, training_records
 from gradewatch.plans import features, training
 from gradewatch.schema import GRADIENT_BOOSTING, LABEL, LOGISTIC_REGRESSION, RANDOM_FOREST, MissingColumnsError
 from gradewatch.session import TooLargeError
-from tests.helpers import FEW_TREES, frame, pairwise_auc, tuples
+from tests.helpers import FEW_TREES, Stop, frame, pairwise_auc, stop, tuples
 
 # Risk 0.9 up to a CGPA of 6, and 0.1 above it.
 STUMP = pa.array([[(0, 6.0, 1, 2, 0.0), (-1, 0.0, -1, -1, 0.9), (-1, 0.0, -1, -1, 0.1)]], TREE_TYPE)
@@ -65,19 +66,57 @@ def test_saved_trees_score_as_mllib_does(spark, records, training_set, kind, est
     assert fitted.transform(encoded).select(error.alias("error")).agg(F.max("error")).first()[0] < 1e-12
 
 
-def test_groves_share_out_all_trees_and_all_rows(training_set):
-    groves = ensembles.plan_groves(training_set, replace(DEFAULT_SETTINGS, forest_share_rows=100))
-    assert sum(grove.getNumTrees() for grove, _ in groves) == 400
-    assert len({grove.getSeed() for grove, _ in groves}) == len(groves)
-    assert {(grove.getMaxDepth(), grove.getMinInstancesPerNode()) for grove, _ in groves} == {(30, 2)}
-    assert sum(rows.count() for _, rows in groves) == training_set.n_rows
+@pytest.mark.parametrize("n_rows", [39_999, 40_000, 16_000_000])
+def test_the_forest_is_the_same_at_every_size(spark, monkeypatch, caplog, n_rows):
+    fits = []
 
+    def note_fit(grove, rows):
+        fits.append((grove, rows))
+        stop()
 
-def test_leaves_grow_so_that_any_forest_can_be_broadcast(training_set):
-    n_rows = 10**12
-    huge = replace(training_set, label_counts={0: n_rows})
-    grove, _ = ensembles.plan_groves(huge, replace(DEFAULT_SETTINGS, forest_share_rows=None))[0]
-    assert 400 * 2 * n_rows / grove.getMinInstancesPerNode() <= trees.MAX_NODES
+    rows = spark.range(n_rows).selectExpr("double(id < 8000) AS label", "1d AS weight", "xxhash64(id) AS draw")
+    monkeypatch.setattr(RandomForestClassifier, "fit", note_fit)
+    with pytest.raises(Stop):
+        ensembles.fit_random_forest(TrainingSet(rows, (), {0: n_rows - 8000, 1: 8000}), DEFAULT_SETTINGS)
+
+    groves, (shared_rows,) = [grove for grove, _ in fits], {id(rows): rows for _, rows in fits}.values()
+    assert sum(grove.getNumTrees() for grove in groves) == 400
+    assert len({grove.getSeed() for grove in groves}) == len(groves)
+    assert {(each.getMaxDepth(), each.getMinInstancesPerNode(), each.getSubsamplingRate()) for each in groves} == {
+        (30, 2, 1.0)
+    }
+    assert shared_rows.distinct().count() == min(n_rows, DEFAULT_SETTINGS.forest_max_rows)
+    assert ("sample of 250000" in caplog.text) == (n_rows > DEFAULT_SETTINGS.forest_max_rows)
+
+
+def test_a_sample_is_seeded_and_balanced_again(training_set):
+    sample = training_set.sample(300)
+    assert dict(sample.rows.groupBy("label").sum("weight").collect()) == pytest.approx({0.0: 150, 1.0: 150})
+    assert tuples(sample.rows, "draw") == tuples(training_set.laid_out(5).sample(300).rows, "draw")
+
+
+def test_the_layout_follows_from_the_rows_alone():
+    sizes = {100: 1, 40_000: 2, 1_000_000: 8, 16_000_000: 32}
+    assert {n_rows: TrainingSet(None, (), {0: n_rows}).n_partitions for n_rows in sizes} == sizes
+
+
+@pytest.mark.slow
+def test_a_full_forest_on_over_forty_thousand_rows(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    trial = run_trial(features.load_training_records(spark, data_dir).where("record_id % 4 = 0"), kinds=[RANDOM_FOREST])
+    assert trial.n_records - trial.winner.n_rows > 40_000
+    assert len(trial.models[RANDOM_FOREST].trees) == 400
+    assert trial.winner.roc_auc > 0.98
+
+
+def test_a_linear_model_learns_thousands_of_categories(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id AS record_id", "string(id % 5000) AS colour", "id % 7 AS size", f"int(id % 5000 % 3 = 0) AS {LABEL}"
+    )
+    settings = replace(DEFAULT_SETTINGS, features=FeatureSet(("colour",), ("size",)))
+    trial = run_trial(rows, settings, [LOGISTIC_REGRESSION])
+    assert len(trial.models[LOGISTIC_REGRESSION].inputs) == 5001
+    assert trial.winner.roc_auc > 0.999
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "made_up_dir"])
@@ -132,7 +171,7 @@ def test_test_rows_do_not_influence_the_fit(records):
 @pytest.mark.slow
 def test_full_size_models_are_at_least_as_good_as_the_cgpa_alone(spark, sample_dir):
     trial = run_trial(features.load_training_records(spark, sample_dir))
-    scored = trial.records.withColumns({kind: model.probability for kind, model in trial.models.items()}).toPandas()
+    scored = trial.records.toPandas()
     test, train = scored[scored.is_test], scored[~scored.is_test]
     baseline = pairwise_auc(test[LABEL], -test.cgpa_this_semester.fillna(train.cgpa_this_semester.median()))
 

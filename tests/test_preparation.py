@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradewatch.models.inputs import MAX_CATEGORIES, input_vector
+from gradewatch.models.inputs import input_vector, with_sparse_inputs
 from gradewatch.operators import preparation, splits
 from gradewatch.operators.preparation import FeatureSet, learn_inputs, training_records, vocabulary
-from gradewatch.plans import features, features_sql
+from gradewatch.plans import features
 from gradewatch.schema import ACADEMIC_RECORDS, LABEL, MissingColumnsError
 from gradewatch.session import TooLargeError
-from tests.helpers import assert_matches_sql, frame, tuples
+from tests.helpers import frame, tuples
 
 COLOUR_AND_SIZE = FeatureSet(categorical=("colour",), numeric=("size",))
 
@@ -49,16 +49,35 @@ def test_gaps_take_the_fills_and_unknown_categories_match_nothing(spark):
     assert [row[0] for row in unseen.select(input_vector(inputs)).collect()] == [[0, 1, 0, 2.5], [0, 0, 0, 9]]
 
 
-def test_free_text_can_be_listed_but_not_learned(spark):
-    rows = spark.range(MAX_CATEGORIES + 1).selectExpr("string(id) AS colour", "id AS size")
-    assert vocabulary(rows, COLOUR_AND_SIZE).agg(F.max("input_no")).first()[0] == MAX_CATEGORIES + 1
+@pytest.mark.parametrize("n_categories", [36, 5_000])
+def test_dense_and_sparse_vectors_use_the_slots_of_the_vocabulary(spark, n_categories):
+    seen = spark.range(n_categories).selectExpr("concat('é', id) AS colour", "7 AS size")
+    slot_of = dict(vocabulary(seen, COLOUR_AND_SIZE).select("category", "input_no").collect())
+    inputs = learn_inputs(seen, COLOUR_AND_SIZE)
+    colours = ["é0", "é9", f"é{n_categories - 1}", "unknown", None]
+    rows = frame(spark, "colour string, size int", [(colour, None) for colour in colours])
+    encoded = with_sparse_inputs(rows, inputs, F.col("colour"), input_vector(inputs).alias("dense"))
+    for colour, dense, sparse in encoded.collect():
+        ones = {} if colour == "unknown" else {slot_of[colour or "é0"]: 1}
+        assert dict(zip(sparse.indices, sparse.values, strict=True)) == ones | {n_categories: 7}
+        assert dense == list(sparse.toArray())
+
+
+def test_a_model_too_large_to_carry_is_refused_before_it_is_collected(spark, monkeypatch):
+    monkeypatch.setattr(preparation, "MAX_MODEL_INPUTS", 10)
     with pytest.raises(TooLargeError, match="categories"):
-        learn_inputs(rows, COLOUR_AND_SIZE)
+        learn_inputs(spark.range(11).selectExpr("string(id) AS colour", "id AS size"), COLOUR_AND_SIZE)
+
 
+def test_rows_without_ids_are_numbered_whatever_their_order(spark):
+    def numbered(rows):
+        return tuples(training_records(rows, COLOUR_AND_SIZE, target="passed"), "record_id", "colour", "size", LABEL)
 
-def test_vectors_are_the_same_when_the_vocabulary_has_to_be_joined(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(preparation, "MAX_CATEGORIES", 3)
-    assert_matches_sql(features.feature_vectors(spark, awkward_dir), features_sql.FEATURE_VECTORS, awkward_dir)
+    rows = spark.range(500).selectExpr("nullif(string(id % 7), '0') AS colour", "id % 3 AS size", "id < 99 AS passed")
+    assert [row[0] for row in numbered(rows)] == list(range(1, 501))
+    assert numbered(rows) == numbered(rows.repartition(5))
+    with pytest.raises(ValueError, match="one of the features"):
+        training_records(rows, COLOUR_AND_SIZE, target="size")
 
 
 @pytest.mark.parametrize("tables", ["empty_dir", "sample_dir", "awkward_dir"])

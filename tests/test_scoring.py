@@ -6,10 +6,12 @@ import pytest
 from gradewatch.models.catalog import RegisteredModel
 from gradewatch.models.inputs import ModelInput
 from gradewatch.models.risk_model import TREE_TYPE, RiskModel
-from gradewatch.operators.explanation import strongest_contributions
-from gradewatch.operators.scoring import score, score_side_by_side, verdict_flips
-from gradewatch.operators.what_if import study_hours_needed
+from gradewatch.operators.explanation import department_factors, strongest_contributions
+from gradewatch.operators.monitoring import compare_versions, early_warnings
+from gradewatch.operators.scoring import score, score_side_by_side, verdict_flips, watchlist
+from gradewatch.operators.what_if import predict, project_semesters, study_hours_needed, with_projected_features
 from gradewatch.schema import (
+    LABEL,
     LOGISTIC_REGRESSION,
     PREDICTION,
     PROBABILITY,
@@ -18,7 +20,7 @@ from gradewatch.schema import (
     WHAT_IF_PROFILES,
     MissingColumnsError,
 )
-from tests.helpers import frame, tuples
+from tests.helpers import frame, stored, tuples
 
 LINEAR = RegisteredModel(
     version=1,
@@ -75,3 +77,95 @@ def test_study_hours_are_found_where_more_is_not_always_safer(spark):
         (2, 0.7, None, None),
         (3, 0.7, None, None),
     ]
+
+
+def score_requests(spark, rows):
+    names = ("request_id", "student_id", "department", "cgpa_trend")
+    return frame(spark, SCORING_ROWS, [dict(zip(names, row, strict=True), semester=1) for row in rows])
+
+
+def test_the_watchlist_counts_a_request_once_and_breaks_ties_by_student(spark):
+    rows = [
+        *((1, "b", None, 0.5), (1, "b", None, 0.5), (2, "b", "CS", 1.0), (3, "a", "CS", 0.5), (4, "c", "CS", 0.0)),
+        *((5, "safe", "CS", 0.51), (6, None, "CS", 0.0), (7, "nowhere", None, 0.5)),
+    ]
+    listed = watchlist(score_requests(spark, rows), LINEAR)
+    assert tuples(listed, "department", "watch_rank", "student_id", "n_requests", "n_flagged") == [
+        (None, 1, "nowhere", 1, 1),
+        ("CS", 1, "c", 1, 1),
+        ("CS", 2, "a", 1, 1),
+        ("CS", 3, "b", 2, 1),
+    ]
+
+
+def test_department_factors_average_over_distinct_flagged_requests(spark):
+    rows = [(1, "a", "CS", -1.0), (1, "a", "CS", -1.0), (2, "b", "CS", None), (3, "c", "ME", 1.0), (4, "d", None, -1.0)]
+    factors = department_factors(score_requests(spark, rows), LINEAR.model).collect()
+    by_name = {name: rest for _, name, *rest in factors}
+    assert len(factors) == 19
+    assert by_name["cgpa_trend"] == [2, pytest.approx(-0.5), 2]
+    assert by_name["department"] == [2, pytest.approx(0.75), 2]
+    assert (by_name["assignment_average"], by_name["year"]) == ([2, 0.0, 2], [2, 0.0, 0])
+
+
+def profiles(spark, marks_and_gpas):
+    """Forms whose four marks are equal and whose habits add 2 points, so the score is 0.9 * mark + GPA + 2."""
+    marks = ("midterm_score", "assignment_average", "quiz_average", "attendance_rate")
+    habits = {"study_hours_per_week": 10.0, "extracurricular_load": 10.0, "mental_health_score": 5.0}
+    rows = [
+        dict.fromkeys(marks, mark) | habits | {"profile_id": number, "previous_sem_gpa": gpa, "department": "CS"}
+        for number, (mark, gpa) in enumerate(marks_and_gpas)
+    ]
+    return frame(spark, WHAT_IF_PROFILES, rows)
+
+
+def test_a_profile_on_a_grade_border_earns_it_and_its_cgpa_stays_in_range(spark):
+    projected = with_projected_features(profiles(spark, [(70.0, 3.0), (100.0, 10.0), (0.0, 1.0)]))
+    assert tuples(projected, "profile_id", "composite_score", "grade_category", "cgpa_this_semester", "cgpa_trend") == [
+        (0, 68.0, "B", pytest.approx(3.15), pytest.approx(0.15)),
+        (1, 102.0, "A+", 10.0, 0.0),
+        (2, 3.0, "NC", 0.0, -1.0),
+    ]
+
+
+def test_a_profile_at_even_odds_is_at_risk(spark):
+    even, safe = predict(profiles(spark, [(80.0, 1.0), (90.0, 2.0)]), LINEAR.model).collect()
+    assert (even.risk_probability, even.verdict, even.verdict_probability) == (0.5, "AT RISK", 0.5)
+    assert (safe.verdict, safe.verdict_probability) == ("SAFE", pytest.approx(0.880797))
+    assert safe.top_features[:3] == even.top_features[:3] == ["cgpa_trend", "department", "assignment_average"]
+    assert safe.top_contributions == pytest.approx([1, 0.5, 0, 0, 0, 0, 0, 0])
+
+
+def test_each_projected_semester_starts_from_the_last_but_not_below_four(spark):
+    projection = project_semesters(profiles(spark, [(90.0, 2.0)]))
+    assert tuples(projection, "semesters_ahead", "previous_sem_gpa", "projected_cgpa", "below_threshold") == [
+        (1, 2.0, 3.0, True),
+        (2, 4.0, pytest.approx(5.1), True),
+        (3, pytest.approx(5.1), pytest.approx(6.255), False),
+        (4, pytest.approx(6.255), pytest.approx(7.46775), False),
+    ]
+
+
+def test_an_earlier_version_can_be_best_on_pending_runs_and_ties_go_to_the_later(spark):
+    reverse = RiskModel(LOGISTIC_REGRESSION, (ModelInput("num__cgpa_trend", "cgpa_trend", 0.0, weight=1.0),))
+    rows = [("new", -1.0, 1), ("new", 0.5, None), ("old", 1.0, 1), ("unlisted", 1.0, 0)]
+    ledger = frame(spark, "run_id string, is_pending boolean", [("new", True), ("old", False)])
+    records = stored(spark, f"run_id cgpa_trend {LABEL}", rows)
+    compared = compare_versions(records, ledger, [LINEAR, RegisteredModel(2, reverse)])
+    assert tuples(compared, "pending", "model_version", "tn", "fp", "fn", "tp", "roc_auc", "is_best") == [
+        (False, 1, 1, 0, 1, 0, 0.5, False),
+        (False, 2, 0, 1, 0, 1, 0.5, True),
+        (True, 1, 1, 0, 0, 1, 1.0, True),
+        (True, 2, 0, 1, 1, 0, 0.0, False),
+    ]
+
+
+def test_one_flagged_course_is_a_warning_for_the_very_next_semester(spark):
+    rows = [
+        *(("caught", 1, "CS", 1.0, 0), ("caught", 1, "CS", 0.5, 0), ("caught", 2, "ME", 1.0, 1)),
+        *(("missed", 1, "CS", 0.6, 0), ("missed", 2, "CS", 0.0, 1)),
+        *(("gap", 1, "CS", 0.0, 0), ("gap", 3, "CS", 0.0, 1), ("gap", 4, "CS", 0.0, None)),
+        *(("recovered", 1, None, 0.0, 1), ("recovered", 2, None, 0.0, 0)),
+    ]
+    outcomes = early_warnings(stored(spark, f"student_id semester department cgpa_trend {LABEL}", rows), LINEAR.model)
+    assert tuples(outcomes) == [("CS", 0, 2, 1, 2, 1, 1.0, 0.5), ("unknown", 1, 1, 1, 0, 0, 0.0, 0.0)]

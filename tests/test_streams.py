@@ -14,7 +14,7 @@ from gradewatch.schema import ACADEMIC_RECORDS, LABEL
 from gradewatch.sources import files
 from gradewatch.sources.tables import SCHEMAS, read_stream
 from gradewatch.streaming import marks, records, retraining, scoring
-from tests.helpers import FEW_TREES, assert_matches_sql, assert_same_rows, frame, stop, tuples
+from tests.helpers import FEW_TREES, assert_matches_sql, assert_same_rows, frame, rows_read, stop, tuples
 
 
 @pytest.fixture
@@ -103,6 +103,16 @@ def test_each_request_is_answered_once(work, replay):
     assert_matches_sql(work.output.read(scoring.PREDICTIONS), streams_sql.PREDICTIONS, work.tables.path)
 
 
+def test_scoring_a_delivery_reads_no_earlier_prediction(spark, work, tmp_path):
+    table, latest = pq.read_table(f"{work.tables.path}/scoring_rows.parquet"), work.tables.catalog().latest()
+    for name, delivery in {"most": table.slice(1), "late_and_repeated": table.take([0, 5, len(table) - 1])}.items():
+        pq.write_table(delivery, tmp_path / f"{name}.parquet")
+        with rows_read(spark) as read:
+            arriving = read_stream(spark, str(tmp_path), SCHEMAS["scoring_rows"])
+            scoring.score_requests(arriving, lambda: latest, work.output).awaitTermination()
+        assert read == [len(delivery)]
+
+
 def test_each_delivery_with_a_new_run_triggers_one_training(spark, tiny_dir, tmp_path, monkeypatch):
     work = Workspace(spark, tiny_dir)
     table = pq.read_table(f"{tiny_dir}/academic_records.parquet")
