@@ -59,6 +59,16 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The positions that sort keys from 0 to 2**31, ties in their given order; several times faster than argsort."""
+    packed = keys.astype(np.int64)
+    packed <<= 32
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= 0xFFFFFFFF
+    return packed
+
+
 def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices of about equal total size, each at most ``limit`` plus its last item."""
     offsets = offsets_of(sizes)

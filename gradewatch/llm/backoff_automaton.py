@@ -44,10 +44,10 @@ def build_automaton(
     reached, probability = np.array([ROOT], np.int32), root_probability
     for level, (own, total) in enumerate(zip(grams, totals, strict=True)):
         if level > 0:
-            own_share = trust[level - 1][own.context]
-            frequency = total / np.maximum(totals[level - 1][own.context], 1)
-            probability = own_share * frequency + (1 - own_share) * probability[own.suffix]
-        source, reached = reached[own.context], reached[own.suffix]
+            per_occurrence = trust[level - 1] / np.maximum(totals[level - 1], 1)
+            probability = probability.take(own.suffix) * (1 - trust[level - 1]).take(own.context)
+            probability += total * per_occurrence.take(own.context)
+        source, reached = reached.take(own.context), reached.take(own.suffix)
         if level < order - 1:
             # Whatever comes before it, an END leads to the start state.
             states = np.flatnonzero((total > 0) & ((own.last_token != END) | (level == 0)))

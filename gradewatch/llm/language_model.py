@@ -22,6 +22,9 @@ from gradewatch.llm.staging import releasing_shuffles, settle, staging
 TRUST_LEVELS = np.array([0.0, 0.01, 0.025, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95])
 # Contexts whose counts have the same number of binary digits are trusted alike.
 _N_SIZE_CLASSES = 64
+# Tokens are tallied by their *lift*: how many times likelier a context makes them than the shorter one does.
+_LIFTS_PER_OCTAVE = 64
+_LIFTS = np.append(0, 2 ** np.arange(-12, 24, 1 / _LIFTS_PER_OCTAVE))
 _FITS = "context_length long, size_class long, choice long, log_likelihood double"
 _SCORES = (
     "doc_id long, is_training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -113,16 +116,19 @@ def _left_out_fits(grams: list[Grams], totals: list[np.ndarray], denominator: in
     """
     shorter = totals[0] / max(denominator - 1, 1)
     for own, total, context_total in zip(grams[1:], totals[1:], totals[:-1], strict=True):
-        others = context_total[own.context] - 1
-        frequency = np.maximum(total - 1, 0) / np.maximum(others, 1)
-        is_evidence = (own.counts > 0) & (others > 0)
-        novel, repeated = (np.flatnonzero(is_evidence & chosen) for chosen in (total == 1, total > 1))
-
-        n_novel = np.bincount(size_class(others[novel]), own.counts[novel], _N_SIZE_CLASSES)
-        fits = np.outer(n_novel, np.log1p(-TRUST_LEVELS))
-        sizes, counts = size_class(others[repeated]).astype(np.intp), own.counts[repeated]
-        lift = frequency[repeated] / shorter[own.suffix[repeated]] - 1
-        for choice, level in enumerate(TRUST_LEVELS):
-            fits[:, choice] += np.bincount(sizes, counts * np.log1p(level * lift), _N_SIZE_CLASSES)
-        yield fits
-        shorter = np.where(others > 0, (frequency + shorter[own.suffix]) / 2, shorter[own.suffix])
+        others = np.maximum(context_total - 1, 0)
+        sizes = size_class(others).take(own.context)
+        # A gram seen only once gains nothing from its context. Any other has a context and a suffix seen as often.
+        repeated = np.flatnonzero((own.counts > 0) & (total > 1))
+        frequency = (total[repeated] - 1) / others.take(own.context[repeated])
+        expected = shorter.take(own.suffix[repeated])
+
+        steps = np.zeros(len(total), np.int64)
+        octaves = np.log2(frequency / expected / _LIFTS[1])
+        steps[repeated] = np.clip(np.rint(octaves * _LIFTS_PER_OCTAVE) + 1, 0, len(_LIFTS) - 1)
+        tallies = np.bincount(sizes * len(_LIFTS) + steps, own.counts, _N_SIZE_CLASSES * len(_LIFTS))
+        gains = np.log1p(np.outer(_LIFTS - 1, TRUST_LEVELS))
+        yield np.einsum("sl,lt->st", tallies.reshape(_N_SIZE_CLASSES, -1), gains)
+
+        shorter = np.zeros(len(total))
+        shorter[repeated] = (frequency + expected) / 2

@@ -1,9 +1,8 @@
 """Counting the n-grams of a corpus, and telling each part of it the counts of the n-grams that it holds.
 
 The counts grow with the corpus, so they are neither collected nor broadcast. Documents are tokenised once into
-*blocks* of a few megabytes. A block adds up its own n-grams and sends each to the *shard* that owns its hash; a
-shard adds up what it gets and answers every sender with the totals. However frequent an n-gram is, a block sends
-it once. What one block sends to one shard travels as one row.
+*blocks* of a few megabytes. A block adds up its own n-grams, so it sends even the most frequent only once, and
+gets their corpus-wide totals back.
 
 Words and n-grams are known by 64-bit hashes; two of them share a count if their hashes collide.
 """
@@ -18,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewatch.llm.arrays import GOLDEN, from_binaries, ranges, run_numbers, scramble, to_binaries
+from gradewatch.llm.arrays import GOLDEN, ranges, run_numbers, scramble, stable_order
 from gradewatch.llm.columns import text_chunks
 from gradewatch.llm.staging import Stage, settle
+from gradewatch.llm.totals import FAN_IN, Routing, dealt_by, exchange, plan_routing, read_totals
 from gradewatch.llm.words import split_words
 from gradewatch.session import shuffle_partitions, union_all
 
@@ -28,9 +28,7 @@ BLOCK_BYTES = 4 << 20
 # The number and the hash of the token that ends a document. As a context it stands for a document's start.
 END = 0
 
-_BLOCK = "doc_ids array<bigint>, is_training array<boolean>, word_hashes binary, n_tokens long, tokens binary"
-_REQUEST = "shard int, block long, hashes binary, counts binary"
-_ANSWER = "shard int, block long, totals binary, n_seen long, n_distinct_seen long"
+_BLOCK = "turn long, doc_ids array<long>, is_training array<boolean>, word_hashes binary, n_tokens long, tokens binary"
 # Several short tasks per shuffle partition keep the data of each small.
 _TASKS_PER_PARTITION = 4
 
@@ -51,7 +49,7 @@ class Block(NamedTuple):
 
 
 class Grams(NamedTuple):
-    """The distinct n-grams of one order in a block, by ascending hash."""
+    """The distinct n-grams of one order in a block, sorted by their tokens."""
 
     hashes: np.ndarray
     counts: np.ndarray
@@ -70,42 +68,45 @@ class CountedCorpus:
     blocks: DataFrame
     answers: DataFrame
     order: int
+    routing: Routing
     n_tasks: int
     n_training_tokens: int
     n_distinct_training_tokens: int
 
     def map_blocks(self, work: Callable[[Block, list[Grams], list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
         """Call ``work`` with each block, its grams of each order, and their totals over the corpus."""
-        order = self.order
+        order, routing = self.order, self.routing
 
         def meet(block_row: pa.Table, answers: pa.Table) -> pa.Table:
             block = _read_block(block_row, 0)
-            by_order = (answers.filter(pc.equal(answers["order"], n + 1)).sort_by("shard") for n in range(order))
-            totals = [from_binaries(answer["totals"], np.int64)[0] for answer in by_order]
-            return work(block, list(distinct_grams(block, order)), totals)
+            grams = list(distinct_grams(block, order))
+            by_order = (answers.filter(pc.equal(answers["order"], n + 1)) for n in range(order))
+            totals = [read_totals(rows, own.hashes, routing) for rows, own in zip(by_order, grams, strict=True)]
+            return work(block, grams, totals)
 
-        def by_block(rows: DataFrame):
-            return rows.repartition(self.n_tasks, "block").groupBy("block")
+        blocks, answers = dealt_by(self.blocks, "block", self.n_tasks), dealt_by(self.answers, "sender", self.n_tasks)
+        return blocks.cogroup(answers).applyInArrow(meet, schema)
 
-        return by_block(self.blocks).cogroup(by_block(self.answers)).applyInArrow(meet, schema)
 
-
-def count_ngrams(docs: DataFrame, is_training: Column, order: int, stage: Stage, block_bytes: int) -> CountedCorpus:
+def count_ngrams(
+    docs: DataFrame, is_training: Column, order: int, stage: Stage, block_bytes: int, fan_in: int = FAN_IN
+) -> CountedCorpus:
     """Count the n-grams up to ``order`` of all documents for which ``is_training`` is true, one order at a time."""
 
     def tokenise(batches):
-        for batch in batches:
-            yield from (_block_row(batch[rows]) for rows in text_chunks(batch["text"], block_bytes))
+        chunks = (batch[rows] for batch in batches for rows in text_chunks(batch["text"], block_bytes))
+        return (_block_row(chunk, turn) for turn, chunk in enumerate(chunks))
 
     flagged = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(is_training, F.lit(False)).alias("trains"))
-    blocks = settle(flagged.mapInArrow(tokenise, _BLOCK).withColumn("block", F.monotonically_increasing_id()))
-    # With as many shards as blocks, a shard gets about as many n-grams as a block has.
-    n_shards = max(blocks.count(), 1)
-    n_tasks = min(n_shards, _TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession))
-    answers = [stage(_exchange(blocks, n, n_shards, n_tasks)) for n in range(1, order + 1)]
-    n_seen, n_distinct_seen = answers[0].agg(F.sum("n_seen"), F.sum("n_distinct_seen")).first()
-    totals = union_all(answers).select("block", "order", "shard", "totals")
-    return CountedCorpus(blocks, totals, order, n_tasks, n_seen or 0, n_distinct_seen or 0)
+    stored = settle(flagged.mapInArrow(tokenise, _BLOCK).withColumn("origin", F.spark_partition_id()))
+    # These numbers have few gaps, so they deal the blocks evenly to tasks.
+    blocks = stored.withColumn("block", (F.col("turn") * stored.rdd.getNumPartitions() + F.col("origin")).cast("int"))
+    n_numbers = (blocks.agg(F.max("block")).first()[0] or 0) + 1
+    routing = plan_routing(n_numbers, fan_in)
+    n_tasks = min(n_numbers, _TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession))
+    answers = [stage(_totals_of_order(blocks, n, routing, n_tasks)) for n in range(1, order + 1)]
+    n_tokens, n_distinct = answers[0].agg(F.sum("grand_total"), F.sum("n_positive")).first()
+    return CountedCorpus(blocks, union_all(answers), order, routing, n_tasks, n_tokens or 0, n_distinct or 0)
 
 
 def distinct_grams(block: Block, order: int) -> Iterator[Grams]:
@@ -113,69 +114,41 @@ def distinct_grams(block: Block, order: int) -> Iterator[Grams]:
     tokens, n_words = block.tokens, len(block.word_hashes)
     lengths = np.diff(block.offsets)
     is_counted = np.append(False, np.repeat(block.is_training, lengths))
-    n_tokens_before = np.append(0, ranges(1, lengths))
+    n_tokens_before = np.append(0, ranges(1, lengths)).astype(np.int32)
 
     empty_context = np.zeros(n_words, np.int32)
-    word_counts = np.bincount(tokens[is_counted], minlength=n_words).astype(np.int32)
+    word_counts = np.bincount(tokens[is_counted], minlength=n_words)
     grams = Grams(block.word_hashes, word_counts, np.arange(n_words, dtype=np.int32), empty_context, empty_context)
-    gram_at = tokens
     yield grams
+
+    # The positions at which grams end are kept sorted by those grams, so a longer gram needs one more sort only.
+    gram_at, ends = tokens.copy(), stable_order(tokens)
     for context_length in range(1, order):
-        ends = np.flatnonzero(n_tokens_before >= context_length)
-        extended = scramble(scramble(grams.hashes)[gram_at[ends - 1]] * GOLDEN + block.word_hashes[tokens[ends]])
-        hashes, numbers = np.unique(extended, return_inverse=True)
-        one_end = np.empty(len(hashes), np.int64)
-        one_end[numbers] = ends
-        counts = np.bincount(numbers[is_counted[ends]], minlength=len(hashes)).astype(np.int32)
-        grams = Grams(hashes, counts, tokens[one_end], gram_at[one_end - 1], gram_at[one_end])
-        gram_at = np.zeros_like(tokens)
-        gram_at[ends] = numbers
+        ends = ends[n_tokens_before[ends] >= context_length]
+        ends = ends[stable_order(tokens[ends - context_length])]
+        context, suffix = gram_at[ends - 1], gram_at[ends]
+        is_new = np.ones(len(ends), bool)
+        is_new[1:] = (context[1:] != context[:-1]) | (suffix[1:] != suffix[:-1])
+        gram_at[ends] = numbers = np.cumsum(is_new, dtype=np.int32) - 1
+
+        context, suffix = context.compress(is_new), suffix.compress(is_new)
+        last_token = grams.last_token.take(suffix)
+        hashes = scramble((scramble(grams.hashes) * GOLDEN).take(context) + block.word_hashes.take(last_token))
+        counts = np.bincount(numbers.compress(is_counted[ends]), minlength=len(hashes))
+        grams = Grams(hashes, counts, last_token, context, suffix)
         yield grams
 
 
-def _exchange(blocks: DataFrame, order: int, n_shards: int, n_tasks: int) -> DataFrame:
-    def ask(batches):
-        for batch in batches:
-            for row in range(len(batch)):
-                *_, grams = distinct_grams(_read_block(batch, row), order)
-                yield _requests(batch["block"][row].as_py(), grams, n_shards)
-
-    requests = blocks.mapInArrow(ask, _REQUEST).repartitionById(n_tasks, "shard")
-    return requests.groupBy("shard").applyInArrow(_answers, _ANSWER).withColumn("order", F.lit(order))
-
+def _totals_of_order(blocks: DataFrame, order: int, routing: Routing, n_tasks: int) -> DataFrame:
+    def count(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for row, block_no in enumerate(batch["block"].to_pylist()):
+            *_, grams = distinct_grams(_read_block(batch, row), order)
+            yield block_no, grams.hashes, grams.counts
 
-def _requests(block_no: int, grams: Grams, n_shards: int) -> pa.RecordBatch:
-    """Shards own consecutive ranges of hashes, so their answers line up with the block's grams again."""
-    shards, starts = np.unique(((grams.hashes >> 32) * n_shards >> 32).astype(np.int32), return_index=True)
-    offsets = np.append(starts, len(grams.hashes))
-    return pa.record_batch(
-        {
-            "shard": shards,
-            "block": np.full(len(shards), block_no),
-            "hashes": to_binaries(grams.hashes, offsets).cast(pa.binary()),
-            "counts": to_binaries(grams.counts, offsets).cast(pa.binary()),
-        }
-    )
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    """One answer per request. The first also says how many n-grams the shard has seen, and how many distinct."""
-    hashes, offsets = from_binaries(requests["hashes"], np.uint64)
-    numbers = np.unique(hashes, return_inverse=True)[1]
-    totals = np.bincount(numbers, from_binaries(requests["counts"], np.int32)[0]).astype(np.int64)
-    is_first = np.arange(len(requests)) == 0
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            "totals": to_binaries(totals[numbers], offsets).cast(pa.binary()),
-            "n_seen": is_first * totals.sum(),
-            "n_distinct_seen": is_first * np.count_nonzero(totals),
-        }
-    )
+    return exchange(blocks, count, routing, n_tasks).withColumn("order", F.lit(order))
 
 
-def _block_row(docs: pa.RecordBatch) -> pa.RecordBatch:
+def _block_row(docs: pa.RecordBatch, turn: int) -> pa.RecordBatch:
     words = split_words(docs["text"], fold_case=True)
     word_hashes, numbers = np.unique(words.hashes(), return_inverse=True)
     tokens = np.full(len(numbers) + len(docs) + 1, END, np.int32)
@@ -184,6 +157,7 @@ def _block_row(docs: pa.RecordBatch) -> pa.RecordBatch:
     packed = pa.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
     return pa.record_batch(
         {
+            "turn": [turn],
             "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
             "is_training": pa.ListArray.from_arrays([0, len(docs)], docs["trains"]),
             "word_hashes": [np.append(np.uint64(END), word_hashes).tobytes()],
