@@ -1,6 +1,7 @@
 """The record store: labelled course rows, the run ledger, and the rows that could not be labelled."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradewatch.schema import ACADEMIC_RECORDS, COURSE_MARKS, DATA_RUNS, LONG, struct_of
 from gradewatch.session import local_frame
@@ -40,6 +41,12 @@ class RecordStore:
         parts = self.journal.parts(RECORDS.name)
         return read_stored_columns(self.spark, parts, RECORDS.schema) if parts else self.records()
 
+    def next_record_id(self) -> int:
+        """An id above all stored ones. Ids rise from part to part, so only the newest that has rows is read."""
+        parts = reversed(self.journal.parts(RECORDS.name))
+        highest = (RECORDS.load(self.spark, part).agg(F.max("record_id")).first()[0] for part in parts)
+        return next((record_id for record_id in highest if record_id is not None), 0) + 1
+
     def ledger(self) -> DataFrame:
         """The time and size of each run's last write."""
         return self.journal.read(LEDGER)
