@@ -123,7 +123,8 @@ def _leaf_budgets(leaves: DataFrame, recipe: Recipe, stage: Stage) -> DataFrame:
         return F.array(*(F.col("leaf")[level] for level in LEVELS[:depth])).cast("array<string>")
 
     asked = F.sum("available_tokens") if recipe.total_tokens is None else F.max(F.lit(recipe.total_tokens))
-    budgets = leaves.agg(asked.cast("double").alias("budget")).withColumn("node", path(0))
+    # Once stored, the root's path is a join key like any other, not a constant that Spark would fold away.
+    budgets = stage(leaves.agg(asked.cast("double").alias("budget")).withColumn("node", path(0)))
     for depth, weight in enumerate(weights):
         children = leaves.where(capacity > 0).groupBy(path(depth).alias("parent"), path(depth + 1).alias("node"))
         nodes = children.agg(F.sum(capacity).alias("capacity"), F.first(weight).alias("weight"))
@@ -146,7 +147,7 @@ def _share_out(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     level = F.max((F.col("budget") - used_up) / F.col("open_weight"))
     levels = counted.join(parents, "parent").groupBy("parent").agg(level.alias("level"))
     share = F.least("capacity", F.col("level") * F.col("weight"))
-    return nodes.join(levels, "parent").select("node", share.alias("budget"))
+    return counted.join(levels, "parent").select("node", share.alias("budget"))
 
 
 def _last_turns(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
