@@ -2,8 +2,8 @@
 
 1. Documents with equal shingle sets are linked at once, and one of them goes on for all.
 2. Documents whose signatures agree in a band share a *bucket*. Only these are ever compared.
-3. Buckets are cut into *tiles* of bounded size. Each document proposes one link, to the earliest of its tile that
-   its parity sketch does not rule out. That joins even a huge family of copies with work in proportion to its size.
+3. Buckets are cut into *tiles* of bounded size. Each document proposes a few links, to the earliest of its tiles
+   that its parity sketch does not rule out. That joins even a huge family of copies in linear time.
 4. Where a bucket still holds several components, the documents outside its largest are held against all its tiles.
    They may propose more links each round, until a round has proposed all that are left.
 
@@ -30,6 +30,7 @@ from gradewatch.llm.minmax_hashing import (
 from gradewatch.llm.staging import Stage, join_by_size, settle, staging
 
 TILE_ROWS = 512
+_FIRST_LINKS = 4
 # In the first exhaustive round a document may propose this many links per tile; then this many times more.
 _PROPOSAL_GROWTH = 16
 
@@ -84,14 +85,15 @@ def _components(
     sketches = sets.select("doc_id", "n_shingles", "sketch")
 
     tiles, most_proposals = _own_tiles(members.join(sketches, "doc_id"), tile_rows), 1
+    proposals = stage(_earliest_few(_propose(tiles, most_proposals, similarity.percent)))
     while True:
-        proposals = stage(_propose(tiles, most_proposals, similarity.percent))
         components = connected_components(components.union(_confirm(proposals, sets, similarity.percent)), stage)
         if most_proposals > 1 and proposals.where("has_more").isEmpty():
             return components
         unsettled = _unsettled_members(stage(_with_component(members, components)), stage)
         tiles = _all_tiles(unsettled.join(sketches, "doc_id"), tile_rows)
         most_proposals *= _PROPOSAL_GROWTH
+        proposals = stage(_propose(tiles, most_proposals, similarity.percent))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -184,6 +186,12 @@ def _propose(tiles: DataFrame, most_proposals: int, percent: int) -> DataFrame:
     return proposed.groupBy(*pair).agg(F.max("has_more").alias("has_more"))
 
 
+def _earliest_few(proposals: DataFrame) -> DataFrame:
+    """A document proposes in each of its buckets. A few links mostly do; the exhaustive rounds see to the rest."""
+    turn = F.row_number().over(Window.partitionBy("later").orderBy("earlier"))
+    return proposals.withColumn("turn", turn).where(F.col("turn") <= _FIRST_LINKS).drop("turn")
+
+
 def _confirm(proposals: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The proposed pairs whose full shingle sets are similar enough."""
     for side in ("later", "earlier"):
