@@ -1,11 +1,13 @@
 """Encoding texts to token ids inside a task, asking the tokenizer about each distinct word only once.
 
-A byte-level tokenizer never merges across a space that begins a word. Texts are cut there into *segments*, the
-segments that this process has not met yet are encoded, and the ids are put together again. The result equals that
-of encoding each text whole, which is what happens for every other kind of tokenizer.
+A byte-level tokenizer always starts a new token at a space that begins a word, at punctuation after a letter, and at
+a line break after a visible character. Texts are cut there into *segments*, the segments that this process has not
+met yet are encoded, and the ids are put together again. The result equals that of encoding each text whole, which is
+what happens for every other kind of tokenizer.
 """
 
 import json
+import re
 from itertools import chain, pairwise
 
 import numpy as np
@@ -14,6 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gradewatch.llm.arrays import even_slices, from_binaries, offsets_of, to_binaries, to_lists
+from gradewatch.llm.words import byte_class
 
 # Each takes about 40 bytes. Frequent words come early, so a full memory is simply kept as it is.
 MAX_REMEMBERED_SEGMENTS = 1_000_000
@@ -21,6 +24,9 @@ MAX_REMEMBERED_SEGMENTS = 1_000_000
 _CALL_BYTES = 4096
 # The first bytes in UTF-8 of Unicode's white space and of the ASCII controls.
 _MAYBE_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+_CUT_BEFORE = rb"[ \n,.;:!?]"
+_MAY_BE_CUT = byte_class(_CUT_BEFORE)
+_IS_LETTER, _IS_VISIBLE = (np.frombuffer(byte_class(pattern), bool) for pattern in (rb"[A-Za-z]", rb"[!-~]"))
 
 
 class Encoder:
@@ -52,17 +58,24 @@ class Encoder:
             return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(list(map(len, encoded)))
 
         data, text_offsets = from_binaries(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._begins_word[data[spaces + 1]]
-        # What follows the last byte of a text belongs to the next text.
-        is_cut[text_offsets - 1] = False
+        is_cut = self._safe_cuts(data, text_offsets)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = to_binaries(data, cuts).dictionary_encode()
         ids = self._look_up(segments.dictionary).take(segments.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
+    def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each position in some joined strings, whether a token starts there whatever else the string holds."""
+        at = np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(_MAY_BE_CUT), bool))
+        before, own, after = (data[shift:].take(at) for shift in range(3))
+        after_word = np.where(own == ord("\n"), _IS_VISIBLE.take(before), _IS_LETTER.take(before))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[at + 1] = np.where(own == ord(" "), self._begins_word.take(after), after_word)
+        # What follows the last byte of a string belongs to the next string.
+        is_cut[offsets - 1] = False
+        return is_cut
+
     def _look_up(self, segments: pa.Array) -> pa.Array:
         """The ids of each of some distinct segments."""
         wanted_as = pc.index_in(self._segments, segments).fill_null(-1).to_numpy()
@@ -78,10 +91,10 @@ class Encoder:
         return all_ids.take(slots)
 
     def _encode_segments(self, segments: pa.Array) -> pa.Array:
-        """A segment that begins a word can follow any other in one call; the first of a text needs a new call."""
+        """A segment shares a call with the one before it if joining them leaves a safe cut between them."""
         data, offsets = from_binaries(segments)
         lengths, starts = np.diff(offsets), offsets[:-1]
-        can_follow = (lengths > 1) & (data[starts] == ord(" ")) & self._begins_word[data.take(starts + 1, mode="clip")]
+        can_follow = self._safe_cuts(data, offsets)[starts]
         can_follow[[part.start for part in even_slices(lengths, _CALL_BYTES)]] = False
         raw = data.tobytes()
         calls = (raw[start:end].decode() for start, end in pairwise([*starts[~can_follow].tolist(), len(raw)]))
@@ -107,4 +120,5 @@ def _splits_at_spaces(described: dict) -> bool:
 
 
 def _is_plain(token: dict) -> bool:
-    return token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+    may_be_cut = re.search(_CUT_BEFORE, token["content"].encode())
+    return token["content"].isascii() and not (may_be_cut or token["lstrip"] or token["rstrip"])

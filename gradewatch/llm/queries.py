@@ -21,7 +21,7 @@ from gradewatch.llm.minmax_hashing import Similarity
 from gradewatch.llm.mixing import Recipe, domain, mix_sources
 from gradewatch.llm.near_dedup import near_duplicate_groups
 from gradewatch.llm.quality import fit_quality, with_quality
-from gradewatch.llm.staging import settle
+from gradewatch.llm.staging import settle, small_batches
 from gradewatch.llm.token_counts import read_rank_file, with_token_counts
 from gradewatch.llm.token_files import read_token_files, with_starts, write_token_files
 from gradewatch.llm.toxicity import fit_toxicity, with_toxicity
@@ -124,7 +124,9 @@ def export_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None)
     stored = read_token_files(docs.sparkSession, path).withColumn("file", F.col("_metadata.file_path"))
     summed = stored.mapInArrow(_checksums, "doc_id long, serial long, n_tokens long, file string, ids_crc32 long")
     # A range shuffle reads its input twice; the files should be read once.
-    return with_starts(settle(summed)).select("doc_id", "start", "n_tokens", "ids_crc32", "file")
+    with small_batches(docs.sparkSession):
+        summed = settle(summed)
+    return with_starts(summed).select("doc_id", "start", "n_tokens", "ids_crc32", "file")
 
 
 def _checksums(batches):

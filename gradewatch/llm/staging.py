@@ -5,7 +5,7 @@ of a step are released when its result is safe: a job needs the disk of its larg
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +19,29 @@ Stage = Callable[[DataFrame], DataFrame]
 
 # The most that is sent to every executor for a join, measured as JSON text.
 MAX_BROADCAST_BYTES = 16 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SMALL_BATCH_BYTES = 4 << 20
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop the shuffle files of each action in the block when it ends, not at some later collection."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark hand Python a few megabytes at a time. By default, both sides hold several copies of 64 MB."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_SMALL_BATCH_BYTES))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        if earlier != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        # Of overlapping blocks, only the first puts the setting back.
+        if earlier != value:
+            spark.conf.set(name, earlier)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -48,7 +58,7 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
 
         def stage(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
-            with releasing_shuffles(spark):
+            with releasing_shuffles(spark), small_batches(spark):
                 rows.write.parquet(path, compression="zstd")
             return spark.read.schema(rows.schema).parquet(path)
 

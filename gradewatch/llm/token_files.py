@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from gradewatch.llm.arrays import to_lists
 from gradewatch.llm.columns import text_function, with_fields
 from gradewatch.llm.encoder import Encoder
-from gradewatch.llm.staging import releasing_shuffles
+from gradewatch.llm.staging import releasing_shuffles, small_batches
 from gradewatch.operators.ordering import with_running_totals
 from gradewatch.session import TooLargeError
 
 TOKEN_ROWS = "doc_id long, serial long, n_tokens long, token_ids array<int>"
 MAX_TOKENIZER_BYTES = 64 << 20
-_CHUNK_BYTES = 4 << 20
+# Each chunk is held against all the segments that the encoder remembers, so a small batch should be one chunk.
+_CHUNK_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": layout.bloom_false_positives,
     }
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         rows.write.options(**options).orc(path, compression="zstd")
 
 

@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, strings, with_clashin
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = str(FOLDER / "byte_bpe_50k.json")
 FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "\x85", "\N{EM SPACE}", "the", "é", "'s", "'", "s", "12", "!", "<", "🙂"]
-TRICKY_TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=12).map("".join)
+TRICKY_TEXTS = st.lists(st.sampled_from([*FRAGMENTS, ".", ",", "\r", "<|endoftext|>"]), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module")
