@@ -53,8 +53,8 @@ def tuples(rows, *columns):
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over a folder of tables, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 
