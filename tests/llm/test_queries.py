@@ -2,7 +2,6 @@ import os
 import zlib
 from itertools import accumulate
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gradewatch.llm import queries, queries_sql
-from tests.helpers import assert_same_table, pairwise_auc, tuples
+from tests.helpers import assert_matches_sql, pairwise_auc, tuples
 
 
 @pytest.mark.parametrize(
@@ -22,10 +21,7 @@ from tests.helpers import assert_same_table, pairwise_auc, tuples
     ids=["overlap", "components"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, statement):
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-        assert_same_table(query(spark, sample_dir).toArrow(), database.sql(statement).to_arrow_table())
+    assert_matches_sql(query(spark, sample_dir), statement, sample_dir)
 
 
 @pytest.mark.parametrize(
