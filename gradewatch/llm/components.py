@@ -1,8 +1,8 @@
 """Connected components of a graph that no single process needs to hold.
 
-Each round, tasks contract the links that they get to stars around the smallest node they see, and then every link is
-redirected to its parent's parent. The first step joins the stars that share a node and the second halves long
-chains, so the number of rounds grows with the logarithm of the largest component.
+In each pass, tasks reduce the links that they get to stars around the smallest node they see, and then every link
+is redirected to its parent's parent. The first step joins the stars that share a node and the second halves long
+chains, so the number of passes grows with the logarithm of the largest component.
 """
 
 import math
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, stage: Stage, links_per_task: int = L
     edges = stage(ends.where(F.col("node") != F.col("parent")).distinct())
     while True:
         n_tasks = max(1, math.ceil(edges.count() / links_per_task))
-        stars = stage(edges.repartitionById(n_tasks, F.hash("node")).mapInArrow(_contract, "node long, parent long"))
+        stars = stage(edges.repartitionById(n_tasks, F.hash("node")).mapInArrow(_as_stars, "node long, parent long"))
         if n_tasks == 1:
             return stars
         lowest = stage(stars.groupBy("node").agg(F.min("parent").alias("lowest"), F.max("parent").alias("highest")))
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame, stage: Stage, links_per_task: int = L
         edges = stage(jumped.select("node", F.coalesce("grandparent", "parent").alias("parent")).distinct())
 
 
-def _contract(batches):
+def _as_stars(batches):
     links = [np.array([batch["node"], batch["parent"]]) for batch in batches]
     if not links:
         return

@@ -81,7 +81,7 @@ class FMIndex:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The start positions of all suffixes in sorted order, for a text whose last symbol is its only 0.
 
-    Suffixes are sorted by as many symbols as fit one integer; those still tied, by twice as many each round.
+    Suffixes are sorted by as many symbols as fit one integer; those still tied, by twice as many each time.
     """
     n, bits = len(text), max(int(text.max()).bit_length(), 1)
     depth = 63 // bits

@@ -4,11 +4,13 @@
 2. Documents whose signatures agree in a band share a *bucket*. Only these are ever compared.
 3. Buckets are cut into *tiles* of bounded size. Each document proposes a few links, to the earliest of its tiles
    that its parity sketch does not rule out. That joins even a huge family of copies in linear time.
-4. Where a bucket still holds several components, the documents outside its largest are held against all its tiles.
-   They may propose more links each round, until a round has proposed all that are left.
+4. Where a crowded bucket still holds several components, the documents leave that share too few shingles with other
+   components to be linked. That empties the buckets of pages that merely use one template, also in linear time.
+5. In the buckets that remain, the documents outside the largest component are held against all tiles. They may
+   propose more links with each pass, until a pass has proposed all that are left.
 
 No task gets a whole bucket, and no pair inside a component is looked at again. The work is quadratic only for
-documents that share a bucket and yet stay apart, and there it is a comparison of bitmaps that emits nothing.
+documents that get through step 4 and yet stay apart, and there it is a comparison of bitmaps that emits nothing.
 """
 
 import numpy as np
@@ -30,8 +32,9 @@ from gradewatch.llm.minmax_hashing import (
 from gradewatch.llm.staging import Stage, join_by_size, settle, staging
 
 TILE_ROWS = 512
+# How many links a document may propose before any components are known.
 _FIRST_LINKS = 4
-# In the first exhaustive round a document may propose this many links per tile; then this many times more.
+# In the first exhaustive pass a document may propose this many links per tile; then this many times more.
 _PROPOSAL_GROWTH = 16
 
 
@@ -90,7 +93,11 @@ def _components(
         components = connected_components(components.union(_confirm(proposals, sets, similarity.percent)), stage)
         if most_proposals > 1 and proposals.where("has_more").isEmpty():
             return components
-        unsettled = _unsettled_members(stage(_with_component(members, components)), stage)
+        unsettled = _unsettled_members(_with_component(members, components), stage)
+        is_crowded = F.col("n_members") > tile_rows
+        if not unsettled.where(is_crowded).isEmpty():
+            thinned = _able_to_link(unsettled.where(is_crowded), sets, similarity.percent, stage)
+            unsettled = _unsettled_members(unsettled.where(~is_crowded).select(*thinned.columns).union(thinned), stage)
         tiles = _all_tiles(unsettled.join(sketches, "doc_id"), tile_rows)
         most_proposals *= _PROPOSAL_GROWTH
         proposals = stage(_propose(tiles, most_proposals, similarity.percent))
@@ -146,13 +153,36 @@ def _own_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
 
 def _unsettled_members(members: DataFrame, stage: Stage) -> DataFrame:
     """The members of buckets that hold several components, with the ``largest`` one and the ``n_outside`` it."""
-    parts = members.groupBy("bucket", "component").count().groupBy("bucket")
-    buckets = parts.agg(
-        F.max_by("component", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("n_outside")
+    members = stage(members.select("bucket", "doc_id", "component"))
+    buckets = (
+        members.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", "count").alias("largest"),
+            F.sum("count").alias("n_members"),
+            (F.sum("count") - F.max("count")).alias("n_outside"),
+        )
     )
     return join_by_size(members, stage(buckets.where(F.col("n_outside") > 0)), ["bucket"])
 
 
+def _able_to_link(members: DataFrame, sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
+    """The members that could be linked if one partner had every shingle that they share with other components."""
+    docs = members.select("doc_id", "component").distinct().join(sets, "doc_id")
+    uses = docs.select("doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    spread = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    shared_uses = join_by_size(uses, stage(spread.where("is_shared").select("shingle")), ["shingle"], "left_semi")
+    n_shared, size = F.col("count"), F.col("n_shingles")
+    hopeful = shared_uses.groupBy("doc_id", "n_shingles").count().where(100 * n_shared >= percent * size)
+
+    # No partner is smaller than the smallest set of the bucket, and what it has beyond the shared counts against it.
+    left = stage(members.join(hopeful, "doc_id"))
+    sized = join_by_size(left, stage(left.groupBy("bucket").agg(F.min(size).alias("smallest"))), ["bucket"])
+    able = sized.where((100 + percent) * n_shared >= percent * (size + F.col("smallest")))
+    return able.select("bucket", "doc_id", "component")
+
+
 def _all_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     """A grid per bucket: those outside the largest component ask along a row, and everyone answers down a column."""
     own_row, rows = _chunk_of("n_outside", tile_rows)
@@ -187,7 +217,7 @@ def _propose(tiles: DataFrame, most_proposals: int, percent: int) -> DataFrame:
 
 
 def _earliest_few(proposals: DataFrame) -> DataFrame:
-    """A document proposes in each of its buckets. A few links mostly do; the exhaustive rounds see to the rest."""
+    """A document proposes in each of its buckets. A few links mostly do; the exhaustive passes see to the rest."""
     turn = F.row_number().over(Window.partitionBy("later").orderBy("earlier"))
     return proposals.withColumn("turn", turn).where(F.col("turn") <= _FIRST_LINKS).drop("turn")
 

@@ -94,7 +94,7 @@ def test_groups_equal_brute_force(spark, monkeypatch, percent, tile_rows, broadc
     assert tuples(groups) == [(n, len(own), first[n], first[n] == n) for n, own in enumerate(sets)]
 
 
-def test_the_exhaustive_rounds_alone_find_every_link(spark, monkeypatch):
+def test_the_exhaustive_passes_alone_find_every_link(spark, monkeypatch):
     own_tiles = near_dedup._own_tiles
     monkeypatch.setattr(near_dedup, "_own_tiles", lambda *arguments: own_tiles(*arguments).limit(0))
     texts = [f"{prose(family, 200)} tail{number}" for family in (1, 2) for number in range(25)]
@@ -120,5 +120,19 @@ def test_a_large_family_is_joined_without_comparing_all_its_pairs(spark, monkeyp
     assert_clashing_columns_survive(kept.drop("text").collect())
 
 
+def test_pages_that_only_share_a_template_are_not_held_against_each_other(spark, monkeypatch):
+    all_tiles, n_seated = near_dedup._all_tiles, []
+
+    def counting(members, tile_rows):
+        n_seated.append(members.where(f"n_members > {tile_rows}").count())
+        return all_tiles(members, tile_rows)
+
+    monkeypatch.setattr(near_dedup, "_all_tiles", counting)
+    pages = [f"{numbered_words(0, 200)} {numbered_words(1000 * n, 1000 * n + 30)}" for n in range(1, 400)]
+    groups = near_duplicate_groups(documents(spark, [*pages, *(page + " again" for page in pages)]), tile_rows=50)
+    assert tuples(groups, "doc_id", "component_id") == [(n, n % len(pages)) for n in range(2 * len(pages))]
+    assert set(n_seated) == {0}
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
