@@ -146,7 +146,7 @@ def _terms_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """The distinct pairs of text number and term number, how many distinct words make each pair, and the terms."""
     words = plain_words(texts)
     numbers, distinct_words = words.numbered()
-    # The stems of a seed word are not its to vouch for.
+    # A seed word is known already, and must not make other words with its stem look abusive.
     is_seed = pc.is_in(distinct_words.cast(pa.string()), pa.array(SEED_ABUSE))
     whole, *stems = terms_of(distinct_words)
     terms = pa.concat_arrays([whole, *(pc.if_else(is_seed, "", each) for each in stems)]).dictionary_encode()

@@ -2,7 +2,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from gradewatch.llm.decontamination import remove_benchmark_passages, with_benchmark_overlap
@@ -26,7 +26,6 @@ SYMBOLS = st.lists(st.sampled_from([1, 2, 3, 700]), max_size=150)
 
 @given(SYMBOLS, st.lists(st.sampled_from([1, 2, 3, 5, 700, 1025]), min_size=1, max_size=4))
 @example([2] * 500, [2, 2, 2])
-@settings(deadline=None)
 def test_the_index_finds_exactly_the_occurrences(symbols, pattern):
     index = FMIndex(np.array(symbols, np.int32))
     (first,), (n_rows,) = index.search(np.array([[PADDING, *pattern]]))

@@ -33,7 +33,7 @@ def edit_distance(left, right):
 
 
 @given(LINES, LINES, st.integers(0, 3))
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 def test_lines_share_a_variant_exactly_if_they_are_near(left, right, max_edits):
     hashed = HashedLines(strings([" ".join(left), "  ".join(right)]))
     lines, keys = map(np.concatenate, zip(*hashed.variants(max_edits), strict=True))

@@ -41,7 +41,7 @@ def assert_encodes_like(own, tokenizer, texts):
 
 @given(st.lists(st.none() | TRICKY_TEXTS | st.text(max_size=8), max_size=6))
 @example(ODD_TEXTS)
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 def test_encoding_by_segments_equals_encoding_whole_texts(byte_level_encoder, tokenizer, texts):
     assert_encodes_like(byte_level_encoder, tokenizer, texts)
 

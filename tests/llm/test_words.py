@@ -1,5 +1,5 @@
 import numpy as np
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from gradewatch.llm.arrays import even_slices
@@ -11,7 +11,6 @@ TEXTS = st.lists(st.none() | st.text("aAbé漢 \n\t.-\x00", max_size=30), max_si
 
 @given(TEXTS)
 @example(ODD_TEXTS)
-@settings(deadline=None)
 def test_words_are_those_of_the_regular_expressions(texts):
     for word_bytes, pattern in ((NON_SPACE, r"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")):
         words, expected = split_words(strings(texts), word_bytes, True), [words_of(text, pattern) for text in texts]
@@ -22,7 +21,6 @@ def test_words_are_those_of_the_regular_expressions(texts):
 
 @given(TEXTS)
 @example(["abcdefgh12345678 12345678abcdefgh abcdefgh abcdefgh\x00 a a\x00", "a a a a"])
-@settings(deadline=None)
 def test_hashes_are_equal_exactly_for_equal_ngrams(texts):
     words = split_words(strings(texts), fold_case=True)
     for n, hashes in enumerate(ngram_hashes(words.hashes(), words.offsets, 3), 1):
