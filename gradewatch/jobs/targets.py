@@ -32,7 +32,7 @@ def train_for_target(
     with output.replacement("model") as folder:
         artifact_frame(output.spark, trial.models[kind], settings.target).write.parquet(f"{folder}/artifact")
         description.write.json(f"{folder}/description")
-    scored = trial.records.withColumnRenamed(kind, "probability")
+    scored = trial.records.drop("probability").withColumnRenamed(kind, "probability")
     return scored if settings.target == LABEL else scored.drop(LABEL)
 
 
