@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 # The blocks of Unicode from the CJK radicals to the unified ideographs, kana included.
 _IDEOGRAPHS = r"\x{2E80}-\x{9FFF}"
 _WORD = rf"[^\s{_IDEOGRAPHS}]+|[{_IDEOGRAPHS}]"
+# Enough to tell apart the anchors of two books, and short enough that a fingerprint is smaller than its text.
+_HASH_BITS = 40
 
 
 @dataclass(frozen=True)
 class Syncmers:
     """About ``2 / (k - s + 1)`` of all k-mers are anchors."""
 
-    k: int = 6
+    k: int = 8
     s: int = 2
 
     def __post_init__(self) -> None:
@@ -59,7 +61,8 @@ def anchors(text: Column, syncmers: Syncmers = Syncmers()) -> Column:
 
         def anchor(i: Column) -> Column:
             covering = (smers[i + step] for step in (*range(0, k - s, s), k - s))
-            return F.struct((i - (k - 1)).alias("position"), F.xxhash64(*covering).alias("hash"))
+            kmer_hash = F.shiftrightunsigned(F.xxhash64(*covering), 64 - _HASH_BITS)
+            return F.struct((i - (k - 1)).alias("position"), kmer_hash.alias("hash"))
 
         has_words = F.size(smers) > 2 * (k - 1) - (s - 1)
         closed = F.filter(_starts(smers, k - s + 1), is_closed)
@@ -74,6 +77,16 @@ def fingerprint(text_anchors: Column) -> Column:
     return F.array_join(F.transform(text_anchors, lambda a: F.concat(a["position"], F.lit(":"), F.hex(a["hash"]))), " ")
 
 
+def anchors_of(stored_fingerprint: Column) -> Column:
+    """The anchors that a ``fingerprint`` spells out."""
+
+    def anchor(entry: Column) -> Column:
+        position, digits = (F.substring_index(entry, ":", side) for side in (1, -1))
+        return F.struct(position.cast("int").alias("position"), F.conv(digits, 16, 10).cast("long").alias("hash"))
+
+    return F.transform(F.array_remove(F.split(stored_fingerprint, " "), ""), anchor)
+
+
 def likeness(left_anchors: Column, right_anchors: Column) -> Column:
     """The Jaccard similarity of two texts' anchor hashes, from 0 to 1. Two texts without words are alike."""
     left, right = left_anchors["hash"], right_anchors["hash"]
