@@ -30,6 +30,7 @@ from gradewatch.llm.minmax_hashing import (
     shingle_sets,
 )
 from gradewatch.llm.staging import Stage, join_by_size, settle, staging
+from gradewatch.session import shuffle_partitions
 
 TILE_ROWS = 512
 # How many links a document may propose before any components are known.
@@ -210,7 +211,9 @@ def _propose(tiles: DataFrame, most_proposals: int, percent: int) -> DataFrame:
         kind = pa.struct({"asker": pa.int64(), "partner": pa.int64(), "has_more": pa.bool_()})
         return pa.Table.from_struct_array(pa.array(proposals, kind))
 
-    by_tile = tiles.groupBy("bucket", "row", "column")
+    # Tiles are much work for their bytes, by which adaptive execution would merge them into a few long tasks.
+    keys = ("bucket", "row", "column")
+    by_tile = tiles.repartition(shuffle_partitions(tiles.sparkSession), *keys).groupBy(*keys)
     proposed = by_tile.applyInArrow(in_tile, "asker long, partner long, has_more boolean")
     pair = F.greatest("asker", "partner").alias("later"), F.least("asker", "partner").alias("earlier")
     return proposed.groupBy(*pair).agg(F.max("has_more").alias("has_more"))
