@@ -37,6 +37,7 @@ TILE_ROWS = 512
 _FIRST_LINKS = 4
 # In the first exhaustive pass a document may propose this many links per tile; then this many times more.
 _PROPOSAL_GROWTH = 16
+_MEMBER = ("bucket", "doc_id", "component", "n_shingles", "sketch")
 
 
 def near_duplicate_groups(
@@ -82,26 +83,33 @@ def _components(
         )
     )
     copied = distinct.where(F.col("first_id") < F.col("last_id")).select("digest", "first_id")
-    components = join_by_size(profiles, copied, ["digest"]).select("doc_id", "first_id")
+    copy_links = join_by_size(profiles, copied, ["digest"]).select("doc_id", "first_id")
 
     members = _bucket_members(distinct, stage)
     sets = stage(_full_sets(texts, stage(members.select("doc_id").distinct()), similarity))
-    sketches = sets.select("doc_id", "n_shingles", "sketch")
+    members = stage(members.join(sets.drop("shingles"), "doc_id"))
 
-    tiles, most_proposals = _own_tiles(members.join(sketches, "doc_id"), tile_rows), 1
-    proposals = stage(_earliest_few(_propose(tiles, most_proposals, similarity.percent)))
+    def extended(links: DataFrame, pairs: DataFrame) -> DataFrame:
+        return connected_components(links.union(_confirm(pairs, sets, similarity.percent)), stage)
+
+    first_pairs = _distinct_pairs(_propose(_own_tiles(members, tile_rows), 1, similarity.percent))
+    components = extended(copy_links, _earliest_few(first_pairs))
+    unsettled = _unsettled_members(_with_component(members, components), stage)
+    is_crowded = F.col("n_members") > tile_rows
+    if not unsettled.where(is_crowded).isEmpty():
+        thinned = _able_to_link(unsettled.where(is_crowded), sets, similarity.percent, stage)
+        unsettled = _unsettled_members(unsettled.where(~is_crowded).union(thinned), stage)
+
+    most_proposals = _PROPOSAL_GROWTH
     while True:
-        components = connected_components(components.union(_confirm(proposals, sets, similarity.percent)), stage)
-        if most_proposals > 1 and proposals.where("has_more").isEmpty():
+        proposals = stage(_propose(_all_tiles(unsettled, tile_rows), most_proposals, similarity.percent))
+        components = extended(components, _distinct_pairs(proposals))
+        if proposals.where("has_more").isEmpty():
             return components
-        unsettled = _unsettled_members(_with_component(members, components), stage)
-        is_crowded = F.col("n_members") > tile_rows
-        if not unsettled.where(is_crowded).isEmpty():
-            thinned = _able_to_link(unsettled.where(is_crowded), sets, similarity.percent, stage)
-            unsettled = _unsettled_members(unsettled.where(~is_crowded).select(*thinned.columns).union(thinned), stage)
-        tiles = _all_tiles(unsettled.join(sketches, "doc_id"), tile_rows)
+        unfinished = stage(proposals.where("has_more").select("bucket").distinct())
+        left = join_by_size(unsettled.drop("component"), unfinished, ["bucket"], "left_semi")
+        unsettled = _unsettled_members(_with_component(left, components), stage)
         most_proposals *= _PROPOSAL_GROWTH
-        proposals = stage(_propose(tiles, most_proposals, similarity.percent))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -143,7 +151,7 @@ def _seat(row: Column, column: Column, asks: bool, answers: bool) -> Column:
 
 
 def _seated(members: DataFrame, seats: Column) -> DataFrame:
-    return members.select("bucket", "doc_id", "component", "n_shingles", "sketch", F.inline(seats))
+    return members.select(*_MEMBER, F.inline(seats))
 
 
 def _own_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
@@ -154,7 +162,7 @@ def _own_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
 
 def _unsettled_members(members: DataFrame, stage: Stage) -> DataFrame:
     """The members of buckets that hold several components, with the ``largest`` one and the ``n_outside`` it."""
-    members = stage(members.select("bucket", "doc_id", "component"))
+    members = stage(members.select(*_MEMBER))
     buckets = (
         members.groupBy("bucket", "component")
         .count()
@@ -178,10 +186,10 @@ def _able_to_link(members: DataFrame, sets: DataFrame, percent: int, stage: Stag
     hopeful = shared_uses.groupBy("doc_id", "n_shingles").count().where(100 * n_shared >= percent * size)
 
     # No partner is smaller than the smallest set of the bucket, and what it has beyond the shared counts against it.
-    left = stage(members.join(hopeful, "doc_id"))
+    left = stage(members.join(hopeful, ["doc_id", "n_shingles"]))
     sized = join_by_size(left, stage(left.groupBy("bucket").agg(F.min(size).alias("smallest"))), ["bucket"])
     able = sized.where((100 + percent) * n_shared >= percent * (size + F.col("smallest")))
-    return able.select("bucket", "doc_id", "component")
+    return able.select(*members.columns)
 
 
 def _all_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
@@ -195,28 +203,31 @@ def _all_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _propose(tiles: DataFrame, most_proposals: int, percent: int) -> DataFrame:
-    """Distinct pairs of ``later`` and ``earlier`` worth confirming; ``has_more`` if the asker had to leave some out."""
+    """Each ``asker`` and ``partner`` worth confirming, by ``bucket``; ``has_more`` if the asker left some out."""
 
     def in_tile(tile: pa.Table) -> pa.Table:
         answering = tile.filter(tile["answers"]).sort_by("doc_id")
         ids, components = answering["doc_id"].to_numpy(), answering["component"].to_numpy()
         sketches = SketchFilter(answering["n_shingles"].to_numpy(), answering["sketch"].to_pylist(), percent)
-        proposals = []
+        bucket, proposals = tile["bucket"][0].as_py(), []
         for asker in tile.filter(tile["asks"]).to_pylist():
             # Among documents that all ask each other, the later one of a pair speaks for both.
             among = ids < asker["doc_id"] if asker["answers"] else components != asker["component"]
             partners = ids[sketches.passing(asker["n_shingles"], asker["sketch"], among)].tolist()
             has_more = len(partners) > most_proposals
-            proposals += [(asker["doc_id"], partner, has_more) for partner in partners[:most_proposals]]
-        kind = pa.struct({"asker": pa.int64(), "partner": pa.int64(), "has_more": pa.bool_()})
+            proposals += [(bucket, asker["doc_id"], partner, has_more) for partner in partners[:most_proposals]]
+        kind = pa.struct({"bucket": pa.int64(), "asker": pa.int64(), "partner": pa.int64(), "has_more": pa.bool_()})
         return pa.Table.from_struct_array(pa.array(proposals, kind))
 
     # Tiles are much work for their bytes, by which adaptive execution would merge them into a few long tasks.
     keys = ("bucket", "row", "column")
     by_tile = tiles.repartition(shuffle_partitions(tiles.sparkSession), *keys).groupBy(*keys)
-    proposed = by_tile.applyInArrow(in_tile, "asker long, partner long, has_more boolean")
-    pair = F.greatest("asker", "partner").alias("later"), F.least("asker", "partner").alias("earlier")
-    return proposed.groupBy(*pair).agg(F.max("has_more").alias("has_more"))
+    return by_tile.applyInArrow(in_tile, "bucket long, asker long, partner long, has_more boolean")
+
+
+def _distinct_pairs(proposals: DataFrame) -> DataFrame:
+    ends = F.greatest("asker", "partner").alias("later"), F.least("asker", "partner").alias("earlier")
+    return proposals.select(*ends).distinct()
 
 
 def _earliest_few(proposals: DataFrame) -> DataFrame:
