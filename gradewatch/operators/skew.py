@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradewatch.schema import unused_name
 from gradewatch.session import shuffle_partitions
 
 # A key with fewer rows is no burden to one task.
@@ -15,7 +16,6 @@ MAX_HOT_KEYS = 1_000
 _PROBE_ROWS = 50
 # Salts reach tasks by hash, so it takes several per task to load them evenly.
 _SALTS_PER_TASK = 4
-_SALT = "_salt"
 
 
 def lookup_join(
@@ -45,12 +45,12 @@ def lookup_join(
     if not hot_hashes:
         return rows.join(lookup, list(keys), how)
 
-    n_salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salt, n_salts = unused_name("salt", rows, lookup), _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     ways = F.when(F.xxhash64(*keys).isin(hot_hashes), n_salts).otherwise(1)
     # The input partition parts even identical rows and, unlike a random salt, survives a task retry.
-    salted_rows = rows.withColumn(_SALT, F.spark_partition_id() % ways)
-    salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted_rows.join(salted_lookup, [*keys, _SALT], how).drop(_SALT)
+    salted_rows = rows.withColumn(salt, F.spark_partition_id() % ways)
+    salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted_rows.join(salted_lookup, [*keys, salt], how).drop(salt)
 
 
 def _estimated_sizes(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:

@@ -63,6 +63,15 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that a job cannot do without."""
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column that no column of ``frames`` has, in any letter case."""
+    taken = {name.lower() for rows in frames for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def require_columns(table: DataFrame, required: tuple[str, ...]) -> None:
     """Fail before any work is done, naming every required column that ``table`` lacks."""
     absent = [name for name in required if name not in table.columns]

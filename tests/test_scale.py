@@ -45,6 +45,13 @@ def test_a_salted_lookup_spreads_even_identical_rows(skewed):
     assert largest_task_share(lookup_join(copies, lookup, ["key"], "left", hot_key_rows=1_000).where(used)) < 0.35
 
 
+def test_the_salt_disturbs_no_column_of_either_side(skewed):
+    rows, lookup = skewed.withColumn("_SALT", F.lit("mine")), skewed.groupBy("key").agg(F.max("id").alias("__salt"))
+    joined = lookup_join(rows, lookup, ["key"], hot_key_rows=1_000)
+    assert joined.columns == ["key", "id", "_SALT", "__salt"]
+    assert_same_rows(joined, rows.join(lookup, "key"))
+
+
 def test_a_lookup_that_would_repeat_unmatched_rows_is_refused(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed, skewed, ["key"], "full")
