@@ -47,7 +47,7 @@ def with_running_totals(
 
     in_slice = Window.partitionBy(SLICE, _GROUP)
     so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    n_slices = max(sliced.rdd.getNumPartitions(), 1)
+    n_slices = 1 + max((row[SLICE] for row in sliced.select(SLICE).tail(1)), default=0)
     within_slice = one_slice_per_task(sliced, n_slices).withColumns(
         {name: F.sum(each).over(so_far) for name, each in amounts.items()}
     )
