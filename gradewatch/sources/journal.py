@@ -68,18 +68,17 @@ class Journal:
         return f"{self.path}/{_ANY_NUMBER}-*/{name}.*"
 
     def parts(self, name: str) -> list[str]:
-        """The folders that make up a table now, oldest first.
+        """The folders that make up a table now, oldest first."""
+        return list(self.newest_parts(name))[::-1]
 
-        Commits are opened a hundred at a time, from the newest back to the one that last replaced the table.
-        """
-        newest_first = []
+    def newest_parts(self, name: str) -> Iterator[str]:
+        """The ``parts`` from the newest back. Commits are opened a hundred at a time, as they are reached."""
         for hundreds in range(self.last_commit() // 100, -1, -1):
             commits = f"{self.path}/{hundreds:0{_NUMBER_DIGITS - 2}d}[0-9][0-9]-*"
             for part in reversed(files.find(self.spark, f"{commits}/{name}.*")):
-                newest_first.append(part)
+                yield part
                 if part.endswith(".whole"):
-                    return newest_first[::-1]
-        return newest_first[::-1]
+                    return
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now, empty if it was never written; only the rows of ``keys`` if given."""
@@ -95,8 +94,9 @@ class Journal:
 
     def read_part(self, table: Table, token: str) -> DataFrame | None:
         """What the commit made under ``token`` wrote to a table; None if the table holds no such part now."""
-        made_under_token = f"-{_checked(token)}"
-        parts = [part for part in self.parts(table.name) if part.split("/")[-2][_NUMBER_DIGITS:] == made_under_token]
+        if not self.has(token):
+            return None
+        parts = [part for part in self.parts(table.name) if part.split("/")[-2][_NUMBER_DIGITS:] == f"-{token}"]
         return table.load(self.spark, *parts) if parts else None
 
     def read_commit(self, table: Table, token: str) -> DataFrame:

@@ -43,7 +43,7 @@ class RecordStore:
 
     def next_record_id(self) -> int:
         """An id above all stored ones. Ids rise from part to part, so only the newest that has rows is read."""
-        parts = reversed(self.journal.parts(RECORDS.name))
+        parts = self.journal.newest_parts(RECORDS.name)
         highest = (RECORDS.load(self.spark, part).agg(F.max("record_id")).first()[0] for part in parts)
         return next((record_id for record_id in highest if record_id is not None), 0) + 1
 

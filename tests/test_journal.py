@@ -3,6 +3,7 @@
 import pytest
 
 from gradewatch.schema import INT, TEXT, struct_of
+from gradewatch.sources import files
 from gradewatch.sources import journal as journal_module
 from gradewatch.sources.journal import Journal, Table
 from tests.helpers import frame, tuples
@@ -79,6 +80,21 @@ def test_parts_are_found_across_hundreds_of_commits(journal, tmp_path):
     assert [int(part.split("/")[-2][:8]) for part in journal.parts("events")] == [99, 100, 250]
 
 
+def test_a_new_delivery_opens_no_old_commit(journal, tmp_path, monkeypatch):
+    for number in (1, 150, 301):
+        (tmp_path / "journal" / f"{number:08d}-token" / "events.added").mkdir(parents=True)
+    find, found = files.find, []
+
+    def recording(*arguments):
+        paths = find(*arguments)
+        found.extend(paths)
+        return paths
+
+    monkeypatch.setattr(files, "find", recording)
+    assert journal.read_part(EVENTS, "unseen") is None
+    assert [next(journal.newest_parts("events"))] == found
+
+
 def test_other_files_in_the_folder_are_left_alone(journal, rows, tmp_path):
     note = tmp_path / "journal" / "note.txt"
     note.parent.mkdir()
