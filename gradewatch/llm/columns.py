@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradewatch.llm.arrays import even_slices
+from gradewatch.schema import unused_name
 
 # Tasks work on this much text at a time, or on one longer document. Their arrays take some twenty times as much.
 CHUNK_BYTES = 2 << 20
@@ -42,17 +43,8 @@ def text_function(
     return F.arrow_udf(over_chunks, result_type).asNondeterministic()
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a helper column that no column of ``rows`` has, in any letter case."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Compute a struct once and add its fields as columns, replacing columns of the same names."""
-    holder = unused_name(rows, "fields")
+    holder = unused_name("fields", rows)
     held = rows.withColumn(holder, struct)
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)

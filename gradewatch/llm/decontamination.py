@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.llm.arrays import ranges, run_numbers, run_of, run_sums, to_lists
-from gradewatch.llm.columns import text_function, unused_name, with_fields
+from gradewatch.llm.columns import text_function, with_fields
 from gradewatch.llm.fm_index import PADDING, FMIndex
 from gradewatch.llm.staging import settle
 from gradewatch.llm.words import ALPHANUMERIC, Words, split_words
 from gradewatch.operators.ordering import with_running_totals
+from gradewatch.schema import unused_name
 
 WINDOW_WORDS = 10
 # The most benchmark text, plus one item, that is collected and broadcast at a time.
@@ -62,7 +63,7 @@ def with_benchmark_overlap(
     Every row is judged on its own text, so ids may be null or repeated. A null or empty text has no words, in either
     table. An item without an id hits words but is not listed. With an empty benchmark nothing is hit.
     """
-    holder = unused_name(docs, "overlap")
+    holder = unused_name("overlap", docs)
     return with_fields(_search(docs, benchmark, holder, window_words, block_bytes), F.col(holder)).drop(holder)
 
 
@@ -73,7 +74,7 @@ def remove_benchmark_passages(
 
     Rows without a span, among them those with a null or empty text, are returned unchanged.
     """
-    holder = unused_name(docs, "overlap")
+    holder = unused_name("overlap", docs)
     overlap, text = F.col(holder), F.col("text")
     kept_from = F.concat(F.array(F.lit(0)), overlap["spans"]["end"])
     kept_until = F.concat(overlap["spans"]["start"], F.array(F.length(text)))

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.llm.arrays import offsets_of, ranges, run_numbers, to_lists
-from gradewatch.llm.columns import text_chunks, text_function, unused_name, with_fields
+from gradewatch.llm.columns import text_chunks, text_function, with_fields
 from gradewatch.llm.line_variants import HashedLines, is_within
 from gradewatch.llm.staging import Stage, join_by_size, settle, staging
 from gradewatch.operators.skew import lookup_join
+from gradewatch.schema import unused_name
 
 _LINES = "doc_id long, text_hash long, line_no long, digest binary, segments array<long>"
 
@@ -48,7 +49,7 @@ def remove_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings
     is returned as it is. Repeated rows are one document and come out alike; different texts under one id are
     ordered by their hash. Every input row is returned, if need be with an empty text.
     """
-    key, gone = unused_name(docs, "document"), unused_name(docs, "gone")
+    key, gone = unused_name("document", docs), unused_name("gone", docs)
     texts = docs.where(F.col("doc_id").isNotNull()).select(_document().alias("document"), "text")
     with staging(docs.sparkSession, "line-dedup") as stage:
         removals = settle(_repeated_lines(texts, settings, stage).toDF(key, gone))

@@ -13,10 +13,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewatch.llm.columns import unused_name
 from gradewatch.llm.staging import Stage, join_by_size, settle, staging
 from gradewatch.llm.words import WORD_PATTERN
 from gradewatch.operators.ordering import with_running_totals
+from gradewatch.schema import unused_name
 
 LEVELS = ("domain", "lang", "source")
 
@@ -76,7 +76,7 @@ def apply_mixture(docs: DataFrame, plan: DataFrame, recipe: Recipe, epoch_column
 
     With ``epoch_column=None`` the columns stay as they are. Rows of a leaf that the plan lacks are left out.
     """
-    leaf, share, epoch = (unused_name(docs, stem) for stem in ("leaf", "share", "epoch"))
+    leaf, share, epoch = (unused_name(stem, docs) for stem in ("leaf", "share", "epoch"))
     shares = plan.select(F.struct(*LEVELS).alias(leaf), F.struct("full_epochs", "last_turn").alias(share))
     full_epochs = F.col(share)["full_epochs"]
     in_prefix = _turn(recipe, full_epochs) <= F.col(share)["last_turn"]

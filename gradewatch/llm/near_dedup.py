@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewatch.llm.arrays import to_lists
-from gradewatch.llm.columns import text_function, unused_name, with_fields
+from gradewatch.llm.columns import text_function, with_fields
 from gradewatch.llm.components import connected_components
 from gradewatch.llm.minmax_hashing import (
     Similarity,
@@ -30,6 +30,7 @@ from gradewatch.llm.minmax_hashing import (
     shingle_sets,
 )
 from gradewatch.llm.staging import Stage, join_by_size, settle, staging
+from gradewatch.schema import unused_name
 from gradewatch.session import shuffle_partitions
 
 TILE_ROWS = 512
@@ -68,7 +69,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row per group of ``near_duplicate_groups``: the smallest id and, of its rows, the first text."""
     kept = near_duplicate_groups(docs, similarity).where("kept").select("doc_id")
-    turn, same_id = unused_name(docs, "turn"), Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
+    turn, same_id = unused_name("turn", docs), Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
     one_each = docs.withColumn(turn, F.row_number().over(same_id)).where(F.col(turn) == 1).drop(turn)
     return one_each.join(kept, one_each["doc_id"] == kept["doc_id"], "left_semi")
 
