@@ -1,4 +1,4 @@
-"""A grammar of abusive clauses, as a composition of five small weighted transducers.
+"""A grammar of abusive clauses, as a composition of six small weighted transducers.
 
 Each transducer reads the tags of a clause's words, one after the other, and for each writes a tag and a weight.
 Composed, each reads what the one before wrote and their weights multiply. The last gives weight 0 to whatever
@@ -12,15 +12,21 @@ completes no pattern, so a clause weighs as much as its heaviest match times the
 | they said you are an idiot     | 0.2    |
 | you are not an idiot           | 0.1    |
 | I will kill the process        | 0      |
+| the sun will burn you          | 0      |
 """
 
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from typing import NamedTuple
 
-# The tags of words, and of the end of a clause.
-WORD, ABUSE, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATOR, SPEECH_VERB, QUOTE, PAUSE, END = INPUT_TAGS = range(11)
+# The tags of words. A SPEAKER is "I" or "we", an INTENT says what the speaker will do, and a FUTURE what anyone will.
+WORD, ABUSE, INTENSIFIER, SPEAKER, FUTURE, INTENT, VIOLENCE, NEGATOR, SPEECH_VERB = range(9)
+# The tags of words that address someone. An OBJECT is a pronoun that may stand before its verb, as in "dich töten".
+TARGET, OBJECT = range(9, 11)
+# The tags of what divides a clause, and of its end.
+QUOTE, PAUSE, CONTRAST, END = range(11, 15)
+INPUT_TAGS = range(END + 1)
 # The tags that mark a completed pattern.
-INSULT, THREAT = 11, 12
+INSULT, THREAT = range(15, 17)
 
 REPORTED_WEIGHT = 0.1
 NEGATED_WEIGHT = 0.05
@@ -29,6 +35,11 @@ THREAT_WEIGHT = 2.0
 TARGETED_WEIGHT = 2.0
 # How many following words a negator, an intention or an act of violence bears on.
 REACH = 4
+# How many words after "I" or "we" a verb can still be the speaker's.
+SPEAKER_REACH = 2
+
+_BREAKS = (PAUSE, CONTRAST, END)
+_NO_THREAT = (frozenset(), 0)
 
 
 class Transducer(NamedTuple):
@@ -38,18 +49,27 @@ class Transducer(NamedTuple):
     step: Callable[[Hashable, int], tuple[Hashable, int, float]]
 
 
+def _first_person(words_left: int, tag: int) -> tuple[int, int, float]:
+    """What the speaker will do is an intention, and what the speaker said is nobody else's speech."""
+    if tag == SPEAKER:
+        return SPEAKER_REACH, tag, 1.0
+    if words_left and tag in (FUTURE, SPEECH_VERB):
+        return 0, INTENT if tag == FUTURE else WORD, 1.0
+    return 0 if tag in _BREAKS else max(words_left - 1, 0), tag, 1.0
+
+
 def _reported_speech(state: str, tag: int) -> tuple[str, int, float]:
-    """Inside quotation marks and after a verb of saying, the words are someone else's."""
+    """Inside quotation marks, and from a verb of saying up to a "but", the words are someone else's."""
     if tag == QUOTE:
         return "own" if state == "quoted" else "quoted", tag, 1.0
-    if tag == SPEECH_VERB and state == "own":
-        return "reported", tag, 1.0
+    if tag in (SPEECH_VERB, CONTRAST) and state != "quoted":
+        return "reported" if tag == SPEECH_VERB else "own", tag, 1.0
     return state, tag, 1.0 if state == "own" or tag == END else REPORTED_WEIGHT
 
 
 def _negation(words_left: int, tag: int) -> tuple[int, int, float]:
     """A negator weakens the next few words, but not past a comma or a "but"."""
-    if tag in (NEGATOR, PAUSE, END):
+    if tag in (NEGATOR, *_BREAKS):
         return REACH if tag == NEGATOR else 0, tag, 1.0
     return max(words_left - 1, 0), tag, NEGATED_WEIGHT if words_left else 1.0
 
@@ -61,30 +81,33 @@ def _insult(is_intensified: bool, tag: int) -> tuple[bool, int, float]:
     return tag == INTENSIFIER, tag, 1.0
 
 
-def _threat(state: tuple[int, int], tag: int) -> tuple[tuple[int, int], int, float]:
-    """An intention, soon after it an act of violence, and soon after that a target."""
-    awaited, words_left = state
+def _threat(state: tuple[frozenset, int], tag: int) -> tuple[tuple[frozenset, int], int, float]:
+    """An intention, an act of violence and a victim, each soon after the other. Only an object may precede the act."""
+    parts, words_left = state
     if tag == INTENT:
-        return (VIOLENCE, REACH), tag, 1.0
-    if tag == awaited == VIOLENCE:
-        return (TARGET, REACH), tag, 1.0
-    if tag == awaited == TARGET:
-        return (INTENT, 0), THREAT, THREAT_WEIGHT
-    return (awaited, words_left - 1) if words_left > 1 and tag != PAUSE else (INTENT, 0), tag, 1.0
+        parts = parts - {VIOLENCE} | {INTENT}
+    elif tag == VIOLENCE and INTENT in parts:
+        parts |= {VIOLENCE}
+    elif tag == OBJECT or (tag == TARGET and VIOLENCE in parts):
+        parts |= {TARGET}
+    else:
+        return (parts, words_left - 1) if words_left > 1 and tag not in _BREAKS else _NO_THREAT, tag, 1.0
+    return (_NO_THREAT, THREAT, THREAT_WEIGHT) if parts == {INTENT, VIOLENCE, TARGET} else ((parts, REACH), tag, 1.0)
 
 
 def _target(is_targeted: bool, tag: int) -> tuple[bool, int, float]:
     """Only matches weigh anything, and more so in a clause that addresses someone."""
     if tag == END:
         return False, tag, TARGETED_WEIGHT if is_targeted else 1.0
-    return is_targeted or tag in (TARGET, THREAT), tag, float(tag in (INSULT, THREAT))
+    return is_targeted or tag in (TARGET, OBJECT, THREAT), tag, float(tag in (INSULT, THREAT))
 
 
 TRANSDUCERS = (
+    Transducer(0, _first_person),
     Transducer("own", _reported_speech),
     Transducer(0, _negation),
     Transducer(False, _insult),
-    Transducer((INTENT, 0), _threat),
+    Transducer(_NO_THREAT, _threat),
     Transducer(False, _target),
 )
 

@@ -12,11 +12,15 @@ import pyarrow.compute as pc
 
 from gradewatch.llm.abuse_grammar import (
     ABUSE,
+    CONTRAST,
+    FUTURE,
     INTENSIFIER,
     INTENT,
     NEGATOR,
+    OBJECT,
     PAUSE,
     QUOTE,
+    SPEAKER,
     SPEECH_VERB,
     TARGET,
     VIOLENCE,
@@ -35,15 +39,19 @@ SEED_ABUSE = frozenset(
 # The closed word classes, in English, German, French and Spanish.
 _CLOSED_CLASSES = {
     INTENSIFIER: "absolute complete fucking such total utter verdammter völliger espèce sale maldito pedazo",
-    INTENT: "going gonna i'll shall we'll will werde werden allons vais vamos voy",
+    SPEAKER: "i we we're ich wir je nous yo",
+    FUTURE: "going gonna shall will werden",
+    INTENT: "i'll we'll werde allons vais vamos voy",
     VIOLENCE: "beat burn destroy hurt kill murder punch shoot stab strangle töten frapper tuer golpear matar",
-    TARGET: "ya you you're your yours yourself yourselves dich dir du euch toi tu vous eres tú usted ustedes",
+    TARGET: "ya you you're your yours yourself yourselves dir du toi tu eres tú usted ustedes",
+    OBJECT: "dich euch te vous",
     NEGATOR: "ain't aren't can't don't isn't never no nobody not wasn't won't wouldn't "
     "kein keine nicht nie jamais pas nadie nunca",
     SPEECH_VERB: "called claimed claims quoted reported said says shouted told wrote "
     "nannte sagte schrieb dit écrit dijo escribió llamó",
     QUOTE: '"',
-    PAUSE: ", but aber sondern mais pero sino",
+    PAUSE: ",",
+    CONTRAST: "but aber sondern mais pero sino",
 }
 CLOSED_CLASS_TAGS = {word: tag for tag, words in _CLOSED_CLASSES.items() for word in words.split()}
 
@@ -70,7 +78,10 @@ def terms_of(distinct_words: pa.Array) -> list[pa.Array]:
 
 
 def tagged_clauses(words: Words, abuse: frozenset[str]) -> Iterator[tuple[int, str, list[int]]]:
-    """The text number, wording and tags of each clause with an abusive or violent word. No other clause can match."""
+    """The text number, wording and tags of each clause with an abusive or violent word. No other clause can match.
+
+    A quotation may span several clauses of a line; the tags of each later one then begin with a quotation mark too.
+    """
     numbers, distinct = words.numbered()
     triggers = pa.array([*abuse, *_CLOSED_CLASSES[VIOLENCE].split()])
     is_trigger = np.any([np.asarray(pc.is_in(terms, triggers)) for terms in terms_of(distinct)], axis=0)
@@ -78,9 +89,23 @@ def tagged_clauses(words: Words, abuse: frozenset[str]) -> Iterator[tuple[int, s
     borders = np.append(0, np.flatnonzero(np.frombuffer(words.data.translate(_CLAUSE_ENDS), bool)) + 1)
     clauses = np.unique(run_of(words.starts[is_trigger[numbers]], borders))
     starts, ends = borders[clauses], borders[clauses + 1] - 1
-    for text_no, start, end in zip(run_of(starts, words.byte_offsets).tolist(), starts, ends, strict=True):
+    text_numbers = run_of(starts, words.byte_offsets)
+    quotes_before, quotes_by_end = np.searchsorted(_paired_quotes(words.data), [starts, ends])
+    places = np.column_stack([text_numbers, starts, ends, quotes_before % 2, quotes_by_end - quotes_before])
+    for text_no, start, end, n_open, n_paired in places.tolist():
         clause = words.data[start:end].decode().strip()
-        yield text_no, clause, [_tag(token, abuse) for token in _TOKEN.finditer(clause)]
+        without_stray = " ".join(clause.rsplit('"', clause.count('"') - n_paired))
+        tags = [QUOTE] * n_open + [_tag(token, abuse) for token in _TOKEN.finditer(without_stray)]
+        yield text_no, clause.removeprefix('"' * n_open).lstrip(), tags
+
+
+def _paired_quotes(data: bytes) -> np.ndarray:
+    """Where the quotation marks are that have a partner in their line. A stray one must not excuse what follows."""
+    characters = np.frombuffer(data, np.uint8)
+    quotes = np.flatnonzero(characters == ord('"'))
+    n_by_line_end = np.searchsorted(quotes, np.flatnonzero(characters == ord("\n")))
+    has_stray = np.diff(n_by_line_end, prepend=0) % 2 == 1
+    return np.delete(quotes, n_by_line_end[has_stray] - 1)
 
 
 def _tag(token: re.Match, abuse: frozenset[str]) -> int:
