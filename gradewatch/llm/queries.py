@@ -115,16 +115,26 @@ def token_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_tokens(read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"))
 
 
+def write_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -> None:
+    """Write token files in a new folder, by the byte-level tokenizer with 50,000 entries."""
+    write_token_files(docs, path, _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), END_ID)
+
+
 def export_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files and read them back: each document's ``start``, ``n_tokens``, checksum and ``file``.
+    """Write token files in a new folder, and list what they hold."""
+    write_tokens(docs, path, tokenizer_dir)
+    return list_tokens(docs.sparkSession, path)
+
+
+def list_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """Read token files back: each document's ``start``, ``n_tokens``, checksum and ``file``.
 
     The checksum is the CRC-32 of the document's ids as little-endian unsigned 32-bit integers.
     """
-    write_token_files(docs, path, _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), END_ID)
-    stored = read_token_files(docs.sparkSession, path).withColumn("file", F.col("_metadata.file_path"))
+    stored = read_token_files(spark, path).withColumn("file", F.col("_metadata.file_path"))
     summed = stored.mapInArrow(_checksums, "doc_id long, serial long, n_tokens long, file string, ids_crc32 long")
     # A range shuffle reads its input twice; the files should be read once.
-    with small_batches(docs.sparkSession):
+    with small_batches(spark):
         summed = settle(summed)
     return with_starts(summed).select("doc_id", "start", "n_tokens", "ids_crc32", "file")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gradewatch.operators.skew import lookup_join
 from gradewatch.session import pin
-from gradewatch.sources.files import temporary_folder
+from gradewatch.sources.files import names_in, rename, temporary_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -50,6 +50,25 @@ def settle(rows: DataFrame) -> DataFrame:
         return pin(rows)
 
 
+def write_step(rows: DataFrame, path: str) -> None:
+    """Compute one step of a job into a new Parquet table."""
+    with releasing_shuffles(rows.sparkSession), small_batches(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
+
+
+def make_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """The path of ``name`` in ``folder``, made by ``write`` unless an earlier run has finished it.
+
+    ``write`` gets a temporary path that takes the name only when it has returned, so whatever has the name is whole.
+    """
+    path = f"{folder}/{name}"
+    if names_in(spark, path) is None:
+        with temporary_folder(spark, "unfinished", folder) as unfinished:
+            write(f"{unfinished}/{name}")
+            rename(spark, f"{unfinished}/{name}", path)
+    return path
+
+
 @contextmanager
 def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
     """Give a function that writes a frame as a table and reads it back. The tables go when the block ends."""
@@ -58,8 +77,7 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
 
         def stage(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
-            with releasing_shuffles(spark), small_batches(spark):
-                rows.write.parquet(path, compression="zstd")
+            write_step(rows, path)
             return spark.read.schema(rows.schema).parquet(path)
 
         yield stage

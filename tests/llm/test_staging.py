@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 
 from gradewatch.llm import staging
@@ -23,3 +25,16 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, monkeypatch, lim
         joined = staging.join_by_size(spark.range(10), spark.range(7, 12), ["id"])
         assert ("Broadcast" in plan_of(joined)) == is_broadcast
         assert tuples(joined) == [(7,), (8,), (9,)]
+
+
+def test_a_step_is_made_whole_and_only_once(spark, tmp_path):
+    def stopping(path):
+        staging.write_step(spark.range(1), path)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        staging.make_once(spark, str(tmp_path), "step", stopping)
+    assert list(tmp_path.iterdir()) == []
+    path = staging.make_once(spark, str(tmp_path), "step", partial(staging.write_step, spark.range(3)))
+    assert staging.make_once(spark, str(tmp_path), "step", stopping) == path
+    assert spark.read.parquet(path).count() == 3
