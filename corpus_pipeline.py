@@ -2,8 +2,15 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that they were given.
+
+``spark-submit corpus_pipeline.py TABLES OUTPUT`` builds a corpus in a folder of your choice, and can be resumed.
 """
 
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +18,11 @@ from gradewatch.llm.decontamination import remove_benchmark_passages
 from gradewatch.llm.mixing import mix_sources
 from gradewatch.llm.near_dedup import drop_near_duplicates
 from gradewatch.llm.quality import fit_quality, keep_good_documents
-from gradewatch.llm.queries import TRAINING_MIX, export_tokens, read_labels, read_table
-from gradewatch.llm.staging import settle, staging
-from gradewatch.session import scratch_folder
+from gradewatch.llm.queries import TRAINING_MIX, export_tokens, list_tokens, read_labels, read_table, write_tokens
+from gradewatch.llm.staging import make_once, settle, staging, write_step
+from gradewatch.session import build_session, scratch_folder
+
+log = logging.getLogger("gradewatch.corpus_pipeline")
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +70,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = write_and_read(stage(spark, docs, sf_dir))
         return settle(docs)
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but keep everything under ``output``: each stage's table, ``tokens`` and their ``manifest``.
+
+    What ``output`` holds already is taken as done, so a stopped build goes on with the stage that it was in. Other
+    input, or other settings, therefore need another folder.
+    """
+
+    def write_stage(stage: Callable[..., DataFrame], given: DataFrame, path: str) -> None:
+        write_step(stage(spark, given, sf_dir), path)
+
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = spark.read.parquet(make_once(spark, output, name, partial(write_stage, stage, docs)))
+        log.info("%s gave %d rows", name, docs.count())
+    tokens = make_once(spark, output, "tokens", partial(write_tokens, docs))
+    manifest = make_once(spark, output, "manifest", lambda path: write_step(list_tokens(spark, tokens), path))
+    return spark.read.parquet(manifest)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a corpus from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of a stopped build of the same tables")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    build(SparkSession.getActiveSession() or build_session(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
