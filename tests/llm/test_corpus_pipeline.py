@@ -30,9 +30,12 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_the_token_files_hold_just_what_every_stage_kept(spark, corpus_dir, monkeypatch):
+@pytest.fixture
+def two_epochs(monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "TRAINING_MIX", Recipe(total_tokens=10**9, max_epochs=2))
-    manifest = corpus_pipeline.run(spark, corpus_dir).collect()
+
+
+def assert_holds_the_clean_text_twice(spark, manifest):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     stored = spark.read.orc(sorted({row.file for row in manifest})).orderBy("serial").collect()
     decoded = [(row.doc_id, tokenizer.decode(row.token_ids[:-1])) for row in stored]
@@ -42,6 +45,28 @@ def test_the_token_files_hold_just_what_every_stage_kept(spark, corpus_dir, monk
     assert len(manifest) == len(stored)
 
 
+def test_the_token_files_hold_just_what_every_stage_kept(spark, corpus_dir, two_epochs):
+    assert_holds_the_clean_text_twice(spark, corpus_pipeline.run(spark, corpus_dir).collect())
+
+
+def test_a_stopped_build_goes_on_without_repeating_a_stage(spark, corpus_dir, two_epochs, monkeypatch, tmp_path):
+    def stop(*_):
+        raise InterruptedError
+
+    working = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in working]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(spark, corpus_dir, str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == {"quality_classifier", "minhash_near_dedup"}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + working[2:])
+    corpus_pipeline.main([corpus_dir, str(tmp_path)])
+    manifest = spark.read.parquet(f"{tmp_path}/manifest").collect()
+    assert all(f"{tmp_path}/tokens/" in row.file for row in manifest)
+    assert_holds_the_clean_text_twice(spark, manifest)
+
+
 def test_each_stage_takes_an_empty_table_and_all_but_the_last_keep_the_columns(spark, corpus_dir):
     empty = with_clashing_columns(frame(spark, DOCUMENTS, []))
     results = [stage(spark, empty, corpus_dir) for _, stage in corpus_pipeline.STAGES]
