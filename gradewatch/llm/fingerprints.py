@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewatch.operators.skew import lookup_join
+
 # The blocks of Unicode from the CJK radicals to the unified ideographs, kana included.
 _IDEOGRAPHS = r"\x{2E80}-\x{9FFF}"
 _WORD = rf"[^\s{_IDEOGRAPHS}]+|[{_IDEOGRAPHS}]"
@@ -100,14 +102,15 @@ def shared_passages(pairs: DataFrame, fingerprinted: DataFrame, syncmers: Syncme
     Gives a row per run of overlapping anchors that lie the same distance apart in both: the two ids, ``left_word``
     and ``right_word`` where the run starts, and ``n_words`` that it covers (with padding at a shared start or end).
     Every occurrence on the left is aligned with the first on the right, which keeps repetitive texts linear.
-    Repeated pairs count once, and a pair with a null or unknown id gives no row.
+    Repeated pairs count once, and a pair with a null or unknown id gives no row. The pairs of a document
+    that has very many, such as the first of a large group of copies, are spread over all tasks.
     """
     pair = ["left_id", "right_id"]
     distinct_pairs = pairs.select(*pair).distinct()
 
     def side(name: str) -> DataFrame:
         own = fingerprinted.select(F.col("doc_id").alias(f"{name}_id"), "anchors")
-        found = distinct_pairs.join(own, f"{name}_id").select(*pair, F.inline("anchors"))
+        found = lookup_join(distinct_pairs, own, [f"{name}_id"]).select(*pair, F.inline("anchors"))
         return found.withColumnRenamed("position", f"{name}_word")
 
     first_on_right = side("right").groupBy(*pair, "hash").agg(F.min("right_word").alias("right_word"))
