@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gradewatch.llm.arrays import offsets_of
 from gradewatch.llm.decontamination import with_benchmark_overlap
+from gradewatch.llm.fingerprints import with_fingerprints
 from gradewatch.llm.language_model import score_by_language_model
 from gradewatch.llm.line_dedup import remove_repeated_lines
 from gradewatch.llm.minmax_hashing import Similarity
@@ -86,6 +87,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's fingerprint: the positions and hashes of its closed syncmers."""
+    return with_fingerprints(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's words, and the greedy longest-match pieces of a 50,000-entry vocabulary in them."""
     pieces = read_rank_file(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
