@@ -29,9 +29,15 @@ def compare_versions(records: DataFrame, flagged_ledger: DataFrame, models: Sequ
     """
     flagged = flag_pending_records(training_records(records), flagged_ledger)
     pending = F.col("is_pending").eqNullSafe(True).alias("pending")
-    scores = flagged.select(pending, LABEL, F.inline(verdicts_of(models)))
+    verdicts = flagged.select(pending, LABEL, F.posexplode(verdicts_of(models)).alias("model_no", "verdict"))
+    scores = verdicts.withColumn("score", rounded(F.col("verdict")[PROBABILITY], _SCORE_DECIMALS))
+    # Nearly every score is shuffled and sorted with its key, so the models get their names only afterwards.
+    versions = F.lit([each.version for each in models]).cast("array<bigint>")
+    kinds = F.lit([each.model.kind for each in models]).cast("array<string>")
+    quality = evaluate(scores, ["model_no", "pending"]).withColumns(
+        {"model_version": versions[F.col("model_no")], "model_kind": kinds[F.col("model_no")]}
+    )
     group = ["model_version", "pending", "model_kind"]
-    quality = evaluate(scores.withColumn("score", rounded(F.col(PROBABILITY), _SCORE_DECIMALS)), group)
     best_first = Window.partitionBy("pending").orderBy(settled(F.col("roc_auc")).desc(), F.desc("model_version"))
     is_best = (F.row_number().over(best_first) == 1).alias("is_best")
     return quality.select(*group, "n_rows", "tn", "fp", "fn", "tp", "precision", "recall", "f1", "roc_auc", is_best)

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gradewatch.operators.evaluation import evaluate
 from gradewatch.operators.ordering import SLICE, with_rank, with_running_totals, with_slices
 from gradewatch.operators.skew import lookup_join
 from gradewatch.plans import dashboard, evaluation, features, marks, scoring, what_if
+from gradewatch.schema import LABEL
 from gradewatch.session import TooLargeError, collect_bounded
-from tests.helpers import as_if_large, assert_same_rows
+from tests.helpers import as_if_large, assert_same_rows, configured, pairwise_auc
 
 N_ROWS = 24_000
 
@@ -116,3 +118,19 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir, capsys):
     scanned = re.findall(r"(\w+)#\d+", re.search(r"FileScan parquet \[(.*?)\]", plan)[1])
     assert scanned == ["record_id", "student_id", "semester", "department", "scholarship_at_risk"]
     assert "PushedFilters: [IsNotNull(student_id), IsNotNull(semester)]" in plan
+
+
+def test_an_evaluation_is_exact_across_batches_and_shuffles_its_scores_twice(spark, capsys):
+    scores = spark.range(3_000).selectExpr(
+        "nullif(id % 3, 0) AS model", "round(rand(1), 2) AS score", f"int(rand(2) < score) AS {LABEL}"
+    )
+    rows = scores.toPandas().fillna(0)
+    with as_if_large(spark), configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        quality = evaluate(scores, ["model"])
+        assert plan_of(quality, capsys).count("Exchange ") == 3
+        results = quality.collect()
+    assert len(results) == 3
+    for result in results:
+        own = rows[rows.model == (result.model or 0)]
+        assert result.roc_auc == pytest.approx(pairwise_auc(own[LABEL], own.score), abs=1e-12)
+        assert (result.n_rows, result.tp) == (len(own), own[own.score > 0.5][LABEL].sum())

@@ -1,5 +1,7 @@
 """Scoring, explaining and what-if analysis with small hand-made models."""
 
+from itertools import product
+
 import pyarrow as pa
 import pytest
 
@@ -11,6 +13,7 @@ from gradewatch.operators.monitoring import compare_versions, early_warnings
 from gradewatch.operators.scoring import score, score_side_by_side, verdict_flips, watchlist
 from gradewatch.operators.what_if import predict, project_semesters, study_hours_needed, with_projected_features
 from gradewatch.schema import (
+    GRADIENT_BOOSTING,
     LABEL,
     LOGISTIC_REGRESSION,
     PREDICTION,
@@ -169,3 +172,28 @@ def test_one_flagged_course_is_a_warning_for_the_very_next_semester(spark):
     ]
     outcomes = early_warnings(stored(spark, f"student_id semester department cgpa_trend {LABEL}", rows), LINEAR.model)
     assert tuples(outcomes) == [("CS", 0, 2, 1, 2, 1, 1.0, 0.5), ("unknown", 1, 1, 1, 0, 0, 0.0, 0.0)]
+
+
+def test_models_side_by_side_read_each_row_once_and_score_as_they_do_alone(spark, capsys):
+    inputs = (
+        ModelInput("cat__department_CS", "department", 1.0, weight=0.7),
+        ModelInput("cat__department_", "department", 0.0, weight=-0.4),
+        ModelInput("num__year", "year", 2.0, weight=0.3),
+    )
+    leaves = [(-1, 0.0, -1, -1, value) for value in (0.9, 0.2, 0.4)]
+    trees = pa.array([[(0, 0.5, 1, 2, 0.0), (2, 2.0, 3, 4, 0.0), *leaves], leaves[:1]], TREE_TYPE)
+    models = [
+        RiskModel(LOGISTIC_REGRESSION, inputs, -1.0),
+        RiskModel(LOGISTIC_REGRESSION, inputs[1:], 0.5),
+        RiskModel(RANDOM_FOREST, inputs, trees=trees),
+        RiskModel(GRADIENT_BOOSTING, inputs, -0.2, trees),
+    ]
+    values = product(("CS", "cs", "", None), (1.0, 2.0, 3.0, float("nan"), None))
+    rows = frame(spark, "request_id long, department string, year double", [(n, *row) for n, row in enumerate(values)])
+    scored = score_side_by_side(rows, [RegisteredModel(*each) for each in enumerate(models)])
+
+    scored.explain()
+    assert capsys.readouterr().out.count("nanvl(") == 1
+    alone = tuples(rows, "request_id", *(model.probability for model in models))
+    together = tuples(scored, "request_id", "model_version", PROBABILITY)
+    assert [row[2] for row in together] == pytest.approx([each for row in alone for each in row[1:]], abs=1e-15)
