@@ -4,11 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewatch.functions.scalars import none_null, or_zero, present
-from gradewatch.operators.labels import join_semester_results, semester_results, stored_results
+from gradewatch.operators.labels import (
+    join_semester_results,
+    semester_results,
+    semester_totals,
+    stored_results,
+    with_cgpa_and_label,
+)
 from gradewatch.operators.ledger import run_sizes
-from gradewatch.operators.skew import lookup_join
-from gradewatch.schema import COURSE_ROW
-from gradewatch.session import pin, run_together
+from gradewatch.operators.skew import HOT_KEY_ROWS, AddTotals, within_groups
+from gradewatch.schema import COURSE_ROW, RUN_SEMESTER
+from gradewatch.session import run_together
+from gradewatch.sources.files import temporary_folder
+from gradewatch.sources.publication import write_table
 from gradewatch.sources.record_store import LEDGER, RECORDS, SUPERSEDED, RecordStore
 
 
@@ -19,13 +27,13 @@ def repair(store: RecordStore) -> None:
     The ledger's times stay, so a repair alone makes no run pending.
     """
     store.require()
-    marked = with_superseding_row(store.records())
-    kept = with_recomputed_results(marked.where(F.isnull("superseded_by")))
-    with store.journal.commit() as commit:
+    with temporary_folder(store.spark, "repair") as folder, store.journal.commit() as commit:
+        # Both tables come from these rows, and writing them once is far cheaper than shuffling them twice.
+        marked = write_table(repaired_rows(store.records()), f"{folder}/marked")
         written, _ = run_together(
             store.spark,
             [
-                lambda: commit.replace(RECORDS, kept.hint("rebalance", "run_id").sortWithinPartitions("run_id")),
+                lambda: commit.replace(RECORDS, marked.where(F.isnull("superseded_by"))),
                 lambda: commit.append(SUPERSEDED, marked.where(F.isnotnull("superseded_by"))),
             ],
         )
@@ -33,26 +41,37 @@ def repair(store: RecordStore) -> None:
         commit.replace(LEDGER, sized.withColumn("n_records", or_zero("n_records")))
 
 
-def with_superseding_row(records: DataFrame) -> DataFrame:
+def repaired_rows(records: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """All records with ``superseded_by`` and, if they stay, recomputed results. The rows of a run lie together."""
+
+    def mend(rows: DataFrame, add_totals: AddTotals) -> DataFrame:
+        return with_recomputed_results(with_superseding_row(rows, add_totals), add_totals)
+
+    return within_groups(records, RUN_SEMESTER, mend, hot_key_rows)
+
+
+def with_superseding_row(records: DataFrame, add_totals: AddTotals) -> DataFrame:
     """Add ``superseded_by``: the highest ``record_id`` of the same run, student, semester and course, if higher.
 
     A row with a null in that key is never superseded.
     """
-    copies = records.where(none_null(COURSE_ROW)).groupBy(*COURSE_ROW)
-    repeated = copies.agg(F.max("record_id").alias("newest"), F.count("*").alias("n_copies")).where("n_copies > 1")
-    joined = lookup_join(records, pin(repeated), COURSE_ROW, "left")
-    return joined.select(*records.columns, F.nullif("newest", "record_id").alias("superseded_by"))
+    totalled = add_totals(records, COURSE_ROW, {"newest": F.max("record_id")})
+    superseded_by = F.when(none_null(COURSE_ROW), F.nullif("newest", "record_id"))
+    return totalled.select(*records.columns, superseded_by.alias("superseded_by"))
 
 
-def with_recomputed_results(records: DataFrame) -> DataFrame:
+def with_recomputed_results(marked: DataFrame, add_totals: AddTotals) -> DataFrame:
     """Give the rows of each complete semester the CGPA, trend, failures and label that follow from those rows.
 
-    A semester with any missing course, credits, grade or attendance keeps what it has, since what was stored may
-    have been worked out before the value was lost.
+    Superseded rows neither count nor change. A semester with any missing course, credits, grade or attendance keeps
+    what it has, since what was stored may have been worked out before the value was lost.
     """
-    anew = F.col("recomputed")
+    is_kept = F.isnull("superseded_by")
+    totals = semester_totals(is_kept) | {"is_complete": F.every(_is_complete() | ~is_kept)}
+    results = with_cgpa_and_label(add_totals(marked, RUN_SEMESTER, totals), "semester_label")
+    anew = is_kept & none_null(RUN_SEMESTER) & F.col("is_complete")
     values = {name: F.when(anew, value).otherwise(F.col(name)) for name, value in stored_results().items()}
-    return flag_recomputed(records).withColumns(values).select(*records.columns)
+    return results.withColumns(values).select(*marked.columns)
 
 
 def flag_recomputed(records: DataFrame) -> DataFrame:

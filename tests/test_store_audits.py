@@ -8,7 +8,7 @@ from gradewatch.jobs import repair as repair_job
 from gradewatch.operators import audits, ledger
 from gradewatch.schema import DATA_RUNS, LABEL, TRAIN_MARKERS
 from gradewatch.sources.record_store import RecordStore
-from tests.helpers import NAN, Stop, frame, stop, stored, tuples
+from tests.helpers import NAN, Stop, as_if_large, assert_same_rows, frame, stop, stored, tuples
 
 # The grades of the points that these tests use.
 GRADES = {None: None, 0: "NC", 2: "E", 4: "D", 5: "C", 6: "C+", 7: "B", 8: "B+", 10: "A+"}
@@ -80,6 +80,22 @@ def test_a_repair_keeps_the_newest_copies_and_relabels_complete_semesters(spark,
         assert tuples(store.ledger(), "run_id", "created_at") == times
 
 
+def test_a_repair_shuffles_the_records_once(spark, capsys):
+    with as_if_large(spark):
+        repair_job.repaired_rows(stored(spark, COURSE_COLUMNS, [course("s", "C1", 3, 2, 1)] * 2)).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_huge_semesters_are_repaired_apart_with_the_same_result(spark, capsys):
+    rows = [course(student, f"C{n % 40}", 3, (2, 7, 8)[n % 3], 1) for student in ("huge", None) for n in range(60)]
+    rows += [course("small", "C1", 3, None, 0), course("small", "C1", 3, 4, 0), *[course("gap", None, 3, 2, 0)] * 60]
+    records = stored(spark, COURSE_COLUMNS, rows, previous_sem_gpa=7.0)
+    apart = repair_job.repaired_rows(records, hot_key_rows=50)
+    apart.explain()
+    assert "salt" in capsys.readouterr().out
+    assert_same_rows(apart, repair_job.repaired_rows(records))
+
+
 def test_the_ledger_is_held_against_the_store(spark):
     records = stored(spark, "run_id", [("a",), ("b",), ("b",), ("A",)])
     assert tuples(audits.reconcile_ledger(records, runs(spark, a=1, b=1, c=2, d=0))) == [
