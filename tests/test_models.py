@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from gradewatch.jobs.training import run_trial
-from gradewatch.models import ensembles, trees
+from gradewatch.models import ensembles, risk_model, trees
 from gradewatch.models.inputs import ModelInput, input_vector
 from gradewatch.models.risk_model import TREE_TYPE, RiskModel
 from gradewatch.models.training_set import DEFAULT_SETTINGS, NotEnoughDataError, TrainingSet, prepare_training_set
@@ -157,6 +157,16 @@ def test_a_handful_of_rows_with_one_label_still_trains(records):
     assert trial.winner.model_name == LOGISTIC_REGRESSION
 
 
+def test_comparing_candidates_scores_the_test_rows_only(spark, monkeypatch):
+    rows = spark.range(100, numPartitions=2).selectExpr("id AS record_id", "id % 9 AS size", f"int(id % 2) AS {LABEL}")
+    n_scored = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda inputs: n_scored.add(1) or inputs, "array<double>")
+    monkeypatch.setattr(risk_model, "sum_of_trees", lambda own, inputs: trees.sum_of_trees(own, counted(inputs)))
+    trial = run_trial(rows, replace(FEW_TREES, features=FeatureSet((), ("size",))), [RANDOM_FOREST])
+    assert n_scored.value == trial.winner.n_rows == 20
+    assert trial.records.where(F.isnotnull(RANDOM_FOREST)).count() == 100
+
+
 def test_test_rows_do_not_influence_the_fit(records):
     trial = run_trial(records, FEW_TREES, [GRADIENT_BOOSTING])
     spoiled = trial.records.withColumns(
