@@ -107,3 +107,15 @@ def test_other_files_in_the_folder_are_left_alone(journal, rows, tmp_path):
 def test_a_token_cannot_leave_the_folder(journal):
     with pytest.raises(ValueError, match="only letters"), journal.commit("../elsewhere"):
         pass
+
+
+def test_only_rows_of_another_schema_are_converted_on_writing(spark, tmp_path, monkeypatch):
+    rows = spark.range(1).selectExpr("id", "array(array(struct(id))) AS trees")
+    table, journal = Table("nested", rows.schema), Journal(spark, str(tmp_path))
+    convert, converted = type(rows).to, []
+    monkeypatch.setattr(type(rows), "to", lambda own, schema: converted.append(own.columns) or convert(own, schema))
+    for part in (rows, rows.select("trees", "id")):
+        with journal.commit() as commit:
+            commit.append(table, part)
+    assert converted == [["trees", "id"]]
+    assert journal.read(table).collect() == rows.collect() * 2
